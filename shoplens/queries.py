@@ -14,9 +14,9 @@ from shoplens.operators import aggregates as agg
 from shoplens.operators import cohorts, quality
 from shoplens.operators.prepare import events_with_items as _events_with_items
 from shoplens.operators.prepare import prepare_events, purchases as _purchases
-from shoplens.plans import approx, checks, marts, metrics, report
+from shoplens.plans import approx, checks, jobs, marts, metrics, report
 from shoplens.schemas import MART_KEYS
-from shoplens.sources import raw
+from shoplens.sources import catalog, csv, raw, storage
 
 
 def _events(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -217,3 +217,58 @@ def approx_category_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_purchase_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.approx_purchase_value_quantiles(raw.load_events(spark, raw_dir), raw.load_items(spark, raw_dir))
+
+
+# Jobs. Each run writes into a new folder under the shared checkpoint folder
+# and returns what it wrote.
+
+def run_etl(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return jobs.run_etl(spark, raw_dir, storage.run_folder(spark, "run_etl"))
+
+
+def run_etl_csv_native(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return jobs.run_etl_csv_native(spark, raw_dir, storage.run_folder(spark, "run_etl_csv_native"))
+
+
+def export_marts_csv_bom(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return jobs.export_marts_csv_bom(spark, raw_dir, storage.run_folder(spark, "export_marts_csv_bom"))
+
+
+def publish_marts_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return jobs.publish_marts_catalog(spark, raw_dir, "shoplens_marts", storage.run_folder(spark, "catalog"))
+
+
+def export_raw_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return jobs.export_raw_csv(spark, raw_dir, storage.run_folder(spark, "export_raw_csv"))
+
+
+def load_marts_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the daily overview as CSV with a byte-order mark and read it back."""
+    folder = storage.run_folder(spark, "load_marts_csv")
+    daily = jobs.materialize(daily_overview(spark, raw_dir))
+    csv.write_csv_with_bom(spark, daily, folder, "daily_overview")
+    return csv.load_mart_csv(spark, f"{folder}/daily_overview.csv", "daily_overview")
+
+
+def refresh_after_late_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return jobs.refresh_after_late_delivery(spark, raw_dir, storage.run_folder(spark, "refresh"))
+
+
+def merge_daily_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the first load's daily overview, then merge in the full log."""
+    stored = f"{storage.run_folder(spark, 'merge_daily_overview')}/daily_overview"
+    jobs.write_daily_partitioned(daily_overview(spark, raw_dir), stored)
+    return jobs.merge_daily_overview(spark, stored, raw.load_full_log(spark, raw_dir))
+
+
+# SQL over the marts: daily category GMV above a bound, as a caller would ask.
+MARTS_SQL_EXAMPLE = (
+    "SELECT c.event_date, c.category, c.gmv, d.dau "
+    "FROM category_sales c JOIN daily_overview d ON c.event_date = d.event_date "
+    "WHERE c.gmv >= :min_gmv"
+)
+
+
+def query_marts_sql(spark: SparkSession, raw_dir: str) -> DataFrame:
+    built = marts.build_marts(_events(spark, raw_dir), raw.load_items(spark, raw_dir))
+    return catalog.query_marts_sql(spark, built, MARTS_SQL_EXAMPLE, {"min_gmv": 1000})
