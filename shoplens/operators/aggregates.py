@@ -103,6 +103,13 @@ def purchase_facts(purchases: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
+def combine_facts(facts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Merge partial purchase facts (e.g. of several micro-batches) per keys + user."""
+    return facts.groupBy(*keys, "user_id").agg(
+        F.sum("orders").alias("orders"), F.sum("units").alias("units"), F.sum("gmv").alias("gmv")
+    )
+
+
 def catalogue_groups(items: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Distinct catalogue rows over `keys` with their multiplicity `copies`.
 
@@ -124,27 +131,35 @@ def sales_measures(buyers: Column) -> list[Column]:
     ]
 
 
-def sales_by_date_category(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
-    """orders, buyers, units, gmv per `event_date` and stored `category`."""
-    facts = purchase_facts(purchases, ("event_date", "item_id"))
+def category_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
+    """Sales per date and category from facts keyed by (event_date, item_id, user_id)."""
     dims = catalogue_groups(items, ("item_id", "category"))
     joined = facts.join(dims, on="item_id", how="inner" if drop_unmatched else "left")
     return joined.groupBy("event_date", "category").agg(*sales_measures(F.count_distinct("user_id")))
 
 
-def sales_by_item(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
-    """The same measures per item group (`item_id`, `item_name`, `category`).
+def item_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
+    """Sales per item group from facts with one row per (item_id, user_id).
 
-    After `purchase_facts` each (item, user) pair is one row and after
-    `catalogue_groups` each item group is one row, so `buyers` is a plain
-    count of non-NULL users: no second distinct aggregation is needed.
+    After `catalogue_groups` each item group is one row, so `buyers` is a
+    plain count of non-NULL users: no second distinct aggregation is needed.
     """
-    facts = purchase_facts(purchases, ("item_id",))
     dims = catalogue_groups(items, ("item_id", "item_name", "category"))
     joined = facts.join(dims, on="item_id", how="inner" if drop_unmatched else "left")
     return joined.groupBy("item_id", "item_name", "category").agg(*sales_measures(F.count("user_id")))
 
 
+def sales_by_date_category(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
+    """orders, buyers, units, gmv per `event_date` and stored `category`."""
+    facts = purchase_facts(purchases, ("event_date", "item_id"))
+    return category_sales_from_facts(facts, items, drop_unmatched)
+
+
+def sales_by_item(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
+    """The same measures per item group (`item_id`, `item_name`, `category`)."""
+    return item_sales_from_facts(purchase_facts(purchases, ("item_id",)), items, drop_unmatched)
+
+
 def category_totals(category_sales: DataFrame) -> DataFrame:
     """Sum orders, gmv and units of the category mart over dates.
 

@@ -17,6 +17,8 @@ from shoplens.operators.prepare import prepare_events, purchases as _purchases
 from shoplens.plans import approx, checks, jobs, marts, metrics, report
 from shoplens.schemas import MART_KEYS
 from shoplens.sources import catalog, csv, raw, storage
+from shoplens.streaming import marts as smarts
+from shoplens.streaming import source
 
 
 def _events(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -272,3 +274,41 @@ MARTS_SQL_EXAMPLE = (
 def query_marts_sql(spark: SparkSession, raw_dir: str) -> DataFrame:
     built = marts.build_marts(_events(spark, raw_dir), raw.load_items(spark, raw_dir))
     return catalog.query_marts_sql(spark, built, MARTS_SQL_EXAMPLE, {"min_gmv": 1000})
+
+
+# Streams. The first load and the late delivery are read as one growing
+# stream of parquet files, one file per micro-batch.
+
+def _event_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return source.event_stream(spark, f"{raw_dir.rstrip('/')}/{raw.EVENTS_TABLE}*.parquet", files_per_batch=1)
+
+
+def _stream_mart(spark: SparkSession, raw_dir: str, name: str, items: bool) -> DataFrame:
+    work = storage.run_folder(spark, f"stream_{name}")
+    mart = smarts.stream_marts(raw.load_items(spark, raw_dir) if items else None)[name]
+    return smarts.run_stream_mart(spark, _event_stream(spark, raw_dir), mart, work)
+
+
+def stream_daily_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream_mart(spark, raw_dir, "daily_overview", items=False)
+
+
+def stream_category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream_mart(spark, raw_dir, "category_sales", items=True)
+
+
+def stream_item_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream_mart(spark, raw_dir, "item_sales", items=True)
+
+
+def stream_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream_mart(spark, raw_dir, "retention", items=False)
+
+
+def stream_raw_to_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    work = storage.run_folder(spark, "stream_raw_to_table")
+    query = source.ingest_events(_event_stream(spark, raw_dir), f"{work}/events", f"{work}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return source.read_event_table(spark, f"{work}/events")
