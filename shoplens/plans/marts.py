@@ -75,19 +75,16 @@ def item_sales(events: DataFrame, items: DataFrame, drop_unmatched: bool = False
     return conform(with_avg_order_value(agg.sales_by_item(bought, items, drop_unmatched)), TOP_ITEMS)
 
 
-ITEM_ORDER = (
-    F.desc("gmv"),
-    F.asc_nulls_last("item_id"),
-    F.asc_nulls_last("item_name"),
-    F.asc_nulls_last("category"),
-)
+def item_order() -> list:
+    """GMV descending, then item_id, item_name, category ascending, NULLs last."""
+    return [F.desc("gmv"), F.asc_nulls_last("item_id"), F.asc_nulls_last("item_name"), F.asc_nulls_last("category")]
 
 
-def top_by_gmv(df: DataFrame, n: int, order: Iterable = ITEM_ORDER) -> DataFrame:
-    """The first n rows by GMV with full tie-breaks; a distributed top-k."""
+def top_by_gmv(df: DataFrame, n: int) -> DataFrame:
+    """The first n item groups by GMV with full tie-breaks; a distributed top-k."""
     if n < 0:
         raise ValueError("n must not be negative")
-    return df.orderBy(*order).limit(n)
+    return df.orderBy(*item_order()).limit(n)
 
 
 def top_items(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.aggregates import category_totals
-from shoplens.plans.marts import ITEM_ORDER
+from shoplens.plans.marts import item_order
 
 
 def check_limit(limit: int, low: int, high: int) -> int:
@@ -22,7 +22,8 @@ def check_limit(limit: int, low: int, high: int) -> int:
 
 def metrics_daily(daily: DataFrame, limit: int = 30) -> DataFrame:
     """The newest `limit` days (1..180), newest first."""
-    return daily.orderBy(F.desc("event_date")).limit(check_limit(limit, 1, 180))
+    n = check_limit(limit, 1, 180)
+    return daily.orderBy(F.desc("event_date")).limit(n)
 
 
 def metrics_categories(category_sales: DataFrame, limit: int = 20) -> DataFrame:
@@ -34,9 +35,11 @@ def metrics_categories(category_sales: DataFrame, limit: int = 20) -> DataFrame:
 
 def metrics_top_items(top_items: DataFrame, limit: int = 20) -> DataFrame:
     """The first `limit` (1..100) stored best sellers, highest GMV first."""
-    return top_items.orderBy(*ITEM_ORDER).limit(check_limit(limit, 1, 100))
+    n = check_limit(limit, 1, 100)
+    return top_items.orderBy(*item_order()).limit(n)
 
 
 def metrics_retention(retention: DataFrame, limit: int = 100) -> DataFrame:
     """The first `limit` (1..500) rows, newest cohort first, offsets ascending."""
-    return retention.orderBy(F.desc("cohort_date"), F.asc("days_after")).limit(check_limit(limit, 1, 500))
+    n = check_limit(limit, 1, 500)
+    return retention.orderBy(F.desc("cohort_date"), F.asc("days_after")).limit(n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import safe_rate
-from shoplens.plans.marts import ITEM_ORDER
+from shoplens.plans.marts import item_order
 from shoplens.schemas import MONEY, RATE
 
 REPORT_ROWS = 12
@@ -71,7 +71,7 @@ def report_categories(category_sales: DataFrame, n: int = REPORT_ROWS) -> DataFr
 
 
 def report_top_items(top_items: DataFrame, n: int = REPORT_ROWS) -> DataFrame:
-    return top_items.orderBy(*ITEM_ORDER).limit(n)
+    return top_items.orderBy(*item_order()).limit(n)
 
 
 def report_retention(retention: DataFrame, n: int = REPORT_ROWS) -> DataFrame:

@@ -31,8 +31,15 @@ _WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# multiLine: quoted fields may hold line breaks. Each file is then read by one
+# task, so parallelism comes from the number of part files our writers make.
 _READ_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
+    # An unquoted empty field becomes this marker and so NULL; a quoted ""
+    # stays an empty string.
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",

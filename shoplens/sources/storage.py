@@ -46,6 +46,10 @@ def move_file(spark: SparkSession, src: str, dst: str) -> None:
         fs.delete(d, False)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
+    # A local checksum file moves along with the data; it is ours to remove.
+    crc = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(d.getParent(), f".{d.getName()}.crc")
+    if fs.exists(crc):
+        fs.delete(crc, False)
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
