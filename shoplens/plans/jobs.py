@@ -78,7 +78,7 @@ def run_etl_csv_native(spark: SparkSession, raw_dir: str, output_dir: str) -> Da
     counts = {}
     for name in CSV_NATIVE_MARTS:
         folder = f"{output_dir.rstrip('/')}/{name}"
-        csv.write_csv(conform_mart(built[name], name), folder, single_file=True)
+        csv.write_csv(conform_mart(built[name], name), folder, single_file=True, order=M.mart_order(name))
         counts[name] = csv.load_mart_csv(spark, folder, name).count()
     return counts_frame(spark, counts)
 
@@ -89,7 +89,7 @@ def export_marts_csv_bom(spark: SparkSession, raw_dir: str, output_dir: str) ->
     counts = {}
     for name, df in build_stored_marts(events, items).items():
         done = materialize(conform_mart(df, name))
-        csv.write_csv_with_bom(spark, done, output_dir, name)
+        csv.write_csv_with_bom(spark, done, output_dir, name, order=M.mart_order(name))
         counts[name] = done.count()
     return counts_frame(spark, counts)
 

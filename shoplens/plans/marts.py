@@ -99,6 +99,16 @@ def retention(events: DataFrame, offsets: Iterable[int] = cohorts.DEFAULT_OFFSET
     return conform_mart(cohorts.retention(ensure_prepared(events), offsets), "retention")
 
 
+def mart_order(name: str) -> list:
+    """Row order of a stored mart: by date, by GMV within a date, by cohort."""
+    return {
+        "daily_overview": [F.asc("event_date")],
+        "category_sales": [F.asc("event_date"), F.desc("gmv"), F.asc_nulls_last("category")],
+        "top_items": item_order(),
+        "retention": [F.asc("cohort_date"), F.asc("days_after")],
+    }[name]
+
+
 def build_marts(events: DataFrame, items: DataFrame, top_n: int = STORED_TOP_N) -> dict[str, DataFrame]:
     """The four stored marts by name, over one set of prepared events."""
     prepared = ensure_prepared(events)

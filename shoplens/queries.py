@@ -14,7 +14,7 @@ from shoplens.operators import aggregates as agg
 from shoplens.operators import cohorts, quality
 from shoplens.operators.prepare import events_with_items as _events_with_items
 from shoplens.operators.prepare import prepare_events, purchases as _purchases
-from shoplens.plans import approx, checks, jobs, marts, metrics, report
+from shoplens.plans import approx, checks, jobs, marts, metrics, report, synth
 from shoplens.schemas import MART_KEYS
 from shoplens.sources import catalog, csv, raw, storage
 from shoplens.streaming import marts as smarts
@@ -312,3 +312,12 @@ def stream_raw_to_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     if query.exception() is not None:
         raise query.exception()
     return source.read_event_table(spark, f"{work}/events")
+
+
+def run_demo(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Generate as many events as the log holds over its users and items,
+    run the ETL on them and return the report's daily table."""
+    n = raw.load_events(spark, raw_dir).count()
+    tables = synth.run_demo(spark, raw.load_users(spark, raw_dir), raw.load_items(spark, raw_dir),
+                            storage.run_folder(spark, "run_demo"), max(n, 1))
+    return tables["daily"]

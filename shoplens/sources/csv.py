@@ -50,14 +50,20 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, folder: str, single_file: bool = False, order: list | None = None,
+              header_prefix: str = "") -> None:
     """Replace `folder` with the rows of df as CSV with a header.
 
     single_file=True writes one part file: a `repartition(1)` adds a shuffle
     boundary, so only the (small) final rows meet in one task while the
-    plan above keeps its full parallelism.
+    plan above keeps its full parallelism. `order` sorts the rows of that
+    file; `header_prefix` is written before the first column name.
     """
     out = df.repartition(1) if single_file else df
+    if single_file and order:
+        out = out.sortWithinPartitions(*order)
+    if header_prefix:
+        out = out.withColumnRenamed(df.columns[0], header_prefix + df.columns[0])
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
 
 
@@ -91,15 +97,15 @@ def load_mart_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_csv(spark, folder, MARTS[name])
 
 
-def write_csv_with_bom(spark: SparkSession, df: DataFrame, folder: str, name: str) -> None:
+def write_csv_with_bom(spark: SparkSession, df: DataFrame, folder: str, name: str,
+                       order: list | None = None) -> None:
     """Write exactly one file `<folder>/<name>.csv`, starting with a BOM.
 
     The BOM is written as the first character of the header, then the single
     part file is moved into place from a staging folder made for this call.
     """
-    first = df.columns[0]
     staged = f"{folder.rstrip('/')}/_staging-{name}-{uuid.uuid4().hex[:8]}"
-    write_csv(df.withColumnRenamed(first, BOM + first), staged, single_file=True)
+    write_csv(df, staged, single_file=True, order=order, header_prefix=BOM)
     parts = [p for p in storage.list_files(spark, staged) if p.rsplit("/", 1)[-1].startswith("part-")]
     if len(parts) != 1:
         raise OSError(f"expected one CSV part in {staged}, found {len(parts)}")

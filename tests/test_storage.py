@@ -103,3 +103,12 @@ def test_merge_touches_only_moved_dates(spark, sf_small, scratch_dir):
     assert sorted(rows(after), key=repr) == sorted(rows(expected), key=repr)
     assert "insert" in actions.values() or "update" in actions.values()
     assert isinstance(next(iter(changes.collect()))["event_date"], dt.date)
+
+
+def test_single_file_marts_are_sorted(spark, sf_small, scratch_dir):
+    jobs.export_marts_csv_bom(spark, sf_small, scratch_dir)
+    back = csv.load_mart_csv(spark, f"{scratch_dir}/category_sales.csv", "category_sales").collect()
+    keys = [(r["event_date"], -r["gmv"]) for r in back]
+    assert keys == sorted(keys)
+    assert sorted(os.listdir(scratch_dir)) == [f"{m}.csv" for m in
+                                               ("category_sales", "daily_overview", "retention", "top_items")]
