@@ -50,17 +50,22 @@ def _check_offsets(offsets: Iterable[int]) -> list[int]:
     return out
 
 
-def user_offsets(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS) -> DataFrame:
-    """(user_id, cohort_date, days_after) for every listed offset a user reached."""
+def user_offsets(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS,
+                 keys: tuple[str, ...] = ()) -> DataFrame:
+    """(user_id, cohort_date, days_after) for every listed offset a user reached.
+
+    `keys` are extra columns that are constant per user (such as a shard of
+    the user id) and are carried along.
+    """
     wanted = _check_offsets(offsets)
-    per_user = _known_users(events).groupBy("user_id").agg(
+    per_user = _known_users(events).groupBy(*keys, "user_id").agg(
         F.min("event_date").alias("cohort_date"),
         F.collect_set("event_date").alias("active_dates"),
     )
     exploded = per_user.select(
-        "user_id", "cohort_date", F.explode("active_dates").alias("event_date")
+        *keys, "user_id", "cohort_date", F.explode("active_dates").alias("event_date")
     ).withColumn("days_after", F.datediff("event_date", "cohort_date").cast("int"))
-    return exploded.where(F.col("days_after").isin(wanted)).select("user_id", "cohort_date", "days_after")
+    return exploded.where(F.col("days_after").isin(wanted)).select(*keys, "user_id", "cohort_date", "days_after")
 
 
 def retained_users(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS) -> DataFrame:

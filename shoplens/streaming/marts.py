@@ -1,19 +1,23 @@
 """Marts kept current as events arrive on a stream.
 
 Exact distinct counts and cohorts can't be kept by a streaming aggregation,
-so each mart is maintained with `foreachBatch` in two idempotent steps:
+so each mart is maintained with `foreachBatch` in idempotent steps:
 
 1. The micro-batch is reduced to a compact contribution (e.g. one row per
-   date, user and session) and written into a store under its own
-   `batch_id` partition. A replayed batch rewrites the same partition.
-2. The mart rows the batch can change are recomputed from the whole store
-   and replace the stored ones. For the daily and category marts these are
-   only the dates present in the batch (the stores are partitioned by date,
-   so the rest is never read); late rows simply land on their own dates.
-
-Because step 2 always recomputes from the store instead of adding deltas,
-a batch replayed after a crash gives the same mart, and after every row is
-processed each mart equals its batch query over the whole log.
+   date, user and session) tagged with a shard - the event date, or a hash
+   bucket of the item or user - and written into a store partitioned by
+   (shard, batch_id). A replayed batch rewrites its own partitions.
+2. For every shard the batch touched, the shard's rows of the mart are
+   recomputed from that shard's contributions only (partition pruning skips
+   the rest of the store) and replace the stored ones.
+3. The mart is read as the combination of its shards: for the daily,
+   category and item marts every mart row lives in exactly one shard; for
+   retention, shards are user buckets whose partial counts add up.
+
+Because step 2 recomputes from the store instead of adding deltas, a batch
+replayed after a crash gives the same mart, late rows simply land in their
+own shard, and after every row is processed each mart equals its batch
+query over the whole log.
 """
 
 from __future__ import annotations
@@ -21,10 +25,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import FUNNEL_TYPES, is_type
+from shoplens.functions.expressions import FUNNEL_TYPES, is_type, safe_rate
 from shoplens.operators import aggregates as agg
 from shoplens.operators import cohorts
 from shoplens.operators.prepare import filter_purchases, prepare_events
@@ -32,25 +36,41 @@ from shoplens.plans import marts as M
 from shoplens.schemas import CATEGORY_SALES, MONEY, TOP_ITEMS, conform, conform_mart
 from shoplens.streaming.source import write_batch_partition
 
+# Hash buckets of item or user ids; fixed for the life of a store.
+DEFAULT_BUCKETS = 64
+SHARD = "shard"
+
 
 @dataclass
 class StreamMart:
-    """A mart maintained from a contribution store."""
+    """A mart maintained from a sharded contribution store.
+
+    contribute: prepared micro-batch -> contribution rows.
+    shard: the shard of a contribution row.
+    rebuild: the contributions of some shards -> their partial mart rows,
+        keeping the `shard` column.
+    finish: all partial rows -> the mart.
+    """
 
     name: str
     contribute: Callable[[DataFrame], DataFrame]
-    partition_by: tuple[str, ...]
+    shard: Callable[[], Column]
     rebuild: Callable[[DataFrame], DataFrame]
-    by_date: bool
+    finish: Callable[[DataFrame], DataFrame]
 
 
 def _paths(work_dir: str) -> tuple[str, str]:
     root = work_dir.rstrip("/")
-    return f"{root}/contributions", f"{root}/mart"
+    return f"{root}/contributions", f"{root}/partials"
+
+
+def _bucket(column: str, buckets: int) -> Callable[[], Column]:
+    return lambda: F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
 
+# Daily overview: one row per date, user and session with additive counts.
 
 def daily_contribution(prepared: DataFrame) -> DataFrame:
-    """Per date, user and session: additive counts and revenue."""
     return prepared.groupBy("event_date", "user_id", "session_id").agg(
         F.count("event_id").alias("events"),
         F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
@@ -59,16 +79,18 @@ def daily_contribution(prepared: DataFrame) -> DataFrame:
 
 
 def daily_from_contributions(store: DataFrame) -> DataFrame:
-    daily = store.groupBy("event_date").agg(
+    daily = store.groupBy(SHARD, "event_date").agg(
         F.count_distinct("user_id").alias("dau"),
         F.count_distinct("session_id").alias("sessions"),
         F.sum("events").alias("events"),
         F.coalesce(F.sum("gmv"), F.lit(0)).cast(MONEY).alias("gmv"),
         *[F.sum(t).alias(t) for t in FUNNEL_TYPES],
     )
-    return conform_mart(M.daily_rates(daily), "daily_overview")
+    return M.daily_rates(daily)
 
 
+# Sales: purchase facts per (date or item, user), as in the batch marts.
+
 def date_facts_contribution(prepared: DataFrame) -> DataFrame:
     return agg.purchase_facts(filter_purchases(prepared), ("event_date", "item_id"))
 
@@ -77,52 +99,82 @@ def item_facts_contribution(prepared: DataFrame) -> DataFrame:
     return agg.purchase_facts(filter_purchases(prepared), ("item_id",))
 
 
-def active_days_contribution(prepared: DataFrame) -> DataFrame:
-    return cohorts.user_active_days(prepared)
+def _category_rebuild(items: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    def rebuild(store: DataFrame) -> DataFrame:
+        facts = agg.combine_facts(store, (SHARD, "event_date", "item_id"))
+        return M.with_avg_order_value(
+            agg.category_sales_from_facts(facts, items).withColumn(SHARD, F.col("event_date"))
+        )
+    return rebuild
+
+
+def _item_rebuild(items: DataFrame, buckets: int) -> Callable[[DataFrame], DataFrame]:
+    def rebuild(store: DataFrame) -> DataFrame:
+        facts = agg.combine_facts(store, ("item_id",))
+        sales = M.with_avg_order_value(agg.item_sales_from_facts(facts, items))
+        return sales.withColumn(SHARD, _bucket("item_id", buckets)())
+    return rebuild
 
 
-def stream_marts(items: DataFrame | None = None) -> dict[str, StreamMart]:
+# Retention: distinct (user, date) pairs, sharded by user bucket. A shard's
+# partial rows count its users per (cohort, offset); shards add up.
+
+def retention_finish(partials: DataFrame) -> DataFrame:
+    counts = partials.groupBy("cohort_date", "days_after").agg(F.sum("retained_users").alias("retained_users"))
+    by_cohort = Window.partitionBy("cohort_date")
+    out = counts.withColumn(
+        "cohort_users", F.max(F.when(F.col("days_after") == 0, F.col("retained_users"))).over(by_cohort)
+    ).withColumn("retention_rate", safe_rate("retained_users", "cohort_users"))
+    return conform_mart(out, "retention")
+
+
+def stream_marts(items: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> dict[str, StreamMart]:
     """The stream-maintained marts; sales marts need the (static) catalogue."""
     out = {
-        "daily_overview": StreamMart("daily_overview", daily_contribution, ("event_date",),
-                                     daily_from_contributions, True),
-        "retention": StreamMart("retention", active_days_contribution, (),
-                                lambda s: conform_mart(cohorts.retention(s), "retention"), False),
+        "daily_overview": StreamMart(
+            "daily_overview", daily_contribution, lambda: F.col("event_date"),
+            daily_from_contributions, lambda p: conform_mart(p, "daily_overview"),
+        ),
+        "retention": StreamMart(
+            "retention", cohorts.user_active_days, _bucket("user_id", buckets),
+            _retention_rebuild, retention_finish,
+        ),
     }
     if items is not None:
         out["category_sales"] = StreamMart(
-            "category_sales", date_facts_contribution, ("event_date",),
-            lambda s: conform(M.with_avg_order_value(agg.category_sales_from_facts(
-                agg.combine_facts(s, ("event_date", "item_id")), items)), CATEGORY_SALES),
-            True,
+            "category_sales", date_facts_contribution, lambda: F.col("event_date"),
+            _category_rebuild(items), lambda p: conform(p, CATEGORY_SALES),
         )
         out["item_sales"] = StreamMart(
-            "item_sales", item_facts_contribution, (),
-            lambda s: conform(M.with_avg_order_value(agg.item_sales_from_facts(
-                agg.combine_facts(s, ("item_id",)), items)), TOP_ITEMS),
-            False,
+            "item_sales", item_facts_contribution, _bucket("item_id", buckets),
+            _item_rebuild(items, buckets), lambda p: conform(p, TOP_ITEMS),
         )
     return out
 
 
+def _retention_rebuild(store: DataFrame) -> DataFrame:
+    # A user's rows all sit in one bucket, so each shard sees whole users.
+    return (
+        cohorts.user_offsets(store, keys=(SHARD,))
+        .groupBy(SHARD, "cohort_date", "days_after")
+        .agg(F.count(F.lit(1)).alias("retained_users"))
+    )
+
+
 def apply_batch(spark: SparkSession, mart: StreamMart, work_dir: str, batch: DataFrame, batch_id: int) -> None:
     """Steps 1 and 2 for one micro-batch of raw events."""
-    contributions, mart_path = _paths(work_dir)
-    prepared = prepare_events(batch)
-    write_batch_partition(mart.contribute(prepared), contributions, batch_id, mart.partition_by)
-    store = spark.read.parquet(contributions).drop("batch_id")
-    if mart.by_date:
-        # The batch's own dates: at most the days of the log, read from the
-        # small partition just written.
-        touched = [r["event_date"] for r in spark.read.parquet(contributions)
-                   .where(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]
-        if not touched:
-            return
-        rebuilt = mart.rebuild(store.where(F.col("event_date").isin(touched)))
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date").parquet(mart_path))
-    else:
-        mart.rebuild(store).write.mode("overwrite").parquet(mart_path)
+    contributions, partials = _paths(work_dir)
+    rows = mart.contribute(prepare_events(batch)).withColumn(SHARD, mart.shard())
+    write_batch_partition(rows, contributions, batch_id, (SHARD,))
+    # The shards this batch touched: at most the days of the log or the
+    # bucket count, read back from the small partitions just written.
+    touched = [r[SHARD] for r in spark.read.parquet(contributions)
+               .where(F.col("batch_id") == batch_id).select(SHARD).distinct().collect()]
+    if not touched:
+        return
+    store = spark.read.parquet(contributions).where(F.col(SHARD).isin(touched)).drop("batch_id")
+    (mart.rebuild(store).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SHARD).parquet(partials))
 
 
 def start_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart, work_dir: str,
@@ -139,12 +191,8 @@ def start_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart,
 
 def read_stream_mart(spark: SparkSession, mart: StreamMart, work_dir: str) -> DataFrame:
     """The current state of a stream-maintained mart."""
-    _, mart_path = _paths(work_dir)
-    schema = {"daily_overview": "daily_overview", "retention": "retention"}.get(mart.name)
-    df = spark.read.parquet(mart_path)
-    if schema:
-        return conform_mart(df, schema)
-    return conform(df, CATEGORY_SALES if mart.name == "category_sales" else TOP_ITEMS)
+    _, partials = _paths(work_dir)
+    return mart.finish(spark.read.parquet(partials))
 
 
 def run_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart, work_dir: str) -> DataFrame:
@@ -154,6 +202,3 @@ def run_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart, wo
     if query.exception() is not None:
         raise query.exception()
     return read_stream_mart(spark, mart, work_dir)
-
-
-__all__ = ["StreamMart", "apply_batch", "read_stream_mart", "run_stream_mart", "start_stream_mart", "stream_marts"]

@@ -43,7 +43,7 @@ def test_restart_resumes_and_matches_batch(spark, sf_small, scratch_dir, name):
     }[name]()
     got = smarts.read_stream_mart(spark, mart, work)
     assert sorted(rows(got), key=repr) == sorted(rows(expected), key=repr)
-    assert sorted(os.listdir(f"{work}/contributions"))[-1].startswith(("batch_id=1", "event_date="))
+    assert all(p.startswith("shard=") for p in os.listdir(f"{work}/contributions") if not p.startswith(("_", ".")))
 
 
 def test_replayed_batch_changes_nothing(spark, sf_small, scratch_dir):
