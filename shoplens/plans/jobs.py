@@ -9,6 +9,9 @@ come from the written files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +54,26 @@ def build_stored_marts(events: DataFrame, items: DataFrame) -> dict[str, DataFra
     return M.build_marts(prepare_events(events), items, M.STORED_TOP_N)
 
 
+def for_each_mart(work: Callable[[str, DataFrame], int], marts: dict[str, DataFrame]) -> dict[str, int]:
+    """Run `work` on every mart as concurrent Spark jobs; results by mart name.
+
+    The marts are independent plans over the same input, so submitting them
+    together lets the scheduler fill the cluster while one mart's final,
+    narrow stage runs. Any failure is raised after all jobs end.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(marts))) as pool:
+        futures = {name: pool.submit(work, name, df) for name, df in marts.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_marts_parquet(spark: SparkSession, marts: dict[str, DataFrame], output_dir: str) -> dict[str, int]:
     """Replace `<output_dir>/<mart>` with each mart; rows written per mart."""
-    counts = {}
-    for name, df in marts.items():
+    def write(name: str, df: DataFrame) -> int:
         path = f"{output_dir.rstrip('/')}/{name}"
         conform_mart(df, name).write.mode("overwrite").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
-    return counts
+        return spark.read.parquet(path).count()
+
+    return for_each_mart(write, marts)
 
 
 def read_stored_mart(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -75,23 +90,24 @@ def run_etl_csv_native(spark: SparkSession, raw_dir: str, output_dir: str) -> Da
     """Daily overview, category sales and top items as single-file CSV folders."""
     items, events = raw.load_items(spark, raw_dir), raw.load_events(spark, raw_dir)
     built = build_stored_marts(events, items)
-    counts = {}
-    for name in CSV_NATIVE_MARTS:
+
+    def write(name: str, df: DataFrame) -> int:
         folder = f"{output_dir.rstrip('/')}/{name}"
-        csv.write_csv(conform_mart(built[name], name), folder, single_file=True, order=M.mart_order(name))
-        counts[name] = csv.load_mart_csv(spark, folder, name).count()
-    return counts_frame(spark, counts)
+        csv.write_csv(conform_mart(df, name), folder, single_file=True, order=M.mart_order(name))
+        return csv.load_mart_csv(spark, folder, name).count()
+
+    return counts_frame(spark, for_each_mart(write, {n: built[n] for n in CSV_NATIVE_MARTS}))
 
 
 def export_marts_csv_bom(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
     """One `<mart>.csv` per mart, with a byte-order mark, for spreadsheets."""
     items, events = raw.load_items(spark, raw_dir), raw.load_events(spark, raw_dir)
-    counts = {}
-    for name, df in build_stored_marts(events, items).items():
+    def write(name: str, df: DataFrame) -> int:
         done = materialize(conform_mart(df, name))
         csv.write_csv_with_bom(spark, done, output_dir, name, order=M.mart_order(name))
-        counts[name] = done.count()
-    return counts_frame(spark, counts)
+        return done.count()
+
+    return counts_frame(spark, for_each_mart(write, build_stored_marts(events, items)))
 
 
 def publish_marts_catalog(spark: SparkSession, raw_dir: str, database: str,

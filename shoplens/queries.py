@@ -14,7 +14,7 @@ from shoplens.operators import aggregates as agg
 from shoplens.operators import cohorts, quality
 from shoplens.operators.prepare import events_with_items as _events_with_items
 from shoplens.operators.prepare import prepare_events, purchases as _purchases
-from shoplens.plans import approx, checks, jobs, marts, metrics, report, synth
+from shoplens.plans import approx, behaviour, checks, jobs, marts, metrics, report, synth
 from shoplens.schemas import MART_KEYS
 from shoplens.sources import catalog, csv, raw, storage
 from shoplens.streaming import marts as smarts
@@ -181,9 +181,9 @@ def mart_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
         "top_items_stored": marts.top_items(events, items, marts.STORED_TOP_N),
         "retention": marts.retention(events),
     }
-    keys = {"top_items_stored": MART_KEYS["top_items"]}
+    stored_as = {"top_items_stored": "top_items"}
     return quality.union_all(
-        [quality.mart_key_violations(df, name, keys.get(name, MART_KEYS.get(name, ()))) for name, df in built.items()]
+        [quality.mart_key_violations(df, name, MART_KEYS[stored_as.get(name, name)]) for name, df in built.items()]
     )
 
 
@@ -321,3 +321,15 @@ def run_demo(spark: SparkSession, raw_dir: str) -> DataFrame:
     tables = synth.run_demo(spark, raw.load_users(spark, raw_dir), raw.load_items(spark, raw_dir),
                             storage.run_folder(spark, "run_demo"), max(n, 1))
     return tables["daily"]
+
+
+def new_returning_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return behaviour.new_returning_users(raw.load_events(spark, raw_dir))
+
+
+def category_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return behaviour.category_funnel(raw.load_events(spark, raw_dir), raw.load_items(spark, raw_dir))
+
+
+def event_type_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return agg.event_type_counts(_events(spark, raw_dir))
