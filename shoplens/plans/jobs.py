@@ -28,13 +28,23 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], key: str = "mart")
     return spark.createDataFrame(list(counts.items()), f"{key} string, row_count bigint")
 
 
-def require_event_times(events: DataFrame) -> None:
-    """Fail before anything is written when an event has no time.
-
-    The NULL test is pushed into the scan, where file statistics let most
-    row groups be skipped without reading them.
+def require_event_times(events: DataFrame, parsed_from_text: bool = False) -> None:
+    """Fail before anything is written when an event time is missing or malformed.
+
+    On typed (parquet) input only NULLs are possible; the NULL test is
+    pushed into the scan, where file statistics let most row groups be
+    skipped. On text input every time must also parse, so the check reads
+    the column through an aggregate that converts each value: a malformed
+    time raises here, before any mart is written.
     """
-    if events.where(F.col("event_time").isNull()).limit(1).count():
+    if parsed_from_text:
+        total, timed, _earliest = events.agg(
+            F.count(F.lit(1)), F.count("event_time"), F.min("event_time")
+        ).first()
+        missing = total - timed
+    else:
+        missing = events.where(F.col("event_time").isNull()).limit(1).count()
+    if missing:
         raise ValueError("the event log has rows without event_time; nothing was written")
 
 
@@ -43,14 +53,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def load_raw_layer(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """users, items and events of a raw folder, with declared schemas."""
+def load_raw_layer(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """users, items and events of a raw folder, with declared schemas.
+
+    fmt="parquet" reads the raw parquet tables; fmt="csv" reads the `users`,
+    `items` and `events` CSV folders, where a time that doesn't parse fails
+    the job.
+    """
+    if fmt == "csv":
+        return tuple(csv.scan_raw_csv(spark, raw_dir, t) for t in ("users", "items", "events"))
+    if fmt != "parquet":
+        raise ValueError(f"unknown raw format {fmt!r}")
     return raw.load_users(spark, raw_dir), raw.load_items(spark, raw_dir), raw.load_events(spark, raw_dir)
 
 
-def build_stored_marts(events: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+def build_stored_marts(events: DataFrame, items: DataFrame, parsed_from_text: bool = False) -> dict[str, DataFrame]:
     """The four marts as stored: top items keeps the 100 best groups."""
-    require_event_times(events)
+    require_event_times(events, parsed_from_text)
     return M.build_marts(prepare_events(events), items, M.STORED_TOP_N)
 
 
@@ -80,10 +99,14 @@ def read_stored_mart(spark: SparkSession, output_dir: str, name: str) -> DataFra
     return conform(spark.read.schema(MARTS[name]).parquet(f"{output_dir.rstrip('/')}/{name}"), MARTS[name])
 
 
-def run_etl(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
-    """The batch ETL: raw tables in, four parquet marts out, rows per mart."""
-    _users, items, events = load_raw_layer(spark, raw_dir)
-    return counts_frame(spark, write_marts_parquet(spark, build_stored_marts(events, items), output_dir))
+def run_etl(spark: SparkSession, raw_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The batch ETL: raw tables in, four parquet marts out, rows per mart.
+
+    Nothing is written when an event time is missing or malformed.
+    """
+    _users, items, events = load_raw_layer(spark, raw_dir, fmt)
+    built = build_stored_marts(events, items, parsed_from_text=fmt == "csv")
+    return counts_frame(spark, write_marts_parquet(spark, built, output_dir))
 
 
 def run_etl_csv_native(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:

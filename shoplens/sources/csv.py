@@ -19,8 +19,12 @@ from shoplens.sources import storage
 BOM = "\ufeff"  # byte-order mark U+FEFF
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Spark's writer trims leading and trailing spaces by default; values such
+# as ' impression' or 'Web ' must survive the round trip unchanged.
 _WRITE_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
     "nullValue": "",

@@ -18,6 +18,7 @@ def test_csv_round_trip_keeps_text_quotes_and_nulls(spark, scratch_dir):
         ("sku1", 'say "hi", ok', "数码 😀", D("1.50")),
         ("sku2", "", None, None),
         ("sku3", "Crème brûlée, 商品", "a\nb", D("19999.99")),
+        ("sku4 ", " leading and trailing ", "Web ", D("0.01")),
     ]
     df = spark.createDataFrame(tricky, RAW_ITEMS)
     csv.write_csv(df, f"{scratch_dir}/items")
@@ -112,3 +113,39 @@ def test_single_file_marts_are_sorted(spark, sf_small, scratch_dir):
     assert keys == sorted(keys)
     assert sorted(os.listdir(scratch_dir)) == [f"{m}.csv" for m in
                                                ("category_sales", "daily_overview", "retention", "top_items")]
+
+
+def test_etl_from_csv_equals_etl_from_parquet(spark, sf_small, scratch_dir):
+    jobs.export_raw_csv(spark, sf_small, f"{scratch_dir}/csv")
+    from_csv = rows(jobs.run_etl(spark, f"{scratch_dir}/csv", f"{scratch_dir}/a", fmt="csv"))
+    from_parquet = rows(jobs.run_etl(spark, sf_small, f"{scratch_dir}/b"))
+    assert from_csv == from_parquet
+    for mart, _ in from_csv:
+        a = sorted(rows(jobs.read_stored_mart(spark, f"{scratch_dir}/a", mart)), key=repr)
+        b = sorted(rows(jobs.read_stored_mart(spark, f"{scratch_dir}/b", mart)), key=repr)
+        assert a == b
+
+
+def test_etl_from_csv_fails_on_malformed_time_and_writes_nothing(spark, scratch_dir):
+    events, items, users = frames(spark)
+    for name, df in (("events", events), ("items", items), ("users", users)):
+        csv.write_csv(df, f"{scratch_dir}/raw/{name}")
+    edited = 0
+    for part in os.listdir(f"{scratch_dir}/raw/events"):
+        if not (part.startswith("part-") and part.endswith(".csv")):
+            continue
+        path = f"{scratch_dir}/raw/events/{part}"
+        with open(path, encoding="utf-8") as fh:
+            text = fh.read()
+        if "2024-01-02 10:00:00" in text:
+            # A deliberately malformed time, made up for this test.
+            with open(path, "w", encoding="utf-8") as fh:
+                fh.write(text.replace("2024-01-02 10:00:00", "2024-01-02 10h00"))
+            crc = f"{scratch_dir}/raw/events/.{part}.crc"
+            if os.path.exists(crc):
+                os.remove(crc)
+            edited += 1
+    assert edited == 1
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT|malformed"):
+        jobs.run_etl(spark, f"{scratch_dir}/raw", f"{scratch_dir}/out", fmt="csv")
+    assert not os.path.exists(f"{scratch_dir}/out")
