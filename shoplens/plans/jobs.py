@@ -175,18 +175,18 @@ def read_raw_event_store(spark: SparkSession, store: str) -> DataFrame:
     return conform(spark.read.parquet(store), RAW_EVENTS)
 
 
-def refresh_after_late_delivery(spark: SparkSession, raw_dir: str, work_dir: str) -> DataFrame:
-    """Add the late delivery to the event store and rebuild every mart.
+def refresh_after_late_delivery(spark: SparkSession, store: str, late_events: DataFrame, items: DataFrame,
+                                 marts_dir: str, delivery: str = "late") -> DataFrame:
+    """Add a late delivery to the event store and rebuild every mart.
 
+    Only the delivery's own partition of the store is written, so earlier
+    deliveries are never rewritten and a rerun doesn't append twice.
     Distinct counts and cohorts can't be patched, so all four marts are
-    recomputed over the whole log and replace the stored ones.
+    recomputed over the whole store and replace the stored ones.
     """
-    store = f"{work_dir.rstrip('/')}/raw_events"
-    store_raw_events(spark, raw.load_events(spark, raw_dir), store, "first_load")
-    store_raw_events(spark, raw.load_late_events(spark, raw_dir), store, "late")
-    items = raw.load_items(spark, raw_dir)
+    store_raw_events(spark, late_events, store, delivery)
     built = build_stored_marts(read_raw_event_store(spark, store), items)
-    return counts_frame(spark, write_marts_parquet(spark, built, f"{work_dir.rstrip('/')}/marts"))
+    return counts_frame(spark, write_marts_parquet(spark, built, marts_dir))
 
 
 DAILY_VALUES = tuple(f.name for f in MARTS["daily_overview"].fields if f.name != "event_date")

@@ -253,7 +253,13 @@ def load_marts_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def refresh_after_late_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return jobs.refresh_after_late_delivery(spark, raw_dir, storage.run_folder(spark, "refresh"))
+    """Load the first delivery into a new event store, then refresh with the late one."""
+    work = storage.run_folder(spark, "refresh")
+    store = f"{work}/raw_events"
+    jobs.store_raw_events(spark, raw.load_events(spark, raw_dir), store, "first_load")
+    return jobs.refresh_after_late_delivery(
+        spark, store, raw.load_late_events(spark, raw_dir), raw.load_items(spark, raw_dir), f"{work}/marts"
+    )
 
 
 def merge_daily_overview(spark: SparkSession, raw_dir: str) -> DataFrame:

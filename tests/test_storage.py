@@ -149,3 +149,16 @@ def test_etl_from_csv_fails_on_malformed_time_and_writes_nothing(spark, scratch_
     with pytest.raises(Exception, match="CAST_INVALID_INPUT|malformed"):
         jobs.run_etl(spark, f"{scratch_dir}/raw", f"{scratch_dir}/out", fmt="csv")
     assert not os.path.exists(f"{scratch_dir}/out")
+
+
+def test_refresh_appends_once_and_rebuilds_over_the_full_log(spark, sf_small, scratch_dir):
+    store, out = f"{scratch_dir}/store", f"{scratch_dir}/marts"
+    jobs.store_raw_events(spark, raw.load_events(spark, sf_small), store, "first_load")
+    late, items = raw.load_late_events(spark, sf_small), raw.load_items(spark, sf_small)
+    first = rows(jobs.refresh_after_late_delivery(spark, store, late, items, out))
+    again = rows(jobs.refresh_after_late_delivery(spark, store, late, items, out))
+    assert first == again
+    full = raw.load_full_log(spark, sf_small)
+    assert jobs.read_raw_event_store(spark, store).count() == full.count()
+    expected = sorted(rows(marts.retention(full)), key=repr)
+    assert sorted(rows(jobs.read_stored_mart(spark, out, "retention")), key=repr) == expected
