@@ -206,7 +206,7 @@ def daily_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def write_daily_partitioned(df: DataFrame, path: str) -> None:
     """Write daily rows partitioned by date, replacing only those dates."""
-    (conform_mart(df, "daily_overview").write.mode("overwrite")
+    (conform_mart(df, "daily_overview").hint("rebalance", "event_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
 
 

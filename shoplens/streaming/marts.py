@@ -164,16 +164,21 @@ def _retention_rebuild(store: DataFrame) -> DataFrame:
 def apply_batch(spark: SparkSession, mart: StreamMart, work_dir: str, batch: DataFrame, batch_id: int) -> None:
     """Steps 1 and 2 for one micro-batch of raw events."""
     contributions, partials = _paths(work_dir)
-    rows = mart.contribute(prepare_events(batch)).withColumn(SHARD, mart.shard())
-    write_batch_partition(rows, contributions, batch_id, (SHARD,))
-    # The shards this batch touched: at most the days of the log or the
-    # bucket count, read back from the small partitions just written.
-    touched = [r[SHARD] for r in spark.read.parquet(contributions)
-               .where(F.col("batch_id") == batch_id).select(SHARD).distinct().collect()]
+    # A micro-batch is bounded by the trigger's file limit, so its
+    # contribution rows can be kept for the two uses below.
+    rows = mart.contribute(prepare_events(batch)).withColumn(SHARD, mart.shard()).persist()
+    try:
+        write_batch_partition(rows, contributions, batch_id, (SHARD,))
+        # The shards this batch touched: at most the days of the log or the
+        # bucket count.
+        touched = [r[SHARD] for r in rows.select(SHARD).distinct().collect()]
+    finally:
+        rows.unpersist()
     if not touched:
         return
     store = spark.read.parquet(contributions).where(F.col(SHARD).isin(touched)).drop("batch_id")
-    (mart.rebuild(store).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (mart.rebuild(store).hint("rebalance", SHARD)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(SHARD).parquet(partials))
 
 

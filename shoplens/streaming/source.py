@@ -25,9 +25,14 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by:
     """Write one micro-batch's rows under `batch_id=<id>`, replacing only it.
 
     A micro-batch replayed after a failure rewrites the same partitions, so
-    the store never holds a batch twice.
+    the store never holds a batch twice. The `rebalance` hint lets adaptive
+    execution size the files: small partitions are merged, a large one
+    (a busy day) is split, instead of one small file per task and partition.
     """
-    (df.withColumn("batch_id", F.lit(batch_id))
+    out = df.withColumn("batch_id", F.lit(batch_id))
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
+    (out
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, "batch_id").parquet(path))
 
