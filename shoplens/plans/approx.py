@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.aggregates import catalogue_groups
+from shoplens.operators.joins import skew_split_join
 from shoplens.operators.prepare import filter_purchases
 from shoplens.plans.marts import ensure_prepared
 from shoplens.schemas import MONEY
@@ -34,7 +35,7 @@ def approx_category_buyers(events: DataFrame, items: DataFrame, rsd: float = DIS
     """Estimated distinct buyers per date and category, orphans under NULL."""
     bought = filter_purchases(ensure_prepared(events)).select("event_date", "item_id", "user_id")
     dims = catalogue_groups(items, ("item_id", "category")).select("item_id", "category")
-    joined = bought.join(dims, on="item_id", how="left")
+    joined = skew_split_join(bought, dims, "item_id", "left")
     return joined.groupBy("event_date", "category").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_buyers")
     )
@@ -55,7 +56,7 @@ def approx_purchase_value_quantiles(
         .where(F.col("value").isNotNull())
     )
     cats = items.where(F.col("item_id").isNotNull()).select("item_id", "category")
-    joined = bought.join(cats, on="item_id", how="left")
+    joined = skew_split_join(bought, cats, "item_id", "left")
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
     return joined.groupBy("category").agg(F.count(F.lit(1)).alias("n_values"), q.alias("q")).select(
         "category",

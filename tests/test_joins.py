@@ -1,0 +1,43 @@
+"""The hot-key split join equals the plain join, row for row."""
+
+from pyspark.sql import functions as F
+
+from shoplens.operators.joins import hot_keys, skew_split_join
+from tests.fixtures import rows
+
+
+def _data(spark):
+    # Made-up rows: key 'hot' holds most facts and has three catalogue
+    # versions, two of them identical; NULL keys on both sides.
+    facts = spark.createDataFrame(
+        [("hot", i) for i in range(60)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)], "k string, v int")
+    dim = spark.createDataFrame(
+        [("hot", "x"), ("hot", "x"), ("hot", "y"), ("a", "p"), ("b", "q"), ("b", "q"), (None, "n")],
+        "k string, name string")
+    return facts, dim
+
+
+def test_hot_keys_found(spark):
+    facts, _ = _data(spark)
+    assert hot_keys(facts, "k", 0.5) == ["hot"]
+    assert sorted(hot_keys(facts, "k", 0.01)) == ["a", "b", "hot", "zz"]
+
+
+def test_split_join_equals_plain_join(spark):
+    facts, dim = _data(spark)
+    for how in ("left", "inner"):
+        for share in (0.5, 0.01, 1.0):
+            got = sorted(rows(skew_split_join(facts, dim, "k", how, share)), key=repr)
+            want = sorted(rows(facts.join(dim, "k", how)), key=repr)
+            assert got == want
+
+
+def test_split_join_on_the_log(spark, sf_small):
+    from shoplens.operators.prepare import events_with_items, prepare_events
+    from shoplens.sources import raw
+    events, items = raw.load_events(spark, sf_small), raw.load_items(spark, sf_small)
+    plain = prepare_events(events).join(items.select("item_id", "item_name", "category"), "item_id", "left")
+    got = events_with_items(events, items)
+    assert got.count() == plain.count()
+    assert got.exceptAll(plain.select(*got.columns)).count() == 0
+    assert F is not None
