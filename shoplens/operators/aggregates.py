@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import FUNNEL_TYPES, is_type
+from shoplens.operators.joins import skew_split_join
 from shoplens.schemas import MONEY
 
 
@@ -131,33 +132,39 @@ def sales_measures(buyers: Column) -> list[Column]:
     ]
 
 
-def category_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
-    """Sales per date and category from facts keyed by (event_date, item_id, user_id)."""
+def category_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False,
+                              probe: DataFrame | None = None) -> DataFrame:
+    """Sales per date and category from facts keyed by (event_date, item_id, user_id).
+
+    `probe` (e.g. the raw purchases) is where hot items are looked for.
+    """
     dims = catalogue_groups(items, ("item_id", "category"))
-    joined = facts.join(dims, on="item_id", how="inner" if drop_unmatched else "left")
+    joined = skew_split_join(facts, dims, "item_id", "inner" if drop_unmatched else "left", probe=probe)
     return joined.groupBy("event_date", "category").agg(*sales_measures(F.count_distinct("user_id")))
 
 
-def item_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
+def item_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False,
+                          probe: DataFrame | None = None) -> DataFrame:
     """Sales per item group from facts with one row per (item_id, user_id).
 
     After `catalogue_groups` each item group is one row, so `buyers` is a
     plain count of non-NULL users: no second distinct aggregation is needed.
     """
     dims = catalogue_groups(items, ("item_id", "item_name", "category"))
-    joined = facts.join(dims, on="item_id", how="inner" if drop_unmatched else "left")
+    joined = skew_split_join(facts, dims, "item_id", "inner" if drop_unmatched else "left", probe=probe)
     return joined.groupBy("item_id", "item_name", "category").agg(*sales_measures(F.count("user_id")))
 
 
 def sales_by_date_category(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
     """orders, buyers, units, gmv per `event_date` and stored `category`."""
     facts = purchase_facts(purchases, ("event_date", "item_id"))
-    return category_sales_from_facts(facts, items, drop_unmatched)
+    return category_sales_from_facts(facts, items, drop_unmatched, probe=purchases)
 
 
 def sales_by_item(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
     """The same measures per item group (`item_id`, `item_name`, `category`)."""
-    return item_sales_from_facts(purchase_facts(purchases, ("item_id",)), items, drop_unmatched)
+    facts = purchase_facts(purchases, ("item_id",))
+    return item_sales_from_facts(facts, items, drop_unmatched, probe=purchases)
 
 
 def category_totals(category_sales: DataFrame) -> DataFrame:

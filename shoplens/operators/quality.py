@@ -86,10 +86,11 @@ def raw_event_profile(events: DataFrame, items: DataFrame, users: DataFrame) ->
 def key_versions(df: DataFrame, key: str) -> DataFrame:
     """Per non-NULL key: rows holding it and distinct full rows among them.
 
-    The data is hash-partitioned on the key once; both aggregation levels
-    reuse that partitioning, so there is a single shuffle.
+    Identical rows are counted first, combined map-side, so a key held by a
+    huge group of copies reaches the second aggregation as one row per
+    version; no task ever holds all rows of one key.
     """
-    keyed = df.where(F.col(key).isNotNull()).repartition(key)
+    keyed = df.where(F.col(key).isNotNull())
     full_rows = keyed.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     return full_rows.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("versions")
@@ -112,12 +113,13 @@ def duplicate_event_rows(events: DataFrame, late_events: DataFrame) -> DataFrame
     """Event ids held by more than one row across both deliveries.
 
     copies: rows with the id; in_late: how many are in the late delivery;
-    variants: distinct full rows among them (NULLs equal). One hash shuffle
-    on event_id serves both aggregation levels.
+    variants: distinct full rows among them (NULLs equal). Identical rows
+    are counted first, combined map-side, so an id re-sent a million times
+    reaches the per-id aggregation as one row per variant.
     """
     cols = events.columns
     tagged = events.withColumn("late", F.lit(0)).unionByName(late_events.withColumn("late", F.lit(1)))
-    keyed = tagged.where(F.col("event_id").isNotNull()).repartition("event_id")
+    keyed = tagged.where(F.col("event_id").isNotNull())
     full_rows = keyed.groupBy(*cols).agg(
         F.count(F.lit(1)).alias("n"), F.sum("late").alias("late_n")
     )

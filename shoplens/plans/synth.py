@@ -86,17 +86,23 @@ def synth_events(
 ) -> DataFrame:
     """n events over the given users and items.
 
+    Users and items are drawn uniformly among the distinct ids (and item
+    prices) of the dimensions, so repeated dimension rows don't weigh more.
     Each event draws a user, an item, a type (funnel shares), a time within
     `days` days from `start`, a quantity of 1..3 on purchases and a price of
     0.82..1.18 x the item's base price. Sessions are drawn from
     max(1, n // 3) ids.
     """
     spark = users.sparkSession
-    n_users, n_items = users.count(), items.count()
+    # Distinct ids first: the range sort below then never meets a group of
+    # equal keys, whatever the number of copies in the dimension.
+    user_ids = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    item_rows = items.select("item_id", "base_price").where(F.col("item_id").isNotNull()).distinct()
+    n_users, n_items = user_ids.count(), item_rows.count()
     if n_users == 0 or n_items == 0:
         raise ValueError("events need at least one user and one item")
-    u = dense_index(users.select("user_id").orderBy("user_id"), "u_idx")
-    i = dense_index(items.select("item_id", "base_price").orderBy("item_id", "base_price"), "i_idx")
+    u = dense_index(user_ids.orderBy("user_id"), "u_idx")
+    i = dense_index(item_rows.orderBy("item_id", "base_price"), "i_idx")
     sessions = max(1, n // 3)
     base = spark.range(1, n + 1).select(
         F.col("id"),
