@@ -2,9 +2,10 @@
 
 One item of the log can hold a large share of all rows (a flash sale). In a
 shuffle join all of its rows would meet in one task. `skew_split_join` finds
-such keys with one aggregation over the key column (combined map-side), joins
-their rows against a broadcast of just those keys' dimension rows - a table
-bounded by the number of hot keys - and joins everything else normally.
+the most frequent keys with one aggregation over the key column (combined
+map-side) and a top-k, joins their rows against a broadcast of just those
+keys' dimension rows - a table bounded by the number of hot keys - and joins
+everything else normally.
 The result equals the plain join, row for row.
 """
 
@@ -13,22 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key holding at least this share of the rows is joined by broadcast;
-# there can be at most 1 / HOT_SHARE such keys.
-HOT_SHARE = 0.01
+# The most frequent keys are joined by broadcast. Any key holding 1% or more
+# of the rows is among them, and the broadcast side stays bounded.
+HOT_KEYS = 100
 
 
-def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Non-NULL keys holding at least `share` of the rows of `facts`."""
-    per_key = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
-    try:
-        total = per_key.agg(F.sum("n")).first()[0] or 0
-        if not total:
-            return []
-        limit = int(1 / share) + 1
-        return [r[key] for r in per_key.where(F.col("n") >= F.lit(share * total)).limit(limit).collect()]
-    finally:
-        per_key.unpersist()
+def hot_keys(facts: DataFrame, key: str, limit: int = HOT_KEYS) -> list:
+    """The `limit` most frequent non-NULL keys of `facts`.
+
+    One aggregation (combined map-side) and a distributed top-k: a single
+    Spark job whose result has at most `limit` rows.
+    """
+    per_key = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return [r[key] for r in per_key.orderBy(F.desc("n"), F.asc(key)).limit(limit).collect()]
 
 
 def _with_copies(dim: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def _expand_copies(df: DataFrame) -> DataFrame:
 
 
 def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    share: float = HOT_SHARE, probe: DataFrame | None = None) -> DataFrame:
+                    limit: int = HOT_KEYS, probe: DataFrame | None = None) -> DataFrame:
     """facts.join(dim, key, how) with hot keys joined by a bounded broadcast.
 
     `how` is "left" or "inner"; NULL keys never match. Hot keys are found
@@ -54,12 +52,12 @@ def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_split_join supports left and inner joins")
-    hot = hot_keys(facts if probe is None else probe.select(key), key, share)
+    hot = hot_keys(facts if probe is None else probe.select(key), key, limit)
     if not hot:
         return facts.join(dim, on=key, how=how)
     is_hot = F.col(key).isin(hot)
     cold = F.coalesce(~is_hot, F.lit(True))
-    # Distinct versions of at most 1/share keys: the broadcast side is bounded.
+    # Distinct versions of at most `limit` keys: the broadcast side is bounded.
     hot_dim = _with_copies(dim.where(is_hot))
     hot_rows = _expand_copies(facts.where(is_hot).join(F.broadcast(hot_dim), on=key, how=how))
     cold_rows = facts.where(cold).join(dim.where(cold), on=key, how=how)

@@ -19,15 +19,15 @@ def _data(spark):
 
 def test_hot_keys_found(spark):
     facts, _ = _data(spark)
-    assert hot_keys(facts, "k", 0.5) == ["hot"]
-    assert sorted(hot_keys(facts, "k", 0.01)) == ["a", "b", "hot", "zz"]
+    assert hot_keys(facts, "k", 1) == ["hot"]
+    assert hot_keys(facts, "k", 100) == ["hot", "a", "b", "zz"]
 
 
 def test_split_join_equals_plain_join(spark):
     facts, dim = _data(spark)
     for how in ("left", "inner"):
-        for share in (0.5, 0.01, 1.0):
-            got = sorted(rows(skew_split_join(facts, dim, "k", how, share)), key=repr)
+        for limit in (1, 2, 100):
+            got = sorted(rows(skew_split_join(facts, dim, "k", how, limit)), key=repr)
             want = sorted(rows(facts.join(dim, "k", how)), key=repr)
             assert got == want
 
