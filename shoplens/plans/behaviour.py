@@ -53,3 +53,32 @@ def category_funnel(events: DataFrame, items: DataFrame) -> DataFrame:
         safe_rate("add_cart", "click").alias("cart_rate"),
         safe_rate("purchase", "click").alias("cvr"),
     )
+
+
+def active_users_by_period(events: DataFrame) -> DataFrame:
+    """Exact distinct active users and events per day, week and month.
+
+    Distinct users of a week can't be summed from daily figures, so all
+    three periods come from one scan with grouping sets; weeks start on
+    Monday. Columns: period ('day', 'week', 'month'), period_start,
+    active_users, events.
+    """
+    prepared = ensure_prepared(events).select(
+        "user_id", "event_id",
+        F.col("event_date").alias("day"),
+        F.to_date(F.date_trunc("week", F.col("event_date"))).alias("week"),
+        F.trunc(F.col("event_date"), "month").alias("month"),
+    )
+    grouped = prepared.groupingSets([["day"], ["week"], ["month"]], "day", "week", "month").agg(
+        F.count_distinct("user_id").alias("active_users"),
+        F.count("event_id").alias("events"),
+        F.grouping_id().alias("gid"),
+    )
+    # grouping_id sets a bit for every column rolled up: (day, week, month).
+    period = F.when(F.col("gid") == 3, F.lit("day")).when(F.col("gid") == 5, F.lit("week")).otherwise(F.lit("month"))
+    return grouped.select(
+        period.alias("period"),
+        F.coalesce("day", "week", "month").alias("period_start"),
+        F.col("active_users").cast("bigint"),
+        F.col("events").cast("bigint"),
+    )

@@ -339,3 +339,7 @@ def category_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def event_type_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return agg.event_type_counts(_events(spark, raw_dir))
+
+
+def active_users_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return behaviour.active_users_by_period(raw.load_events(spark, raw_dir))
