@@ -133,38 +133,40 @@ def sales_measures(buyers: Column) -> list[Column]:
 
 
 def category_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False,
-                              probe: DataFrame | None = None) -> DataFrame:
+                              probe: DataFrame | None = None, hot: list | None = None) -> DataFrame:
     """Sales per date and category from facts keyed by (event_date, item_id, user_id).
 
     `probe` (e.g. the raw purchases) is where hot items are looked for.
     """
     dims = catalogue_groups(items, ("item_id", "category"))
-    joined = skew_split_join(facts, dims, "item_id", "inner" if drop_unmatched else "left", probe=probe)
+    joined = skew_split_join(facts, dims, "item_id", "inner" if drop_unmatched else "left", probe=probe, hot=hot)
     return joined.groupBy("event_date", "category").agg(*sales_measures(F.count_distinct("user_id")))
 
 
 def item_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False,
-                          probe: DataFrame | None = None) -> DataFrame:
+                          probe: DataFrame | None = None, hot: list | None = None) -> DataFrame:
     """Sales per item group from facts with one row per (item_id, user_id).
 
     After `catalogue_groups` each item group is one row, so `buyers` is a
     plain count of non-NULL users: no second distinct aggregation is needed.
     """
     dims = catalogue_groups(items, ("item_id", "item_name", "category"))
-    joined = skew_split_join(facts, dims, "item_id", "inner" if drop_unmatched else "left", probe=probe)
+    joined = skew_split_join(facts, dims, "item_id", "inner" if drop_unmatched else "left", probe=probe, hot=hot)
     return joined.groupBy("item_id", "item_name", "category").agg(*sales_measures(F.count("user_id")))
 
 
-def sales_by_date_category(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
+def sales_by_date_category(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False,
+                           hot: list | None = None) -> DataFrame:
     """orders, buyers, units, gmv per `event_date` and stored `category`."""
     facts = purchase_facts(purchases, ("event_date", "item_id"))
-    return category_sales_from_facts(facts, items, drop_unmatched, probe=purchases)
+    return category_sales_from_facts(facts, items, drop_unmatched, probe=purchases, hot=hot)
 
 
-def sales_by_item(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
+def sales_by_item(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False,
+                  hot: list | None = None) -> DataFrame:
     """The same measures per item group (`item_id`, `item_name`, `category`)."""
     facts = purchase_facts(purchases, ("item_id",))
-    return item_sales_from_facts(facts, items, drop_unmatched, probe=purchases)
+    return item_sales_from_facts(facts, items, drop_unmatched, probe=purchases, hot=hot)
 
 
 def category_totals(category_sales: DataFrame) -> DataFrame:

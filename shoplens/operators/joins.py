@@ -41,18 +41,21 @@ def _expand_copies(df: DataFrame) -> DataFrame:
 
 
 def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    limit: int = HOT_KEYS, probe: DataFrame | None = None) -> DataFrame:
+                    limit: int = HOT_KEYS, probe: DataFrame | None = None, hot: list | None = None) -> DataFrame:
     """facts.join(dim, key, how) with hot keys joined by a bounded broadcast.
 
     `how` is "left" or "inner"; NULL keys never match. Hot keys are found
     on `probe` (default: facts itself) - any frame with the key column whose
     key distribution resembles the facts', e.g. the raw rows that a
     pre-aggregated `facts` was built from, read with only the key column.
-    The result is the plain join whichever keys are picked.
+    `hot` passes keys found earlier (e.g. shared by several joins of the
+    same facts) and skips the search. The result is the plain join
+    whichever keys are picked.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_split_join supports left and inner joins")
-    hot = hot_keys(facts if probe is None else probe.select(key), key, limit)
+    if hot is None:
+        hot = hot_keys(facts if probe is None else probe.select(key), key, limit)
     if not hot:
         return facts.join(dim, on=key, how=how)
     is_hot = F.col(key).isin(hot)

@@ -48,11 +48,15 @@ def _long_form(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.unpivot([], list(names), "check", "rows").select("check", F.col("rows").cast("bigint"))
 
 
-def _orphan_rows(events: DataFrame, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
-    # Count events per id first: a hot id becomes one row before the join.
+def _orphan_rows(events: DataFrame, column: str, dim: DataFrame, dim_column: str, name: str) -> DataFrame:
+    """Rows whose non-NULL `column` matches no `dim_column` value.
+
+    Only the id column is read; rows are counted per id (combined map-side)
+    before the anti-join, so a hot id is one row.
+    """
     per_id = events.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     known = dim.select(F.col(dim_column).alias(column)).distinct()
-    return per_id.join(known, on=column, how="left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    return per_id.join(known, on=column, how="left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias(name))
 
 
 def raw_event_profile(events: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
@@ -61,25 +65,30 @@ def raw_event_profile(events: DataFrame, items: DataFrame, users: DataFrame) ->
     Checks: NULLs per column, unknown types, orphan items and users, logged
     dates disagreeing with the time, and repeated rows (rows beyond the first
     of each group of identical rows, NULLs equal).
+
+    Identical rows are counted first (combined map-side) and the NULL, type,
+    date and repeat checks are sums over those groups: one full read of the
+    log. The orphan checks each read one id column.
     """
     null_cols = ["event_id", "user_id", "session_id", "item_id", "quantity", "price", "event_date"]
+    grouped = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
     known_type = F.col("event_type").isin(list(FUNNEL_TYPES))
-    single = events.agg(
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in null_cols],
-        F.count(F.when(known_type.isNull() | ~known_type, 1)).alias("unknown_type"),
-        F.count(
-            F.when(F.col("event_date").isNotNull() & (F.col("event_date") != F.to_date("event_time")), 1)
-        ).alias("date_mismatch"),
-    )
-    parts = [_long_form(single, [f"null_{c}" for c in null_cols] + ["unknown_type", "date_mismatch"])]
-    parts.append(_long_form(_orphan_rows(events, "item_id", items, "item_id").withColumnRenamed("n", "orphan_item"),
-                            ["orphan_item"]))
-    parts.append(_long_form(_orphan_rows(events, "user_id", users, "user_id").withColumnRenamed("n", "orphan_user"),
-                            ["orphan_user"]))
-    repeats = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
+
+    single = grouped.agg(
+        *[rows_where(F.col(c).isNull()).alias(f"null_{c}") for c in null_cols],
+        rows_where(known_type.isNull() | ~known_type).alias("unknown_type"),
+        rows_where(F.col("event_date").isNotNull() & (F.col("event_date") != F.to_date("event_time")))
+        .alias("date_mismatch"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"),
     )
-    parts.append(_long_form(repeats, ["repeated_row"]))
+    parts = [
+        _long_form(single, [f"null_{c}" for c in null_cols] + ["unknown_type", "date_mismatch", "repeated_row"]),
+        _long_form(_orphan_rows(events, "item_id", items, "item_id", "orphan_item"), ["orphan_item"]),
+        _long_form(_orphan_rows(events, "user_id", users, "user_id", "orphan_user"), ["orphan_user"]),
+    ]
     return union_all(parts)
 
 
