@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most frequent keys are joined by broadcast. Any key holding 1% or more
-# of the rows is among them, and the broadcast side stays bounded.
+# of the rows is among them. A key joins by broadcast only if the dimension
+# holds at most MAX_VERSIONS distinct rows for it, so the broadcast side never
+# exceeds HOT_KEYS * MAX_VERSIONS rows.
 HOT_KEYS = 100
+MAX_VERSIONS = 1000
 
 
 def hot_keys(facts: DataFrame, key: str, limit: int = HOT_KEYS) -> list:
@@ -40,6 +43,15 @@ def _expand_copies(df: DataFrame) -> DataFrame:
     return df.withColumn("_copy", F.explode(reps)).drop("_copy", "_copies")
 
 
+def _bounded(dim: DataFrame, key: str, hot: list) -> list:
+    """The hot keys with at most MAX_VERSIONS distinct dimension rows each."""
+    if not hot:
+        return []
+    versions = dim.where(F.col(key).isin(hot)).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("v"))
+    too_many = {r[key] for r in versions.where(F.col("v") > MAX_VERSIONS).collect()}
+    return [k for k in hot if k not in too_many]
+
+
 def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
                     limit: int = HOT_KEYS, probe: DataFrame | None = None, hot: list | None = None) -> DataFrame:
     """facts.join(dim, key, how) with hot keys joined by a bounded broadcast.
@@ -56,6 +68,7 @@ def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left
         raise ValueError("skew_split_join supports left and inner joins")
     if hot is None:
         hot = hot_keys(facts if probe is None else probe.select(key), key, limit)
+    hot = _bounded(dim, key, hot)
     if not hot:
         return facts.join(dim, on=key, how=how)
     is_hot = F.col(key).isin(hot)

@@ -41,3 +41,12 @@ def test_split_join_on_the_log(spark, sf_small):
     assert got.count() == plain.count()
     assert got.exceptAll(plain.select(*got.columns)).count() == 0
     assert F is not None
+
+
+def test_keys_with_many_versions_take_the_normal_join(spark, monkeypatch):
+    from shoplens.operators import joins
+    facts, dim = _data(spark)
+    monkeypatch.setattr(joins, "MAX_VERSIONS", 1)
+    assert joins._bounded(dim, "k", ["hot", "a", "b"]) == ["a", "b"]
+    got = sorted(rows(skew_split_join(facts, dim, "k", "left", 100)), key=repr)
+    assert got == sorted(rows(facts.join(dim, "k", "left")), key=repr)
