@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import hot_keys
 from shoplens.operators.prepare import filter_purchases
 from shoplens.plans.marts import category_sales, daily_overview, ensure_prepared, item_sales
 from shoplens.schemas import MONEY
@@ -23,10 +24,11 @@ def gmv_reconciliation(events: DataFrame, items: DataFrame) -> DataFrame:
     prepared = ensure_prepared(events)
     daily = daily_overview(prepared)
     bought = filter_purchases(prepared)
+    hot = hot_keys(bought.select("item_id"), "item_id")
     parts = [
         _one(daily, "daily_gmv", F.sum("gmv")),
-        _one(category_sales(prepared, items), "category_gmv", F.sum("gmv")),
-        _one(item_sales(prepared, items), "item_gmv", F.sum("gmv")),
+        _one(category_sales(prepared, items, hot_items=hot), "category_gmv", F.sum("gmv")),
+        _one(item_sales(prepared, items, hot_items=hot), "item_gmv", F.sum("gmv")),
         _one(bought, "purchase_gmv", F.sum("gmv")),
         _one(bought, "orders", F.count("event_id")),
         _one(daily, "purchase", F.sum("purchase")),

@@ -173,17 +173,11 @@ def table_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def mart_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
-    events = _events(spark, raw_dir)
-    items = raw.load_items(spark, raw_dir)
-    built = {
-        "daily_overview": marts.daily_overview(events),
-        "category_sales": marts.category_sales(events, items),
-        "top_items_stored": marts.top_items(events, items, marts.STORED_TOP_N),
-        "retention": marts.retention(events),
-    }
-    stored_as = {"top_items_stored": "top_items"}
+    """Key violations of the four stored marts (top items as stored, 100 groups)."""
+    built = marts.build_marts(_events(spark, raw_dir), raw.load_items(spark, raw_dir), marts.STORED_TOP_N)
+    named = {"top_items": "top_items_stored"}
     return quality.union_all(
-        [quality.mart_key_violations(df, name, MART_KEYS[stored_as.get(name, name)]) for name, df in built.items()]
+        [quality.mart_key_violations(df, named.get(name, name), MART_KEYS[name]) for name, df in built.items()]
     )
 
 
