@@ -41,11 +41,12 @@ def ingest_events(stream: DataFrame, table_path: str, checkpoint: str, trigger_o
     """Append the prepared events of a stream to a parquet table, exactly once.
 
     Each micro-batch is prepared (a NULL event_time stops the query with an
-    error) and written into its own batch partition; the checkpoint records
-    progress, so a restart resumes after the last committed batch.
+    error) and written into its own (event_date, batch) partitions; the
+    checkpoint records progress, so a restart resumes after the last
+    committed batch. Readers of one day prune to that day's folders.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(prepare_events(batch), table_path, batch_id)
+        write_batch_partition(prepare_events(batch), table_path, batch_id, ("event_date",))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
