@@ -82,3 +82,41 @@ def active_users_by_period(events: DataFrame) -> DataFrame:
         F.col("active_users").cast("bigint"),
         F.col("events").cast("bigint"),
     )
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per day, how many sessions reached each funnel step.
+
+    A session counts on the date of its first event (a session may cross
+    midnight) and reaches a step when it has any event of that exact type;
+    unlike event counts these rates can't exceed 1. One aggregation per
+    session (flags and first time, combined map-side), then one per day.
+    """
+    prepared = ensure_prepared(events).where(F.col("session_id").isNotNull())
+    per_session = prepared.groupBy("session_id").agg(
+        F.min("event_time").alias("first_time"),
+        *[F.max(is_type("event_type", t).cast("int")).alias(t) for t in FUNNEL_TYPES],
+    )
+    daily = per_session.groupBy(F.to_date("first_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.sum(F.coalesce(F.col(t), F.lit(0))).cast("bigint").alias(f"{t}_sessions") for t in FUNNEL_TYPES],
+    )
+    return daily.select(
+        "event_date", F.col("sessions").cast("bigint"), *[f"{t}_sessions" for t in FUNNEL_TYPES],
+        safe_rate("click_sessions", "sessions").alias("click_rate"),
+        safe_rate("add_cart_sessions", "sessions").alias("cart_rate"),
+        safe_rate("purchase_sessions", "sessions").alias("purchase_rate"),
+    )
+
+
+def traffic_by_hour(events: DataFrame) -> DataFrame:
+    """Events and distinct users by weekday (1 = Monday) and hour of the day."""
+    prepared = ensure_prepared(events)
+    keyed = prepared.select(
+        "user_id", "event_id",
+        ((F.dayofweek("event_time") + 5) % 7 + 1).alias("weekday"),
+        F.hour("event_time").alias("hour"),
+    )
+    return keyed.groupBy("weekday", "hour").agg(
+        F.count("event_id").alias("events"), F.count_distinct("user_id").alias("users")
+    ).select(F.col("weekday").cast("int"), F.col("hour").cast("int"), "events", "users")

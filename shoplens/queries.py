@@ -337,3 +337,11 @@ def event_type_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def active_users_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
     return behaviour.active_users_by_period(raw.load_events(spark, raw_dir))
+
+
+def session_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return behaviour.session_funnel(raw.load_events(spark, raw_dir))
+
+
+def traffic_by_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return behaviour.traffic_by_hour(raw.load_events(spark, raw_dir))
