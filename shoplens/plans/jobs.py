@@ -73,15 +73,15 @@ def build_stored_marts(events: DataFrame, items: DataFrame, parsed_from_text: bo
     return M.build_marts(prepare_events(events), items, M.STORED_TOP_N)
 
 
-def for_each_mart(work: Callable[[str, DataFrame], int], marts: dict[str, DataFrame]) -> dict[str, int]:
-    """Run `work` on every mart as concurrent Spark jobs; results by mart name.
+def run_concurrently(work: Callable[[str, DataFrame], int], frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Run `work` on every named frame as concurrent Spark jobs; results by name.
 
-    The marts are independent plans over the same input, so submitting them
-    together lets the scheduler fill the cluster while one mart's final,
-    narrow stage runs. Any failure is raised after all jobs end.
+    The frames (marts, raw tables) are independent plans, so submitting them
+    together lets the scheduler fill the cluster while one of them runs a
+    final, narrow stage. Any failure is raised after all jobs end.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(marts))) as pool:
-        futures = {name: pool.submit(work, name, df) for name, df in marts.items()}
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(work, name, df) for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -92,7 +92,7 @@ def write_marts_parquet(spark: SparkSession, marts: dict[str, DataFrame], output
         conform_mart(df, name).write.mode("overwrite").parquet(path)
         return spark.read.parquet(path).count()
 
-    return for_each_mart(write, marts)
+    return run_concurrently(write, marts)
 
 
 def read_stored_mart(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -119,18 +119,19 @@ def run_etl_csv_native(spark: SparkSession, raw_dir: str, output_dir: str) -> Da
         csv.write_csv(conform_mart(df, name), folder, single_file=True, order=M.mart_order(name))
         return csv.load_mart_csv(spark, folder, name).count()
 
-    return counts_frame(spark, for_each_mart(write, {n: built[n] for n in CSV_NATIVE_MARTS}))
+    return counts_frame(spark, run_concurrently(write, {n: built[n] for n in CSV_NATIVE_MARTS}))
 
 
 def export_marts_csv_bom(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
     """One `<mart>.csv` per mart, with a byte-order mark, for spreadsheets."""
     items, events = raw.load_items(spark, raw_dir), raw.load_events(spark, raw_dir)
+
     def write(name: str, df: DataFrame) -> int:
         done = materialize(conform_mart(df, name))
         csv.write_csv_with_bom(spark, done, output_dir, name, order=M.mart_order(name))
         return done.count()
 
-    return counts_frame(spark, for_each_mart(write, build_stored_marts(events, items)))
+    return counts_frame(spark, run_concurrently(write, build_stored_marts(events, items)))
 
 
 def publish_marts_catalog(spark: SparkSession, raw_dir: str, database: str,
@@ -152,12 +153,13 @@ def publish_marts_jdbc(spark: SparkSession, raw_dir: str, url: str, user: str, p
 def export_raw_csv(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
     """users, items and events as CSV folders with a header, many parts each."""
     users, items, events = load_raw_layer(spark, raw_dir)
-    counts = {}
-    for name, df in (("users", users), ("items", items), ("events", events)):
-        folder = f"{output_dir.rstrip('/')}/{name}"
-        csv.write_csv(df, folder)
-        counts[name] = csv.scan_raw_csv(spark, output_dir, name).count()
-    return counts_frame(spark, counts, key="table_name")
+
+    def write(name: str, df: DataFrame) -> int:
+        csv.write_csv(df, f"{output_dir.rstrip('/')}/{name}")
+        return csv.scan_raw_csv(spark, output_dir, name).count()
+
+    return counts_frame(spark, run_concurrently(write, {"users": users, "items": items, "events": events}),
+                        key="table_name")
 
 
 def store_raw_events(spark: SparkSession, events: DataFrame, store: str, delivery: str) -> None:
