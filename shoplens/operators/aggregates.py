@@ -104,6 +104,23 @@ def purchase_facts(purchases: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
+def purchase_rows(purchases: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Purchases as per-row sales measures (orders 1 or 0, units, revenue).
+
+    The shape of `purchase_facts` without aggregating: for the batch marts
+    the catalogue join comes first (broadcast, or hot items split off) and
+    Spark's partial aggregation then combines rows map-side inside the
+    aggregate's own shuffle, so no extra shuffle is spent on reducing rows
+    that are mostly distinct anyway.
+    """
+    return purchases.select(
+        *keys, "user_id",
+        F.col("event_id").isNotNull().cast("bigint").alias("orders"),
+        F.coalesce(F.col("quantity").cast("bigint"), F.lit(0).cast("bigint")).alias("units"),
+        F.col("gmv"),
+    )
+
+
 def combine_facts(facts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Merge partial purchase facts (e.g. of several micro-batches) per keys + user."""
     return facts.groupBy(*keys, "user_id").agg(
@@ -144,29 +161,32 @@ def category_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched
 
 
 def item_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False,
-                          probe: DataFrame | None = None, hot: list | None = None) -> DataFrame:
-    """Sales per item group from facts with one row per (item_id, user_id).
+                          probe: DataFrame | None = None, hot: list | None = None,
+                          unique_buyers: bool = True) -> DataFrame:
+    """Sales per item group from purchase facts.
 
-    After `catalogue_groups` each item group is one row, so `buyers` is a
-    plain count of non-NULL users: no second distinct aggregation is needed.
+    With facts of one row per (item_id, user_id) (`unique_buyers`), and
+    `catalogue_groups` giving one row per item group, `buyers` is a plain
+    count of non-NULL users; per-row facts need a distinct count.
     """
     dims = catalogue_groups(items, ("item_id", "item_name", "category"))
     joined = skew_split_join(facts, dims, "item_id", "inner" if drop_unmatched else "left", probe=probe, hot=hot)
-    return joined.groupBy("item_id", "item_name", "category").agg(*sales_measures(F.count("user_id")))
+    buyers = F.count("user_id") if unique_buyers else F.count_distinct("user_id")
+    return joined.groupBy("item_id", "item_name", "category").agg(*sales_measures(buyers))
 
 
 def sales_by_date_category(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False,
                            hot: list | None = None) -> DataFrame:
     """orders, buyers, units, gmv per `event_date` and stored `category`."""
-    facts = purchase_facts(purchases, ("event_date", "item_id"))
-    return category_sales_from_facts(facts, items, drop_unmatched, probe=purchases, hot=hot)
+    rows = purchase_rows(purchases, ("event_date", "item_id"))
+    return category_sales_from_facts(rows, items, drop_unmatched, probe=purchases, hot=hot)
 
 
 def sales_by_item(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False,
                   hot: list | None = None) -> DataFrame:
     """The same measures per item group (`item_id`, `item_name`, `category`)."""
-    facts = purchase_facts(purchases, ("item_id",))
-    return item_sales_from_facts(facts, items, drop_unmatched, probe=purchases, hot=hot)
+    rows = purchase_rows(purchases, ("item_id",))
+    return item_sales_from_facts(rows, items, drop_unmatched, probe=purchases, hot=hot, unique_buyers=False)
 
 
 def category_totals(category_sales: DataFrame) -> DataFrame:
