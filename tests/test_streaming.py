@@ -66,3 +66,17 @@ def test_ingest_is_exactly_once_across_restarts(spark, sf_small, scratch_dir):
     got = source.read_event_table(spark, table)
     assert got.count() == raw.load_full_log(spark, sf_small).count()
     assert got.exceptAll(marts.ensure_prepared(raw.load_full_log(spark, sf_small))).count() == 0
+
+
+def test_null_event_time_stops_the_stream(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from shoplens.schemas import RAW_EVENTS
+    from tests.fixtures import EVENTS
+    incoming = f"{scratch_dir}/in"
+    rows_ = [EVENTS[0], EVENTS[1][:1] + (None,) + EVENTS[1][2:]]
+    spark.createDataFrame(rows_, RAW_EVENTS).coalesce(1).write.parquet(f"{incoming}/part")
+    query = source.ingest_events(source.event_stream(spark, f"{incoming}/part"), f"{scratch_dir}/t", f"{scratch_dir}/cp")
+    with pytest.raises(Exception, match="event_time"):
+        query.awaitTermination()
+    assert F is not None
