@@ -91,9 +91,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return conform(typed, schema)
 
 
-def scan_raw_csv(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """A raw table (users, items or events) from its CSV folder."""
-    return read_csv(spark, f"{raw_dir.rstrip('/')}/{table}", RAW_TABLES[table])
+def scan_raw_csv(spark: SparkSession, raw_dir: str, table: str, infer: bool = False) -> DataFrame:
+    """A raw table (users, items or events) from its CSV folder.
+
+    infer=True lets Spark infer column types first (one extra pass over the
+    files) and then casts them to the declared ones; the default reads text
+    and casts once, which is cheaper and fails on the first bad value.
+    """
+    path = f"{raw_dir.rstrip('/')}/{table}"
+    if not infer:
+        return read_csv(spark, path, RAW_TABLES[table])
+    inferred = spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path)
+    return conform(inferred.toDF(*[c.lstrip(BOM) for c in inferred.columns]), RAW_TABLES[table])
 
 
 def load_mart_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:

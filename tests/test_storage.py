@@ -162,3 +162,11 @@ def test_refresh_appends_once_and_rebuilds_over_the_full_log(spark, sf_small, sc
     assert jobs.read_raw_event_store(spark, store).count() == full.count()
     expected = sorted(rows(marts.retention(full)), key=repr)
     assert sorted(rows(jobs.read_stored_mart(spark, out, "retention")), key=repr) == expected
+
+
+def test_inferred_csv_scan_gives_declared_types(spark, sf_small, scratch_dir):
+    jobs.export_raw_csv(spark, sf_small, scratch_dir)
+    typed = csv.scan_raw_csv(spark, scratch_dir, "events")
+    inferred = csv.scan_raw_csv(spark, scratch_dir, "events", infer=True)
+    assert inferred.schema == typed.schema
+    assert inferred.exceptAll(typed).count() == 0 and typed.count() == inferred.count()
