@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import safe_rate
 from shoplens.operators.prepare import prepare_events
@@ -102,4 +101,4 @@ def test_default_offsets_equal_retention(spark):
     events, _, _ = frames(spark)
     a = sorted(rows(marts.retention(events)))
     b = sorted(rows(marts.retention(events, [0, 1, 7, 14, 30])))
-    assert a == b and F is not None
+    assert a == b

@@ -1,7 +1,5 @@
 """The hot-key split join equals the plain join, row for row."""
 
-from pyspark.sql import functions as F
-
 from shoplens.operators.joins import hot_keys, skew_split_join
 from tests.fixtures import rows
 
@@ -40,7 +38,6 @@ def test_split_join_on_the_log(spark, sf_small):
     got = events_with_items(events, items)
     assert got.count() == plain.count()
     assert got.exceptAll(plain.select(*got.columns)).count() == 0
-    assert F is not None
 
 
 def test_keys_with_many_versions_take_the_normal_join(spark, monkeypatch):

@@ -69,8 +69,6 @@ def test_ingest_is_exactly_once_across_restarts(spark, sf_small, scratch_dir):
 
 
 def test_null_event_time_stops_the_stream(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
     from shoplens.schemas import RAW_EVENTS
     from tests.fixtures import EVENTS
     incoming = f"{scratch_dir}/in"
@@ -79,4 +77,3 @@ def test_null_event_time_stops_the_stream(spark, scratch_dir):
     query = source.ingest_events(source.event_stream(spark, f"{incoming}/part"), f"{scratch_dir}/t", f"{scratch_dir}/cp")
     with pytest.raises(Exception, match="event_time"):
         query.awaitTermination()
-    assert F is not None
