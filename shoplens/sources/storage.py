@@ -38,6 +38,13 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isFile()]
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (e.g. `root/key=*/batch_id=*`)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [s.getPath().toString() for s in found]
+
+
 def move_file(spark: SparkSession, src: str, dst: str) -> None:
     """Move one file, replacing `dst` if it exists."""
     fs, s = _fs(spark, src)

@@ -5,16 +5,20 @@ so each mart is maintained with `foreachBatch` in idempotent steps:
 
 1. The micro-batch is reduced to a compact contribution (e.g. one row per
    date, user and session) tagged with a shard - the event date, or a hash
-   bucket of the item or user - and written into a store partitioned by
-   (shard, batch_id). A replayed batch rewrites its own partitions.
-2. For every shard the batch touched, the shard's rows of the mart are
-   recomputed from that shard's contributions only (partition pruning skips
-   the rest of the store) and replace the stored ones.
-3. The mart is read as the combination of its shards: for the daily,
+   bucket of the item or user.
+2. For every shard the batch touched, the shard's newest earlier state is
+   combined with the batch's rows and written as a new version of that
+   shard, under the batch's id. A shard's state is thus read from one
+   version only, whatever the number of batches before it; earlier
+   versions are never read again. A replayed batch rebuilds its version
+   from the same earlier versions, so it writes the same rows.
+3. The shard's rows of the mart are recomputed from the new state and
+   replace the stored ones.
+4. The mart is read as the combination of its shards: for the daily,
    category and item marts every mart row lives in exactly one shard; for
    retention, shards are user buckets whose partial counts add up.
 
-Because step 2 recomputes from the store instead of adding deltas, a batch
+Because steps 2 and 3 recompute from stored state instead of adding deltas, a batch
 replayed after a crash gives the same mart, late rows simply land in their
 own shard, and after every row is processed each mart equals its batch
 query over the whole log.
@@ -34,6 +38,7 @@ from shoplens.operators import cohorts
 from shoplens.operators.prepare import filter_purchases, prepare_events
 from shoplens.plans import marts as M
 from shoplens.schemas import CATEGORY_SALES, MONEY, TOP_ITEMS, conform, conform_mart
+from shoplens.sources import storage
 from shoplens.streaming.source import write_batch_partition
 
 # Hash buckets of item or user ids; fixed for the life of a store.
@@ -46,6 +51,7 @@ class StreamMart:
     """A mart maintained from a sharded contribution store.
 
     contribute: prepared micro-batch -> contribution rows.
+    combine: contribution rows (of several versions) -> one row per key.
     shard: the shard of a contribution row.
     rebuild: the contributions of some shards -> their partial mart rows,
         keeping the `shard` column.
@@ -54,6 +60,7 @@ class StreamMart:
 
     name: str
     contribute: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
     shard: Callable[[], Column]
     rebuild: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
@@ -78,6 +85,14 @@ def daily_contribution(prepared: DataFrame) -> DataFrame:
     )
 
 
+def daily_combine(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(SHARD, "event_date", "user_id", "session_id").agg(
+        F.sum("events").cast("bigint").alias("events"),
+        F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
+        *[F.sum(t).cast("bigint").alias(t) for t in FUNNEL_TYPES],
+    )
+
+
 def daily_from_contributions(store: DataFrame) -> DataFrame:
     daily = store.groupBy(SHARD, "event_date").agg(
         F.count_distinct("user_id").alias("dau"),
@@ -99,6 +114,20 @@ def item_facts_contribution(prepared: DataFrame) -> DataFrame:
     return agg.purchase_facts(filter_purchases(prepared), ("item_id",))
 
 
+def _facts_combine(keys: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(SHARD, *keys, "user_id").agg(
+            F.sum("orders").cast("bigint").alias("orders"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
+        )
+    return combine
+
+
+def _active_days_combine(rows: DataFrame) -> DataFrame:
+    return rows.select(SHARD, "user_id", "event_date").distinct()
+
+
 def _category_rebuild(items: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def rebuild(store: DataFrame) -> DataFrame:
         facts = agg.combine_facts(store, (SHARD, "event_date", "item_id"))
@@ -132,21 +161,22 @@ def stream_marts(items: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS)
     """The stream-maintained marts; sales marts need the (static) catalogue."""
     out = {
         "daily_overview": StreamMart(
-            "daily_overview", daily_contribution, lambda: F.col("event_date"),
+            "daily_overview", daily_contribution, daily_combine, lambda: F.col("event_date"),
             daily_from_contributions, lambda p: conform_mart(p, "daily_overview"),
         ),
         "retention": StreamMart(
-            "retention", cohorts.user_active_days, _bucket("user_id", buckets),
+            "retention", cohorts.user_active_days, _active_days_combine, _bucket("user_id", buckets),
             _retention_rebuild, retention_finish,
         ),
     }
     if items is not None:
         out["category_sales"] = StreamMart(
-            "category_sales", date_facts_contribution, lambda: F.col("event_date"),
+            "category_sales", date_facts_contribution, _facts_combine(("event_date", "item_id")),
+            lambda: F.col("event_date"),
             _category_rebuild(items), lambda p: conform(p, CATEGORY_SALES),
         )
         out["item_sales"] = StreamMart(
-            "item_sales", item_facts_contribution, _bucket("item_id", buckets),
+            "item_sales", item_facts_contribution, _facts_combine(("item_id",)), _bucket("item_id", buckets),
             _item_rebuild(items, buckets), lambda p: conform(p, TOP_ITEMS),
         )
     return out
@@ -161,22 +191,46 @@ def _retention_rebuild(store: DataFrame) -> DataFrame:
     )
 
 
+def _latest_versions(spark: SparkSession, contributions: str, shards: list, before: int) -> list[str]:
+    """For each shard, the folder of its newest version older than `before`."""
+    newest: dict[str, tuple[int, str]] = {}
+    for path in storage.glob_paths(spark, f"{contributions}/{SHARD}=*/batch_id=*"):
+        parts = path.rstrip("/").split("/")
+        shard = parts[-2].split("=", 1)[1]
+        version = int(parts[-1].split("=", 1)[1])
+        if version < before and (shard not in newest or version > newest[shard][0]):
+            newest[shard] = (version, path)
+    wanted = {str(s) for s in shards}
+    return [path for shard, (_, path) in newest.items() if shard in wanted]
+
+
+def _read_versions(spark: SparkSession, contributions: str, paths: list[str], shard_type) -> DataFrame:
+    return (spark.read.option("basePath", contributions).parquet(*paths)
+            .drop("batch_id").withColumn(SHARD, F.col(SHARD).cast(shard_type)))
+
+
 def apply_batch(spark: SparkSession, mart: StreamMart, work_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Steps 1 and 2 for one micro-batch of raw events."""
+    """Steps 1 to 3 for one micro-batch of raw events."""
     contributions, partials = _paths(work_dir)
     # A micro-batch is bounded by the trigger's file limit, so its
-    # contribution rows can be kept for the two uses below.
+    # contribution rows can be kept for the uses below.
     rows = mart.contribute(prepare_events(batch)).withColumn(SHARD, mart.shard()).persist()
     try:
-        write_batch_partition(rows, contributions, batch_id, (SHARD,))
         # The shards this batch touched: at most the days of the log or the
         # bucket count.
         touched = [r[SHARD] for r in rows.select(SHARD).distinct().collect()]
+        if not touched:
+            return
+        shard_type = rows.schema[SHARD].dataType
+        earlier = _latest_versions(spark, contributions, touched, batch_id)
+        state = rows
+        if earlier:
+            state = _read_versions(spark, contributions, earlier, shard_type).unionByName(rows)
+        write_batch_partition(mart.combine(state), contributions, batch_id, (SHARD,))
     finally:
         rows.unpersist()
-    if not touched:
-        return
-    store = spark.read.parquet(contributions).where(F.col(SHARD).isin(touched)).drop("batch_id")
+    current = [f"{contributions}/{SHARD}={s}/batch_id={batch_id}" for s in touched]
+    store = _read_versions(spark, contributions, current, shard_type)
     (mart.rebuild(store).hint("rebalance", SHARD)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(SHARD).parquet(partials))

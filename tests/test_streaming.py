@@ -77,3 +77,17 @@ def test_null_event_time_stops_the_stream(spark, scratch_dir):
     query = source.ingest_events(source.event_stream(spark, f"{incoming}/part"), f"{scratch_dir}/t", f"{scratch_dir}/cp")
     with pytest.raises(Exception, match="event_time"):
         query.awaitTermination()
+
+
+@pytest.mark.parametrize("name", ["daily_overview", "retention"])
+def test_replayed_later_batch_reads_the_same_earlier_state(spark, sf_small, scratch_dir, name):
+    mart = smarts.stream_marts()[name]
+    first, late = raw.load_events(spark, sf_small), raw.load_late_events(spark, sf_small)
+    smarts.apply_batch(spark, mart, scratch_dir, first, 0)
+    smarts.apply_batch(spark, mart, scratch_dir, late, 1)
+    once = sorted(rows(smarts.read_stream_mart(spark, mart, scratch_dir)), key=repr)
+    smarts.apply_batch(spark, mart, scratch_dir, late, 1)
+    again = sorted(rows(smarts.read_stream_mart(spark, mart, scratch_dir)), key=repr)
+    full = raw.load_full_log(spark, sf_small)
+    expected = marts.daily_overview(full) if name == "daily_overview" else marts.retention(full)
+    assert once == again == sorted(rows(expected), key=repr)
