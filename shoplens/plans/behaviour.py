@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import FUNNEL_TYPES, is_type, safe_rate
 from shoplens.operators.aggregates import catalogue_groups
 from shoplens.plans.marts import ensure_prepared
+from shoplens.schemas import MONEY, MONEY_RATE
 
 
 def new_returning_users(events: DataFrame) -> DataFrame:
@@ -120,3 +121,47 @@ def traffic_by_hour(events: DataFrame) -> DataFrame:
     return keyed.groupBy("weekday", "hour").agg(
         F.count("event_id").alias("events"), F.count_distinct("user_id").alias("users")
     ).select(F.col("weekday").cast("int"), F.col("hour").cast("int"), "events", "users")
+
+
+def cohort_revenue(events: DataFrame) -> DataFrame:
+    """Revenue curve of each first-activity cohort, by days since its first day.
+
+    Per cohort and offset with any active cohort user: active users, buyers
+    (users with an exact 'purchase' that day), gmv of that day, cumulative
+    gmv up to that offset, cohort size and cumulative gmv per cohort user.
+    Like retention it needs no join: events are combined per user and day,
+    then per user (a list bounded by the days of the log), then exploded.
+    """
+    prepared = ensure_prepared(events).where(F.col("user_id").isNotNull())
+    per_day = prepared.groupBy("user_id", "event_date").agg(
+        F.sum("gmv").alias("gmv"),
+        F.max(is_type("event_type", "purchase").cast("int")).alias("bought"),
+    )
+    per_user = per_day.groupBy("user_id").agg(
+        F.min("event_date").alias("cohort_date"),
+        F.collect_list(F.struct("event_date", "gmv", "bought")).alias("days"),
+    )
+    days = per_user.select("cohort_date", F.explode("days").alias("d")).select(
+        "cohort_date",
+        F.datediff(F.col("d.event_date"), F.col("cohort_date")).cast("int").alias("days_after"),
+        F.col("d.gmv").alias("gmv"),
+        F.col("d.bought").alias("bought"),
+    )
+    curve = days.groupBy("cohort_date", "days_after").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.sum("bought").alias("buyers"),
+        F.sum("gmv").alias("gmv"),
+    )
+    by_cohort = Window.partitionBy("cohort_date")
+    upto = by_cohort.orderBy("days_after").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = curve.withColumn("cumulative_gmv", F.sum("gmv").over(upto)).withColumn(
+        "cohort_users", F.max(F.when(F.col("days_after") == 0, F.col("active_users"))).over(by_cohort)
+    )
+    return out.select(
+        "cohort_date", "days_after",
+        F.col("active_users").cast("bigint"), F.col("buyers").cast("bigint"),
+        F.col("gmv").cast(MONEY).alias("gmv"),
+        F.col("cumulative_gmv").cast(MONEY).alias("cumulative_gmv"),
+        F.col("cohort_users").cast("bigint"),
+        safe_rate("cumulative_gmv", "cohort_users", MONEY_RATE).alias("gmv_per_cohort_user"),
+    )

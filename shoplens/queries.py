@@ -345,3 +345,7 @@ def session_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def traffic_by_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
     return behaviour.traffic_by_hour(raw.load_events(spark, raw_dir))
+
+
+def cohort_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return behaviour.cohort_revenue(raw.load_events(spark, raw_dir))
