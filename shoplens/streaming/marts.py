@@ -10,8 +10,10 @@ so each mart is maintained with `foreachBatch` in idempotent steps:
    combined with the batch's rows and written as a new version of that
    shard, under the batch's id. A shard's state is thus read from one
    version only, whatever the number of batches before it; earlier
-   versions are never read again. A replayed batch rebuilds its version
-   from the same earlier versions, so it writes the same rows.
+   versions are never read again. A small manifest per batch records the
+   newest version of every shard, so no batch lists the version folders.
+   A replayed batch rebuilds its version from the same earlier versions
+   and manifest, so it writes the same rows.
 3. The shard's rows of the mart are recomputed from the new state and
    replace the stored ones.
 4. The mart is read as the combination of its shards: for the daily,
@@ -71,6 +73,25 @@ def _paths(work_dir: str) -> tuple[str, str]:
     return f"{root}/contributions", f"{root}/partials"
 
 
+def _manifest_path(work_dir: str, batch_id: int) -> str:
+    return f"{work_dir.rstrip('/')}/manifest/batch_id={batch_id}"
+
+
+def _read_manifest(spark: SparkSession, work_dir: str, batch_id: int) -> dict[str, int] | None:
+    """Shard -> newest version after batch `batch_id`; None when not written."""
+    path = _manifest_path(work_dir, batch_id)
+    if batch_id < 0 or not storage.glob_paths(spark, path):
+        return None
+    return {r["shard"]: r["version"] for r in spark.read.parquet(path).collect()}
+
+
+def _write_manifest(spark: SparkSession, work_dir: str, batch_id: int, versions: dict[str, int]) -> None:
+    # One row per shard (bounded by the days of the log or the bucket count).
+    rows = sorted(versions.items())
+    (spark.createDataFrame(rows, "shard string, version int").coalesce(1)
+        .write.mode("overwrite").parquet(_manifest_path(work_dir, batch_id)))
+
+
 def _bucket(column: str, buckets: int) -> Callable[[], Column]:
     return lambda: F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
@@ -191,17 +212,20 @@ def _retention_rebuild(store: DataFrame) -> DataFrame:
     )
 
 
-def _latest_versions(spark: SparkSession, contributions: str, shards: list, before: int) -> list[str]:
-    """For each shard, the folder of its newest version older than `before`."""
-    newest: dict[str, tuple[int, str]] = {}
+def _listed_versions(spark: SparkSession, contributions: str, before: int) -> dict[str, int]:
+    """Newest version older than `before` of every shard, by listing folders.
+
+    Used only when the previous batch left no manifest (e.g. a store written
+    before manifests were kept).
+    """
+    newest: dict[str, int] = {}
     for path in storage.glob_paths(spark, f"{contributions}/{SHARD}=*/batch_id=*"):
         parts = path.rstrip("/").split("/")
         shard = parts[-2].split("=", 1)[1]
         version = int(parts[-1].split("=", 1)[1])
-        if version < before and (shard not in newest or version > newest[shard][0]):
-            newest[shard] = (version, path)
-    wanted = {str(s) for s in shards}
-    return [path for shard, (_, path) in newest.items() if shard in wanted]
+        if version < before and version > newest.get(shard, -1):
+            newest[shard] = version
+    return newest
 
 
 def _read_versions(spark: SparkSession, contributions: str, paths: list[str], shard_type) -> DataFrame:
@@ -210,8 +234,16 @@ def _read_versions(spark: SparkSession, contributions: str, paths: list[str], sh
 
 
 def apply_batch(spark: SparkSession, mart: StreamMart, work_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Steps 1 to 3 for one micro-batch of raw events."""
+    """Steps 1 to 3 for one micro-batch of raw events.
+
+    The newest version of every shard is kept in a small manifest per batch,
+    written last; the next batch reads only the previous manifest instead of
+    listing every version folder.
+    """
     contributions, partials = _paths(work_dir)
+    versions = _read_manifest(spark, work_dir, batch_id - 1)
+    if versions is None:
+        versions = _listed_versions(spark, contributions, batch_id)
     # A micro-batch is bounded by the trigger's file limit, so its
     # contribution rows can be kept for the uses below.
     rows = mart.contribute(prepare_events(batch)).withColumn(SHARD, mart.shard()).persist()
@@ -219,21 +251,23 @@ def apply_batch(spark: SparkSession, mart: StreamMart, work_dir: str, batch: Dat
         # The shards this batch touched: at most the days of the log or the
         # bucket count.
         touched = [r[SHARD] for r in rows.select(SHARD).distinct().collect()]
-        if not touched:
-            return
-        shard_type = rows.schema[SHARD].dataType
-        earlier = _latest_versions(spark, contributions, touched, batch_id)
-        state = rows
-        if earlier:
-            state = _read_versions(spark, contributions, earlier, shard_type).unionByName(rows)
-        write_batch_partition(mart.combine(state), contributions, batch_id, (SHARD,))
+        if touched:
+            shard_type = rows.schema[SHARD].dataType
+            earlier = [f"{contributions}/{SHARD}={s}/batch_id={versions[str(s)]}"
+                       for s in touched if str(s) in versions]
+            state = rows
+            if earlier:
+                state = _read_versions(spark, contributions, earlier, shard_type).unionByName(rows)
+            write_batch_partition(mart.combine(state), contributions, batch_id, (SHARD,))
     finally:
         rows.unpersist()
-    current = [f"{contributions}/{SHARD}={s}/batch_id={batch_id}" for s in touched]
-    store = _read_versions(spark, contributions, current, shard_type)
-    (mart.rebuild(store).hint("rebalance", SHARD)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SHARD).parquet(partials))
+    if touched:
+        current = [f"{contributions}/{SHARD}={s}/batch_id={batch_id}" for s in touched]
+        store = _read_versions(spark, contributions, current, shard_type)
+        (mart.rebuild(store).hint("rebalance", SHARD)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SHARD).parquet(partials))
+    _write_manifest(spark, work_dir, batch_id, {**versions, **{str(s): batch_id for s in touched}})
 
 
 def start_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart, work_dir: str,
