@@ -28,6 +28,7 @@ query over the whole log.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -74,22 +75,21 @@ def _paths(work_dir: str) -> tuple[str, str]:
 
 
 def _manifest_path(work_dir: str, batch_id: int) -> str:
-    return f"{work_dir.rstrip('/')}/manifest/batch_id={batch_id}"
+    return f"{work_dir.rstrip('/')}/manifest/{batch_id}.json"
 
 
 def _read_manifest(spark: SparkSession, work_dir: str, batch_id: int) -> dict[str, int] | None:
     """Shard -> newest version after batch `batch_id`; None when not written."""
-    path = _manifest_path(work_dir, batch_id)
-    if batch_id < 0 or not storage.glob_paths(spark, path):
+    if batch_id < 0:
         return None
-    return {r["shard"]: r["version"] for r in spark.read.parquet(path).collect()}
+    text = storage.read_text(spark, _manifest_path(work_dir, batch_id))
+    return None if text is None else {k: int(v) for k, v in json.loads(text).items()}
 
 
 def _write_manifest(spark: SparkSession, work_dir: str, batch_id: int, versions: dict[str, int]) -> None:
-    # One row per shard (bounded by the days of the log or the bucket count).
-    rows = sorted(versions.items())
-    (spark.createDataFrame(rows, "shard string, version int").coalesce(1)
-        .write.mode("overwrite").parquet(_manifest_path(work_dir, batch_id)))
+    # A small driver-side metadata file: one entry per shard, bounded by the
+    # days of the log or the bucket count.
+    storage.write_text(spark, _manifest_path(work_dir, batch_id), json.dumps(versions, sort_keys=True))
 
 
 def _bucket(column: str, buckets: int) -> Callable[[], Column]:
