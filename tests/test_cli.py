@@ -11,3 +11,20 @@ def test_etl_then_report(spark, sf_small, scratch_dir, capsys):
     assert cli.main(["report", "--marts", scratch_dir], spark) == 0
     printed = capsys.readouterr().out
     assert "== kpis" in printed and "== retention" in printed
+
+
+def test_every_job_command_runs(spark, sf_small, scratch_dir, capsys):
+    import os
+
+    from shoplens.sources import raw
+    assert cli.main(["etl-csv", "--raw", sf_small, "--out", f"{scratch_dir}/csv"], spark) == 0
+    assert sorted(os.listdir(f"{scratch_dir}/csv")) == ["category_sales", "daily_overview", "top_items"]
+    assert cli.main(["export-bom", "--raw", sf_small, "--out", f"{scratch_dir}/bom"], spark) == 0
+    assert len([f for f in os.listdir(f"{scratch_dir}/bom") if f.endswith(".csv")]) == 4
+    assert cli.main(["catalog", "--raw", sf_small, "--database", "shoplens_cli"], spark) == 0
+    assert spark.table("shoplens_cli.retention").count() > 0
+    jobs.store_raw_events(spark, raw.load_events(spark, sf_small), f"{scratch_dir}/store", "first_load")
+    assert cli.main(["refresh", "--store", f"{scratch_dir}/store", "--late", sf_small,
+                     "--out", f"{scratch_dir}/marts"], spark) == 0
+    assert jobs.read_stored_mart(spark, f"{scratch_dir}/marts", "daily_overview").count() > 0
+    assert "row_count" in capsys.readouterr().out
