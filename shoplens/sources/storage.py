@@ -46,15 +46,24 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def move_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Move one file, replacing `dst` if it exists."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if fs.exists(d):
-        fs.delete(d, False)
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-    # A local checksum file moves along with the data; it is ours to remove.
-    crc = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(d.getParent(), f".{d.getName()}.crc")
+    """Move one file into place, replacing a file already at `dst`.
+
+    Uses the file context's rename with overwrite, so an earlier file is
+    replaced by the rename itself rather than removed first.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    s = jvm.org.apache.hadoop.fs.Path(src)
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), conf)
+    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    gateway = spark.sparkContext._gateway
+    options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = overwrite
+    context.rename(s, d, options)
+    # A local checksum file of our part file moves along; it is ours to remove.
+    fs, _ = _fs(spark, dst)
+    crc = jvm.org.apache.hadoop.fs.Path(d.getParent(), f".{d.getName()}.crc")
     if fs.exists(crc):
         fs.delete(crc, False)
 

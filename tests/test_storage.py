@@ -170,3 +170,12 @@ def test_inferred_csv_scan_gives_declared_types(spark, sf_small, scratch_dir):
     inferred = csv.scan_raw_csv(spark, scratch_dir, "events", infer=True)
     assert inferred.schema == typed.schema
     assert inferred.exceptAll(typed).count() == 0 and typed.count() == inferred.count()
+
+
+def test_bom_file_is_replaced_on_rerun(spark, sf_small, scratch_dir):
+    daily = marts.daily_overview(raw.load_events(spark, sf_small))
+    csv.write_csv_with_bom(spark, daily.limit(1), scratch_dir, "daily_overview")
+    csv.write_csv_with_bom(spark, daily, scratch_dir, "daily_overview")
+    assert os.listdir(scratch_dir) == ["daily_overview.csv"]
+    back = csv.load_mart_csv(spark, f"{scratch_dir}/daily_overview.csv", "daily_overview")
+    assert back.count() == daily.count()
