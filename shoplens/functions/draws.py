@@ -58,3 +58,9 @@ def seeded_choice(seed: int, tag: str, key: Column | str, values: Sequence[str],
 def padded_id(prefix: str, n: Column | str, width: int) -> Column:
     """prefix + n zero-padded to `width` digits; longer numbers keep all digits."""
     return F.format_string(f"{prefix}%0{width}d", _key(n).cast("bigint"))
+
+
+def offset_time(start: str, days: Column, seconds: Column) -> Column:
+    """`start` (a 'yyyy-MM-dd' day) plus whole days and seconds, as a time without zone."""
+    base = F.to_timestamp_ntz(F.lit(f"{start} 00:00:00"))
+    return base + F.make_dt_interval(secs=(days * 86400 + seconds).cast("decimal(18,6)"))

@@ -66,3 +66,8 @@ def safe_rate(num: Column | str, den: Column | str, dtype: T.DecimalType = T.Dec
     d = _col(den).cast(T.DecimalType(20, 0))
     ratio = F.try_divide(n, F.when(d != 0, d))
     return F.coalesce(F.round(ratio, 4), F.lit(0)).cast(dtype)
+
+
+def days_after(date: Column | str, cohort: Column | str) -> Column:
+    """Whole days from `cohort` to `date`, as an integer."""
+    return F.datediff(_col(date), _col(cohort)).cast("int")

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import safe_rate
+from shoplens.functions.expressions import days_after, safe_rate
 
 DEFAULT_OFFSETS: tuple[int, ...] = (0, 1, 7, 14, 30)
 
@@ -64,7 +64,7 @@ def user_offsets(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS,
     )
     exploded = per_user.select(
         *keys, "user_id", "cohort_date", F.explode("active_dates").alias("event_date")
-    ).withColumn("days_after", F.datediff("event_date", "cohort_date").cast("int"))
+    ).withColumn("days_after", days_after("event_date", "cohort_date"))
     return exploded.where(F.col("days_after").isin(wanted)).select(*keys, "user_id", "cohort_date", "days_after")
 
 

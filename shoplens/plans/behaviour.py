@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import FUNNEL_TYPES, is_type, safe_rate
+from shoplens.functions.expressions import FUNNEL_TYPES, days_after, is_type, safe_rate
 from shoplens.operators.aggregates import catalogue_groups
 from shoplens.plans.marts import ensure_prepared
 from shoplens.schemas import MONEY, MONEY_RATE
@@ -143,7 +143,7 @@ def cohort_revenue(events: DataFrame) -> DataFrame:
     )
     days = per_user.select("cohort_date", F.explode("days").alias("d")).select(
         "cohort_date",
-        F.datediff(F.col("d.event_date"), F.col("cohort_date")).cast("int").alias("days_after"),
+        days_after(F.col("d.event_date"), F.col("cohort_date")).alias("days_after"),
         F.col("d.gmv").alias("gmv"),
         F.col("d.bought").alias("bought"),
     )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.draws import padded_id, seeded_choice, seeded_int, seeded_real
+from shoplens.functions.draws import offset_time, padded_id, seeded_choice, seeded_int, seeded_real
 from shoplens.plans import jobs
 from shoplens.schemas import MONEY, RAW_EVENTS, RAW_ITEMS, RAW_USERS, conform
 from shoplens.sources import raw
@@ -111,9 +111,8 @@ def synth_events(
         seeded_choice(seed, "type", "id", EVENT_TYPES, EVENT_WEIGHTS).alias("event_type"),
     )
     joined = base.join(u, "u_idx").join(i, "i_idx")
-    start_ts = F.to_timestamp_ntz(F.lit(f"{start} 00:00:00"))
-    offset_s = seeded_int(seed, "day", "id", 0, days - 1) * 86400 + seeded_int(seed, "second", "id", 0, 86399)
-    event_time = start_ts + F.make_dt_interval(secs=offset_s.cast("decimal(18,6)"))
+    event_time = offset_time(start, seeded_int(seed, "day", "id", 0, days - 1),
+                             seeded_int(seed, "second", "id", 0, 86399))
     out = joined.select(
         padded_id("e", "id", 9).alias("event_id"),
         event_time.alias("event_time"),
