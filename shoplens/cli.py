@@ -7,6 +7,7 @@
     python -m shoplens catalog --raw /data/raw --database marts
     python -m shoplens refresh --store /data/events --late /data/raw --out /data/marts
     python -m shoplens report --marts /data/marts
+    python -m shoplens demo --work /data/demo --profile small
 
 Each command prints the rows it wrote (or the report tables) and exits
 non-zero on failure. The Spark session comes from the launcher's settings.
@@ -19,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from shoplens.plans import jobs
+from shoplens.plans import jobs, synth
 from shoplens.sources import raw
 
 
@@ -45,6 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     ref.add_argument("--delivery", default="late")
     rep = sub.add_parser("report", help="print the report tables of stored parquet marts")
     rep.add_argument("--marts", required=True)
+    demo = sub.add_parser("demo", help="generate a synthetic log, build the marts and print the report")
+    demo.add_argument("--work", required=True)
+    demo.add_argument("--profile", choices=("small", "default"), default="default")
     return p
 
 
@@ -65,7 +69,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             args.out, args.delivery,
         )
     else:
-        for name, table in jobs.report_tables(spark, args.marts).items():
+        tables = (synth.run_pipeline(spark, args.work, args.profile) if args.command == "demo"
+                  else jobs.report_tables(spark, args.marts))
+        for name, table in tables.items():
             print(f"== {name}")
             table.show(truncate=False)
         return 0

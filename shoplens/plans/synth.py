@@ -29,6 +29,12 @@ EVENT_TYPES = ["impression", "click", "add_cart", "purchase"]
 EVENT_WEIGHTS = [0.58, 0.25, 0.10, 0.07]
 
 DEFAULT_SEED = 202405
+
+# Demo sizes: users, items, events and days of the generated log.
+PROFILES = {
+    "small": {"users": 500, "items": 80, "events": 5_000, "days": 30},
+    "default": {"users": 5_000, "items": 600, "events": 80_000, "days": 90},
+}
 REGISTER_START = dt.date(2022, 1, 1)
 REGISTER_DAYS = 720
 
@@ -146,3 +152,18 @@ def run_demo(spark: SparkSession, users: DataFrame, items: DataFrame, work_dir:
     marts_dir = f"{work_dir.rstrip('/')}/marts"
     jobs.run_etl(spark, raw_dir, marts_dir)
     return jobs.report_tables(spark, marts_dir)
+
+
+def run_pipeline(spark: SparkSession, work_dir: str, profile: str = "default",
+                 seed: int = DEFAULT_SEED, start: str = "2024-01-01") -> dict[str, DataFrame]:
+    """Generate a whole synthetic raw layer of a named size and run the demo.
+
+    `profile` is one of PROFILES; users and items are generated too, so the
+    run needs no input. Returns the report tables.
+    """
+    if profile not in PROFILES:
+        raise ValueError(f"profile must be one of {sorted(PROFILES)}")
+    size = PROFILES[profile]
+    users = synth_users(spark, size["users"], seed)
+    items = synth_items(spark, size["items"], seed)
+    return run_demo(spark, users, items, work_dir, size["events"], seed, start, size["days"])

@@ -42,3 +42,14 @@ def test_events_over_real_dimensions_feed_the_etl(spark, sf_small, scratch_dir):
     known = users.select("user_id").distinct()
     assert ev.join(known, "user_id", "left_anti").count() == 0
     assert marts.daily_overview(ev).count() == 20
+
+
+def test_small_profile_pipeline(spark, scratch_dir):
+    tables = synth.run_pipeline(spark, scratch_dir, "small")
+    daily = tables["daily"]
+    assert daily.count() == 12
+    kpis = tables["kpis"].first()
+    assert str(kpis["latest_date"]) <= "2024-01-30"
+    import pytest
+    with pytest.raises(ValueError):
+        synth.run_pipeline(spark, scratch_dir, "huge")
