@@ -165,3 +165,17 @@ def cohort_revenue(events: DataFrame) -> DataFrame:
         F.col("cohort_users").cast("bigint"),
         safe_rate("cumulative_gmv", "cohort_users", MONEY_RATE).alias("gmv_per_cohort_user"),
     )
+
+
+def buyer_frequency(events: DataFrame) -> DataFrame:
+    """How many buyers purchased on 1, 2, 3, ... distinct days.
+
+    A buyer is a non-NULL user with an exact 'purchase'; days are calendar
+    days of event_time. Per (user, day) pairs are combined map-side, so a
+    heavy buyer costs one row per active day.
+    """
+    bought = ensure_prepared(events).where(is_type("event_type", "purchase") & F.col("user_id").isNotNull())
+    per_user = bought.groupBy("user_id").agg(F.count_distinct("event_date").alias("purchase_days"))
+    return per_user.groupBy("purchase_days").agg(F.count(F.lit(1)).alias("buyers")).select(
+        F.col("purchase_days").cast("int"), F.col("buyers").cast("bigint")
+    )

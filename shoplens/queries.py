@@ -349,3 +349,7 @@ def traffic_by_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cohort_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return behaviour.cohort_revenue(raw.load_events(spark, raw_dir))
+
+
+def buyer_frequency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return behaviour.buyer_frequency(raw.load_events(spark, raw_dir))
