@@ -8,6 +8,7 @@
     python -m shoplens refresh --store /data/events --late /data/raw --out /data/marts
     python -m shoplens report --marts /data/marts
     python -m shoplens demo --work /data/demo --profile small
+    python -m shoplens stream --source /data/incoming --mart daily_overview --work /data/stream/daily
 
 Each command prints the rows it wrote (or the report tables) and exits
 non-zero on failure. The Spark session comes from the launcher's settings.
@@ -22,6 +23,8 @@ from pyspark.sql import SparkSession
 
 from shoplens.plans import jobs, synth
 from shoplens.sources import raw
+from shoplens.streaming import marts as stream_marts
+from shoplens.streaming import source
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,6 +49,13 @@ def _parser() -> argparse.ArgumentParser:
     ref.add_argument("--delivery", default="late")
     rep = sub.add_parser("report", help="print the report tables of stored parquet marts")
     rep.add_argument("--marts", required=True)
+    st = sub.add_parser("stream", help="keep a mart current from a folder of arriving event files")
+    st.add_argument("--source", required=True, help="folder (or glob) where parquet event files land")
+    st.add_argument("--mart", required=True, choices=("daily_overview", "category_sales", "item_sales", "retention"))
+    st.add_argument("--work", required=True, help="folder for the mart's state, output and checkpoint")
+    st.add_argument("--items", help="raw folder holding the catalogue (sales marts)")
+    st.add_argument("--files-per-batch", type=int, default=None)
+    st.add_argument("--once", action="store_true", help="process what is there now, then stop")
     demo = sub.add_parser("demo", help="generate a synthetic log, build the marts and print the report")
     demo.add_argument("--work", required=True)
     demo.add_argument("--profile", choices=("small", "default"), default="default")
@@ -63,6 +73,17 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         out = jobs.export_marts_csv_bom(spark, args.raw, args.out)
     elif args.command == "catalog":
         out = jobs.publish_marts_catalog(spark, args.raw, args.database)
+    elif args.command == "stream":
+        items = raw.load_items(spark, args.items) if args.items else None
+        if args.mart in ("category_sales", "item_sales") and items is None:
+            raise SystemExit("--items is required for the sales marts")
+        mart = stream_marts.stream_marts(items)[args.mart]
+        events = source.event_stream(spark, args.source, args.files_per_batch)
+        query = stream_marts.start_stream_mart(spark, events, mart, args.work, f"{args.work.rstrip('/')}/checkpoint",
+                                               available_now=args.once)
+        query.awaitTermination()
+        stream_marts.read_stream_mart(spark, mart, args.work).show(truncate=False)
+        return 0
     elif args.command == "refresh":
         out = jobs.refresh_after_late_delivery(
             spark, args.store, raw.load_late_events(spark, args.late), raw.load_items(spark, args.late),

@@ -28,3 +28,18 @@ def test_every_job_command_runs(spark, sf_small, scratch_dir, capsys):
                      "--out", f"{scratch_dir}/marts"], spark) == 0
     assert jobs.read_stored_mart(spark, f"{scratch_dir}/marts", "daily_overview").count() > 0
     assert "row_count" in capsys.readouterr().out
+
+
+def test_stream_command_processes_available_files(spark, sf_small, scratch_dir):
+    import os
+    import shutil
+
+    from shoplens.plans import marts
+    from shoplens.sources import raw
+    from shoplens.streaming import marts as stream_marts
+    os.makedirs(f"{scratch_dir}/in")
+    shutil.copy(f"{sf_small}/shop_events.parquet", f"{scratch_dir}/in/a.parquet")
+    assert cli.main(["stream", "--source", f"{scratch_dir}/in", "--mart", "retention",
+                     "--work", f"{scratch_dir}/work", "--once"], spark) == 0
+    got = stream_marts.read_stream_mart(spark, stream_marts.stream_marts()["retention"], f"{scratch_dir}/work")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, marts.retention(raw.load_events(spark, sf_small)).collect()))
