@@ -1,7 +1,9 @@
 """The four marts and their variants, from raw events and the catalogue.
 
-Every function takes raw (or already prepared) events and returns a lazy,
-conformed DataFrame; nothing here triggers a Spark job.
+Every function takes raw (or already prepared) events and returns a
+conformed DataFrame. The plans are lazy, except that the sales marts run one
+small job when built: a top-k of item ids that decides which items join the
+catalogue by broadcast.
 """
 
 from __future__ import annotations
@@ -52,8 +54,13 @@ def daily_overview(events: DataFrame, date_source: str = "time") -> DataFrame:
 
 
 def daily_overview_file_date(events: DataFrame) -> DataFrame:
-    """Daily overview grouped by the logged `event_date` column."""
-    return daily_overview(events.drop("gmv") if "gmv" in events.columns else events, date_source="column")
+    """Daily overview grouped by the logged `event_date` column.
+
+    Takes raw events: prepared events no longer carry the logged date.
+    """
+    if "gmv" in events.columns:
+        raise ValueError("daily_overview_file_date needs raw events; prepared events lost the logged date")
+    return daily_overview(events, date_source="column")
 
 
 def with_avg_order_value(sales: DataFrame) -> DataFrame:
