@@ -93,9 +93,9 @@ def event_type_counts(prepared: DataFrame) -> DataFrame:
 def purchase_facts(purchases: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Purchases combined per `keys` + user: orders, units and revenue.
 
-    Reducing to one row per buyer before the catalogue join shrinks the join
-    input and spreads a hot item over its buyers; `buyers` stays exact
-    because the user id is kept.
+    The compact form the stream stores keep for each micro-batch; `buyers`
+    stays exact because the user id is kept. (The batch marts use
+    `purchase_rows` and let the aggregation combine rows itself.)
     """
     return purchases.groupBy(*keys, "user_id").agg(
         F.count("event_id").alias("orders"),
