@@ -179,3 +179,29 @@ def buyer_frequency(events: DataFrame) -> DataFrame:
     return per_user.groupBy("purchase_days").agg(F.count(F.lit(1)).alias("buyers")).select(
         F.col("purchase_days").cast("int"), F.col("buyers").cast("bigint")
     )
+
+
+def price_response(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Funnel counts by the shown price relative to the item's list price.
+
+    The ratio price / base_price is cut into 5% bands (band_start 0.80,
+    0.85, ...), computed in whole cents so band edges are exact. Events of
+    items without a positive list price or outside the catalogue are left
+    out; an item held k times counts k times. Events are combined per item
+    and price first, so a hot item is one row per distinct price.
+    """
+    per_price = ensure_prepared(events).where(F.col("price").isNotNull()).groupBy("item_id", "price").agg(
+        *[F.count(F.when(is_type("event_type", t), F.col("event_id"))).alias(t) for t in FUNNEL_TYPES]
+    )
+    list_prices = catalogue_groups(items.where(F.col("base_price") > 0), ("item_id", "base_price"))
+    joined = per_price.join(list_prices, on="item_id", how="inner")
+    banded = joined.withColumn("band", F.expr("(cast(price * 100 as bigint) * 20) div cast(base_price * 100 as bigint)"))
+    counts = banded.groupBy("band").agg(
+        *[F.sum(F.col(t) * F.col("copies")).cast("bigint").alias(t) for t in FUNNEL_TYPES]
+    )
+    return counts.select(
+        (F.col("band").cast("decimal(10,0)") / F.lit(20)).cast("decimal(6,2)").alias("band_start"),
+        *FUNNEL_TYPES,
+        safe_rate("click", "impression").alias("ctr"),
+        safe_rate("purchase", "click").alias("cvr"),
+    )

@@ -353,3 +353,7 @@ def cohort_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def buyer_frequency(spark: SparkSession, raw_dir: str) -> DataFrame:
     return behaviour.buyer_frequency(raw.load_events(spark, raw_dir))
+
+
+def price_response(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return behaviour.price_response(raw.load_events(spark, raw_dir), raw.load_items(spark, raw_dir))
