@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import token_records
+from shoplens.llm import simhash, token_records
 from shoplens.llm.texts import load_table
 from shoplens.sources.storage import run_folder
 
@@ -26,3 +26,9 @@ def encoded_token_records(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "token-records")
     token_records.write_records(load_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), out, end_id=2)
     return token_records.read_records(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
+    found = simhash.near_duplicates(load_table(spark, folder, "documents"), width=3, distance=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
