@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import simhash, token_records
+from shoplens.llm import quality_rules, simhash, token_records
 from shoplens.llm.texts import load_table
 from shoplens.sources.storage import run_folder
 
@@ -32,3 +32,12 @@ def near_duplicate_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(load_table(spark, folder, "documents"), width=3, distance=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements and rule failures of each document, with the verdict of the standard policy."""
+    rows = quality_rules.ledger(load_table(spark, folder, "documents"))
+    good = quality_rules.passes(quality_rules.BASE)
+    return rows.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~good).alias("base_failed"), (good & quality_rules.passes(quality_rules.STANDARD)).alias("kept"), "failures")
