@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import quality_rules, simhash, token_records
+from shoplens.llm import decontamination, quality_rules, simhash, token_records
 from shoplens.llm.texts import load_table
 from shoplens.sources.storage import run_folder
 
@@ -41,3 +41,11 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~good).alias("base_failed"), (good & quality_rules.passes(quality_rules.STANDARD)).alias("kept"), "failures")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items, and in which items."""
+    found = decontamination.find_leaks(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest")

@@ -6,6 +6,7 @@ splitting, lower-casing A-Z and hashing run in C without decoding.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Rows that one step of a batch function handles together.
 ROWS_PER_STEP = 256
@@ -82,3 +84,54 @@ def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
         value ^= value >> np.uint64(29)
     value *= np.uint64(0xBF58476D1CE4E5B9)
     return value ^ (value >> np.uint64(32))
+
+
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
+
+def without_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The text without some runs of its plain words, each given as first and last position.
+
+    What stands between the words of a run goes with them.
+    """
+    places = [m.span() for m in _WORD.finditer(text)]
+    kept, at = [], 0
+    for first, last in spans:
+        kept.append(text[at : places[first][0]])
+        at = places[last][1]
+    return b"".join([*kept, text[at:]])
+
+
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans (first and last position) in order, with those that touch or overlap made one."""
+    out: list[list[int]] = []
+    for first, last in sorted(spans):
+        if out and first <= out[-1][1] + 1:
+            out[-1][1] = max(out[-1][1], last)
+        else:
+            out.append([first, last])
+    return [(a, b) for a, b in out]
+
+
+def edit_texts(docs: DataFrame, text_col: str, other: list[str], step: Callable[..., bytes | None]) -> DataFrame:
+    """`docs` with each text replaced by `step(text, *others)`; rows for which that is None go.
+
+    `other` names columns that `step` needs; they are left out of the result.
+    All other columns keep their names, order and values.
+    """
+    rest = [c for c in docs.columns if c not in other and c != text_col]
+    row = F.struct(F.lit(True).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest)])
+    given = docs.select(row.alias("row"), F.col(f"`{text_col}`").cast("binary").alias("text"), *[F.col(f"`{c}`").alias(f"o{i}") for i, c in enumerate(other)])
+    schema = T.StructType([given.schema["row"], T.StructField("text", T.BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_PER_STEP):
+                part = batch.slice(at, ROWS_PER_STEP)
+                texts = part.column(1).to_pylist()
+                new = [None if t is None else step(t, *o) for t, *o in zip(texts, *[c.to_pylist() for c in part.columns[2:]])]
+                stay = pa.array([t is None or n is not None for t, n in zip(texts, new)], pa.bool_())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(new, pa.binary())], names=["row", "text"]).filter(stay)
+
+    places = {c: F.col(f"row.c{i}") for i, c in enumerate(rest)} | {text_col: F.col("text").cast("string")}
+    return given.mapInArrow(run, schema).select(*[places[c].alias(c) for c in docs.columns if c in places])
