@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, quality_rules, simhash, token_records
+from shoplens.llm import decontamination, language_id, quality_model, quality_rules, simhash, token_records
 from shoplens.llm.texts import load_table
 from shoplens.sources.storage import run_folder
 
@@ -21,6 +21,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    """A number from 0 up to `folds` that depends on the document's id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def encoded_token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts, positions and checksums of all documents, read back from record files."""
     out = run_folder(spark, "token-records")
@@ -49,3 +54,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of each document; a fifth of the labels is held out."""
+    docs, labels = load_table(spark, folder, "documents"), load_table(spark, folder, "labels")
+    model = quality_model.learn_quality(docs, labels.where(_fold(5) != 0))
+    scored = quality_model.score_quality(docs, model)
+    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the documents is held out."""
+    docs = load_table(spark, folder, "documents")
+    model = language_id.learn_languages(docs.where(_fold(4) != 2))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
