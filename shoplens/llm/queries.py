@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language_id, quality_model, quality_rules, simhash, token_records
+from shoplens.llm import decontamination, language_id, pieces, quality_model, quality_rules, simhash, token_records
 from shoplens.llm.texts import load_table
 from shoplens.sources.storage import run_folder
 
@@ -70,3 +70,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.learn_languages(docs.where(_fold(4) != 2))
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document and the text that they decode to, as digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode_pieces(pieces.encode_pieces(load_table(spark, folder, "documents"), model, end_id=2), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
