@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language_id, pieces, quality_model, quality_rules, simhash, token_records
+from shoplens.llm import decontamination, language_id, pieces, quality_model, quality_rules, simhash, token_records, warc
 from shoplens.llm.texts import load_table
 from shoplens.sources.storage import run_folder
 
@@ -79,3 +79,10 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the WARC archives hold of each page: payload size and digest, and which page it repeats."""
+    out = run_folder(spark, "archives")
+    warc.write_archives(load_table(spark, folder, "pages"), out, captured_at="2024-01-01T00:00:00Z")
+    return warc.read_archives(spark, out).select("page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), "refers_to")

@@ -33,7 +33,7 @@ class AttemptFile:
         system.create_dir(inside, recursive=True)
         leaf = f"{name}-{uuid.uuid4().hex[:12]}{ending}"
         self.path = f"{folder.rstrip('/')}/{leaf}"
-        self._out = system.open_output_stream(f"{inside.rstrip('/')}/{leaf}", buffer_size=1 << 20)
+        self._out = system.open_output_stream(f"{inside.rstrip('/')}/{leaf}", compression=None, buffer_size=1 << 20)
         self.size = 0
 
     def write(self, data: bytes) -> int:

@@ -230,7 +230,7 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
 
 def _read_file(file: dict, shuffle_seed: int | None) -> Iterator[pa.RecordBatch]:
     system, inside = opened(file["index_path"])
-    with system.open_input_stream(inside) as f:
+    with system.open_input_stream(inside, compression=None) as f:
         offsets = np.frombuffer(f.read(), "<u8").astype(np.int64)
     system, inside = opened(file["records_path"])
     # Sizes follow from the offsets: framing takes 16 bytes, the head 9.
