@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language_id, pieces, quality_model, quality_rules, simhash, token_records, warc
+from shoplens.llm import decontamination, fuzzy_passages, language_id, pieces, quality_model, quality_rules, simhash, token_records, warc
 from shoplens.llm.texts import load_table
 from shoplens.sources.storage import run_folder
 
@@ -86,3 +86,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "archives")
     warc.write_archives(load_table(spark, folder, "pages"), out, captured_at="2024-01-01T00:00:00Z")
     return warc.read_archives(spark, out).select("page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), "refers_to")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, small changes included."""
+    return fuzzy_passages.repeated_passages(load_table(spark, folder, "documents"), least_words=50, least_identity=0.8)
