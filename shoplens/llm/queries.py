@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, fuzzy_passages, language_id, pieces, quality_model, quality_rules, simhash, token_records, warc
+from shoplens.llm import decontamination, fuzzy_passages, language_id, pieces, quality_model, quality_rules, simhash, suffix_passages, token_records, warc
 from shoplens.llm.texts import load_table
 from shoplens.sources.storage import run_folder
 
@@ -91,3 +91,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one, small changes included."""
     return fuzzy_passages.repeated_passages(load_table(spark, folder, "documents"), least_words=50, least_identity=0.8)
+
+
+def exact_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand word for word in several documents."""
+    return suffix_passages.repeated_passages(load_table(spark, folder, "documents"), least_words=50)
