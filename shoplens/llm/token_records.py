@@ -129,11 +129,20 @@ class TokenIds:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Normalising takes a third of the time; lower-case ASCII mostly stays as it is.
+        self._plain = Tokenizer.from_str(tokenizer_json)
+        rules = self._plain.normalizer
+        lower = [chr(c) for c in range(0x21, 0x7F) if not chr(c).isupper()]
+        if rules is not None and all(rules.normalize_str(c) == c for c in lower):
+            self._plain.normalizer = None
         self._known: dict[bytes, bytes] = {}
 
     def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
-        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, found)}
+        plain = [w for w in words if w.isascii() and w.islower()]
+        other = [w for w in words if not (w.isascii() and w.islower())]
+        found = [e for tokenizer, some in ((self._plain, plain), (self._tokenizer, other))
+                 for e in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)]
+        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip([*plain, *other], found)}
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
