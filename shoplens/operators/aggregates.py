@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import FUNNEL_TYPES, is_type
-from shoplens.operators.joins import skew_split_join
 from shoplens.schemas import MONEY
 
 
@@ -52,36 +51,17 @@ def funnel_counts(prepared: DataFrame, types: tuple[str, ...] = FUNNEL_TYPES) ->
     return prepared.groupBy("event_date").agg(*funnel_measures(types))
 
 
-# Most distinct event types a pivot accepts, as Spark's own pivot does.
-PIVOT_MAX_VALUES = 10_000
+def event_type_pivot(prepared: DataFrame, types: list[str]) -> DataFrame:
+    """Per `event_date`, one count column for each of the given types.
 
-
-def observed_event_types(prepared: DataFrame, max_values: int = PIVOT_MAX_VALUES) -> list[str]:
-    """The distinct non-NULL event types of the log, sorted.
-
-    A small aggregation whose result is bounded: more than `max_values`
-    types is an error, not a silently truncated pivot.
+    For a known, short list of types; `event_type_counts` holds every type of
+    the log. Types that differ only in case are an error, since Spark takes
+    their column names for the same.
     """
-    found = (
-        prepared.where(F.col("event_type").isNotNull())
-        .select("event_type").distinct().limit(max_values + 1).collect()
-    )
-    if len(found) > max_values:
-        raise ValueError(f"more than {max_values} distinct event types; use event_type_counts instead")
-    return sorted(r["event_type"] for r in found)
-
-
-def event_type_pivot(prepared: DataFrame, types: list[str] | None = None) -> DataFrame:
-    """Per `event_date`, one count column for every type present in the log.
-
-    Unknown and misspelled types get their own column, named by the exact
-    type text. The types are discovered first (or given), then all of them
-    are counted in one aggregation; a date without a type counts 0. Column
-    names may differ only in case, so select them by position.
-    """
-    names = observed_event_types(prepared) if types is None else list(types)
+    if len({t.lower() for t in types}) < len(types):
+        raise ValueError("event types that differ only in case can't be columns of one table")
     return prepared.groupBy("event_date").agg(
-        *[F.count(F.when(is_type("event_type", t), F.col("event_id"))).alias(t) for t in names]
+        *[F.count(F.when(is_type("event_type", t), F.col("event_id"))).alias(t) for t in types]
     )
 
 
@@ -93,9 +73,7 @@ def event_type_counts(prepared: DataFrame) -> DataFrame:
 def purchase_facts(purchases: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Purchases combined per `keys` + user: orders, units and revenue.
 
-    The compact form the stream stores keep for each micro-batch; `buyers`
-    stays exact because the user id is kept. (The batch marts use
-    `purchase_rows` and let the aggregation combine rows itself.)
+    `buyers` stays exact because the user id is kept.
     """
     return purchases.groupBy(*keys, "user_id").agg(
         F.count("event_id").alias("orders"),
@@ -107,11 +85,9 @@ def purchase_facts(purchases: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 def purchase_rows(purchases: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Purchases as per-row sales measures (orders 1 or 0, units, revenue).
 
-    The shape of `purchase_facts` without aggregating: for the batch marts
-    the catalogue join comes first (broadcast, or hot items split off) and
-    Spark's partial aggregation then combines rows map-side inside the
-    aggregate's own shuffle, so no extra shuffle is spent on reducing rows
-    that are mostly distinct anyway.
+    The shape of `purchase_facts` without aggregating. Per date and item most
+    purchases are distinct anyway, so the catalogue is joined first and
+    Spark's partial aggregation combines rows inside the aggregate's shuffle.
     """
     return purchases.select(
         *keys, "user_id",
@@ -149,44 +125,44 @@ def sales_measures(buyers: Column) -> list[Column]:
     ]
 
 
-def category_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False,
-                              probe: DataFrame | None = None, hot: list | None = None) -> DataFrame:
+def category_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
     """Sales per date and category from facts keyed by (event_date, item_id, user_id).
 
-    `probe` (e.g. the raw purchases) is where hot items are looked for.
+    A plain join: where one item holds many rows, adaptive execution splits
+    its partition.
     """
     dims = catalogue_groups(items, ("item_id", "category"))
-    joined = skew_split_join(facts, dims, "item_id", "inner" if drop_unmatched else "left", probe=probe, hot=hot)
+    joined = facts.join(dims, "item_id", "inner" if drop_unmatched else "left")
     return joined.groupBy("event_date", "category").agg(*sales_measures(F.count_distinct("user_id")))
 
 
-def item_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False,
-                          probe: DataFrame | None = None, hot: list | None = None,
-                          unique_buyers: bool = True) -> DataFrame:
-    """Sales per item group from purchase facts.
+def item_sales_from_facts(facts: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
+    """Sales per item group from facts of one row per (item_id, user_id).
 
-    With facts of one row per (item_id, user_id) (`unique_buyers`), and
-    `catalogue_groups` giving one row per item group, `buyers` is a plain
-    count of non-NULL users; per-row facts need a distinct count.
+    Facts are summed per item before the catalogue is joined, so every item
+    is one row by then, however often it sold.
     """
+    per_item = facts.groupBy("item_id").agg(
+        F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"), F.sum("units").alias("units"), F.sum("gmv").alias("gmv"))
     dims = catalogue_groups(items, ("item_id", "item_name", "category"))
-    joined = skew_split_join(facts, dims, "item_id", "inner" if drop_unmatched else "left", probe=probe, hot=hot)
-    buyers = F.count("user_id") if unique_buyers else F.count_distinct("user_id")
-    return joined.groupBy("item_id", "item_name", "category").agg(*sales_measures(buyers))
+    k = F.coalesce(F.col("copies"), F.lit(1))
+    return per_item.join(dims, "item_id", "inner" if drop_unmatched else "left").select(
+        "item_id", "item_name", "category",
+        (F.col("orders") * k).cast("bigint").alias("orders"),
+        "buyers",
+        (F.col("units") * k).cast("bigint").alias("units"),
+        F.coalesce(F.col("gmv") * k, _zero_money()).cast(MONEY).alias("gmv"),
+    )
 
 
-def sales_by_date_category(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False,
-                           hot: list | None = None) -> DataFrame:
+def sales_by_date_category(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
     """orders, buyers, units, gmv per `event_date` and stored `category`."""
-    rows = purchase_rows(purchases, ("event_date", "item_id"))
-    return category_sales_from_facts(rows, items, drop_unmatched, probe=purchases, hot=hot)
+    return category_sales_from_facts(purchase_rows(purchases, ("event_date", "item_id")), items, drop_unmatched)
 
 
-def sales_by_item(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False,
-                  hot: list | None = None) -> DataFrame:
+def sales_by_item(purchases: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
     """The same measures per item group (`item_id`, `item_name`, `category`)."""
-    rows = purchase_rows(purchases, ("item_id",))
-    return item_sales_from_facts(rows, items, drop_unmatched, probe=purchases, hot=hot, unique_buyers=False)
+    return item_sales_from_facts(purchase_facts(purchases, ("item_id",)), items, drop_unmatched)
 
 
 def category_totals(category_sales: DataFrame) -> DataFrame:

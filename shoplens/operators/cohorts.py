@@ -4,12 +4,11 @@ A user's cohort is the first calendar date on which the user has any event
 in the input (not the registration date). A user counts as retained at
 offset d when the user has any event exactly d days after that first date.
 
-The whole computation is one aggregation per user followed by one small
-aggregation per (cohort, offset): per user, Spark keeps the earliest date and
-the set of active dates - a set bounded by the number of days in the log,
-merged map-side, so even a crawler account with millions of events costs one
-small set. No join back to the activity table is needed, and the cohort size
-is simply the day-0 count, because every user is active on their first day.
+Events are first reduced to distinct days per user, combined map-side, so even
+a crawler account with millions of events costs no more rows than the log has
+days. A window per user then gives the first day. No join back to the activity
+table is needed, and the cohort size is simply the day-0 count, because every
+user is active on their first day.
 """
 
 from __future__ import annotations
@@ -50,6 +49,12 @@ def _check_offsets(offsets: Iterable[int]) -> list[int]:
     return out
 
 
+def days_with_first(events: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Each user's active days with the first of them, as `cohort_date`."""
+    days = _known_users(events).select(*keys, "user_id", "event_date").distinct()
+    return days.withColumn("cohort_date", F.min("event_date").over(Window.partitionBy("user_id")))
+
+
 def user_offsets(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS,
                  keys: tuple[str, ...] = ()) -> DataFrame:
     """(user_id, cohort_date, days_after) for every listed offset a user reached.
@@ -58,14 +63,8 @@ def user_offsets(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS,
     the user id) and are carried along.
     """
     wanted = _check_offsets(offsets)
-    per_user = _known_users(events).groupBy(*keys, "user_id").agg(
-        F.min("event_date").alias("cohort_date"),
-        F.collect_set("event_date").alias("active_dates"),
-    )
-    exploded = per_user.select(
-        *keys, "user_id", "cohort_date", F.explode("active_dates").alias("event_date")
-    ).withColumn("days_after", days_after("event_date", "cohort_date"))
-    return exploded.where(F.col("days_after").isin(wanted)).select(*keys, "user_id", "cohort_date", "days_after")
+    days = days_with_first(events, keys).withColumn("days_after", days_after("event_date", "cohort_date"))
+    return days.where(F.col("days_after").isin(wanted)).select(*keys, "user_id", "cohort_date", "days_after")
 
 
 def retained_users(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shoplens.functions.expressions import PURCHASE, calendar_date, is_type, purchase_value
-from shoplens.operators.joins import skew_split_join
 from shoplens.schemas import PREPARED_EVENTS, RAW_EVENTS, conform
 
 EVENT_COLUMNS = tuple(f.name for f in RAW_EVENTS.fields)
@@ -47,13 +46,12 @@ def events_with_items(events: DataFrame, items: DataFrame) -> DataFrame:
 
     A left equi-join on the exact `item_id` string: NULL ids never match, an
     event matching k catalogue rows appears k times, an unknown item keeps
-    NULL name and category. Items holding a large share of the events are
-    joined by a bounded broadcast (`skew_split_join`); for the rest Spark
-    broadcasts the catalogue when its estimated size is under
-    `spark.sql.autoBroadcastJoinThreshold` and sort-merge joins otherwise.
+    NULL name and category. Spark broadcasts the catalogue while it is under
+    `spark.sql.autoBroadcastJoinThreshold`; beyond that it sorts and merges,
+    and adaptive execution splits the partition of an item with many events.
     """
     prepared = events if "gmv" in events.columns else prepare_events(events)
-    joined = skew_split_join(prepared, project_item_attributes(items), "item_id", "left")
+    joined = prepared.join(project_item_attributes(items), "item_id", "left")
     return joined.select(*EVENT_COLUMNS, "item_name", "category")
 
 

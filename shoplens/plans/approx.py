@@ -1,43 +1,47 @@
 """Approximate measures for very large logs.
 
-HyperLogLog++ distinct counts and a mergeable quantile sketch: both aggregate
+HyperLogLog distinct counts and a mergeable quantile sketch: both aggregate
 partially on each task and merge small sketches in the shuffle, so a hot
 day or category costs one sketch, never one task holding all its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.aggregates import catalogue_groups
-from shoplens.operators.joins import skew_split_join
 from shoplens.operators.prepare import filter_purchases
 from shoplens.plans.marts import ensure_prepared
 from shoplens.schemas import MONEY
 
-# Relative standard deviation of the distinct-count sketch. 1% keeps a 5%
-# error bound five standard deviations away; small groups are counted exactly.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of two. 14 has a standard error
+# under 1%, so 5% is out of reach, and counts small groups exactly.
+SKETCH_SIZE = 14
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_distincts(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: str, size: int) -> Column:
+    """Estimated distinct non-NULL values; 0 where there are none."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, size)), F.lit(0)).cast("double")
+
+
+def approx_daily_distincts(events: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct users and sessions per date."""
     return ensure_prepared(events).groupBy("event_date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_dau"),
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("approx_sessions"),
+        _distinct("user_id", size).alias("approx_dau"),
+        _distinct("session_id", size).alias("approx_sessions"),
     )
 
 
-def approx_category_buyers(events: DataFrame, items: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_category_buyers(events: DataFrame, items: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct buyers per date and category, orphans under NULL."""
     bought = filter_purchases(ensure_prepared(events)).select("event_date", "item_id", "user_id")
     dims = catalogue_groups(items, ("item_id", "category")).select("item_id", "category")
-    joined = skew_split_join(bought, dims, "item_id", "left")
+    joined = bought.join(dims, "item_id", "left")
     return joined.groupBy("event_date", "category").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_buyers")
+        _distinct("user_id", size).alias("approx_buyers")
     )
 
 
@@ -56,7 +60,7 @@ def approx_purchase_value_quantiles(
         .where(F.col("value").isNotNull())
     )
     cats = items.where(F.col("item_id").isNotNull()).select("item_id", "category")
-    joined = skew_split_join(bought, cats, "item_id", "left")
+    joined = bought.join(cats, "item_id", "left")
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
     return joined.groupBy("category").agg(F.count(F.lit(1)).alias("n_values"), q.alias("q")).select(
         "category",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import FUNNEL_TYPES, days_after, is_type, safe_rate
 from shoplens.operators.aggregates import catalogue_groups
+from shoplens.operators.cohorts import days_with_first
 from shoplens.plans.marts import ensure_prepared
 from shoplens.schemas import MONEY, MONEY_RATE
 
@@ -14,17 +15,13 @@ from shoplens.schemas import MONEY, MONEY_RATE
 def new_returning_users(events: DataFrame) -> DataFrame:
     """Per date: active users, those on their first day, and returning ones.
 
-    One aggregation per user keeps the first date and the set of active
-    dates (bounded by the days of the log); exploding it gives each active
-    day once, flagged new when it is the first.
+    Events are reduced to distinct days per user; a day is new when it is the
+    user's first.
     """
-    per_user = ensure_prepared(events).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.min("event_date").alias("first_date"), F.collect_set("event_date").alias("dates")
-    )
-    days = per_user.select("first_date", F.explode("dates").alias("event_date"))
+    days = days_with_first(ensure_prepared(events))
     out = days.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("dau"),
-        F.count(F.when(F.col("event_date") == F.col("first_date"), 1)).alias("new_users"),
+        F.count(F.when(F.col("event_date") == F.col("cohort_date"), 1)).alias("new_users"),
     )
     return out.select(
         "event_date",

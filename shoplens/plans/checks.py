@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import hot_keys
 from shoplens.operators.prepare import filter_purchases
 from shoplens.plans.marts import category_sales, daily_overview, ensure_prepared, item_sales
 from shoplens.schemas import MONEY
 
 
-def _one(df: DataFrame, name: str, value) -> DataFrame:
-    return df.agg(value.cast("decimal(38,2)").alias("value")).select(F.lit(name).alias("name"), "value")
+def _totals(df: DataFrame, **figures: Column) -> DataFrame:
+    return df.agg(*[value.cast("decimal(38,2)").alias(name) for name, value in figures.items()])
 
 
 def gmv_reconciliation(events: DataFrame, items: DataFrame) -> DataFrame:
@@ -24,24 +25,15 @@ def gmv_reconciliation(events: DataFrame, items: DataFrame) -> DataFrame:
     prepared = ensure_prepared(events)
     daily = daily_overview(prepared)
     bought = filter_purchases(prepared)
-    hot = hot_keys(bought.select("item_id"), "item_id")
-    parts = [
-        _one(daily, "daily_gmv", F.sum("gmv")),
-        _one(category_sales(prepared, items, hot_items=hot), "category_gmv", F.sum("gmv")),
-        _one(item_sales(prepared, items, hot_items=hot), "item_gmv", F.sum("gmv")),
-        _one(bought, "purchase_gmv", F.sum("gmv")),
-        _one(bought, "orders", F.count("event_id")),
-        _one(daily, "purchase", F.sum("purchase")),
+    figures = [
+        _totals(daily, daily_gmv=F.sum("gmv"), purchase=F.sum("purchase")),
+        _totals(category_sales(prepared, items), category_gmv=F.sum("gmv")),
+        _totals(item_sales(prepared, items), item_gmv=F.sum("gmv")),
+        _totals(bought, purchase_gmv=F.sum("gmv"), orders=F.count("event_id")),
     ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-
-    def pick(name: str):
-        return F.coalesce(F.max(F.when(F.col("name") == name, F.col("value"))), F.lit(0))
-
-    wide = long.agg(*[pick(n).alias(n) for n in
-                      ("daily_gmv", "category_gmv", "item_gmv", "purchase_gmv", "orders", "purchase")])
+    # One row for each source, the others' figures NULL; the maximum finds each.
+    long = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
+    wide = long.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in long.columns])
     return wide.select(
         F.col("daily_gmv").cast(MONEY).alias("daily_gmv"),
         F.col("category_gmv").cast(MONEY).alias("category_gmv"),

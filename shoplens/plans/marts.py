@@ -1,9 +1,7 @@
 """The four marts and their variants, from raw events and the catalogue.
 
 Every function takes raw (or already prepared) events and returns a
-conformed DataFrame. The plans are lazy, except that the sales marts run one
-small job when built: a top-k of item ids that decides which items join the
-catalogue by broadcast.
+conformed DataFrame. The plans are lazy.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.expressions import safe_rate
 from shoplens.operators import aggregates as agg
 from shoplens.operators import cohorts
-from shoplens.operators.joins import hot_keys
 from shoplens.operators.prepare import filter_purchases, prepare_events
 from shoplens.schemas import CATEGORY_SALES, MONEY_RATE, TOP_ITEMS, conform, conform_mart
 
@@ -67,24 +64,21 @@ def with_avg_order_value(sales: DataFrame) -> DataFrame:
     return sales.withColumn("avg_order_value", safe_rate("gmv", "orders", MONEY_RATE))
 
 
-def category_sales(events: DataFrame, items: DataFrame, drop_unmatched: bool = False,
-                   hot_items: list | None = None) -> DataFrame:
+def category_sales(events: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
     """Orders, buyers, units, GMV and average order value per date and category.
 
     Unmatched purchases are kept under a NULL category unless
     `drop_unmatched`; a catalogue id held k times counts k times.
-    `hot_items` are the items joined by broadcast; found when not given.
     """
     bought = filter_purchases(ensure_prepared(events))
-    sales = agg.sales_by_date_category(bought, items, drop_unmatched, hot_items)
+    sales = agg.sales_by_date_category(bought, items, drop_unmatched)
     return conform(with_avg_order_value(sales), CATEGORY_SALES)
 
 
-def item_sales(events: DataFrame, items: DataFrame, drop_unmatched: bool = False,
-               hot_items: list | None = None) -> DataFrame:
+def item_sales(events: DataFrame, items: DataFrame, drop_unmatched: bool = False) -> DataFrame:
     """Sales measures for every sold item group, untruncated."""
     bought = filter_purchases(ensure_prepared(events))
-    return conform(with_avg_order_value(agg.sales_by_item(bought, items, drop_unmatched, hot_items)), TOP_ITEMS)
+    return conform(with_avg_order_value(agg.sales_by_item(bought, items, drop_unmatched)), TOP_ITEMS)
 
 
 def item_order() -> list:
@@ -101,10 +95,9 @@ def top_by_gmv(df: DataFrame, n: int) -> DataFrame:
 
 def top_items(
     events: DataFrame, items: DataFrame, top_n: int = DEFAULT_TOP_N, drop_unmatched: bool = False,
-    hot_items: list | None = None,
 ) -> DataFrame:
     """The top_n item groups by GMV over the whole log."""
-    return top_by_gmv(item_sales(events, items, drop_unmatched, hot_items), top_n)
+    return top_by_gmv(item_sales(events, items, drop_unmatched), top_n)
 
 
 def retention(events: DataFrame, offsets: Iterable[int] = cohorts.DEFAULT_OFFSETS) -> DataFrame:
@@ -123,16 +116,11 @@ def mart_order(name: str) -> list:
 
 
 def build_marts(events: DataFrame, items: DataFrame, top_n: int = STORED_TOP_N) -> dict[str, DataFrame]:
-    """The four stored marts by name, over one set of prepared events.
-
-    Both sales marts join purchases to the catalogue; the items joined by
-    broadcast are found once, on the purchases' item column, for both.
-    """
+    """The four stored marts by name, over one set of prepared events."""
     prepared = ensure_prepared(events)
-    hot = hot_keys(filter_purchases(prepared).select("item_id"), "item_id")
     return {
         "daily_overview": daily_overview(prepared),
-        "category_sales": category_sales(prepared, items, hot_items=hot),
-        "top_items": top_items(prepared, items, top_n, hot_items=hot),
+        "category_sales": category_sales(prepared, items),
+        "top_items": top_items(prepared, items, top_n),
         "retention": retention(prepared),
     }

@@ -53,10 +53,6 @@ def funnel_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return agg.funnel_counts(_events(spark, raw_dir))
 
 
-def event_type_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return agg.event_type_pivot(_events(spark, raw_dir))
-
-
 def category_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.category_sales(raw.load_events(spark, raw_dir), raw.load_items(spark, raw_dir))
 
@@ -277,10 +273,10 @@ def query_marts_sql(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Streams. The first load and the late delivery are read as one growing
-# stream of parquet files, one file per micro-batch.
+# stream of parquet files; a batch takes all files that have arrived.
 
 def _event_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return source.event_stream(spark, f"{raw_dir.rstrip('/')}/{raw.EVENTS_TABLE}*.parquet", files_per_batch=1)
+    return source.event_stream(spark, f"{raw_dir.rstrip('/')}/{raw.EVENTS_TABLE}*.parquet")
 
 
 def _stream_mart(spark: SparkSession, raw_dir: str, name: str, items: bool) -> DataFrame:

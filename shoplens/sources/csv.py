@@ -71,14 +71,20 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False, order: list
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read CSV written with a header against a declared schema.
 
     Columns are matched by header name, not position; a missing or extra
-    column fails, and so does a value that doesn't fit its declared type.
-    A leading byte-order mark is skipped.
+    column fails, and so does a value that doesn't fit its declared type or a
+    part file with another column order. A leading byte-order mark is skipped.
+    multi_line=False lets Spark split large files; use it for files without
+    line breaks inside values.
     """
-    text = spark.read.options(**_READ_OPTIONS).csv(path)
+    options = _READ_OPTIONS | {"multiLine": str(multi_line).lower()}
+    header = spark.read.options(**options).csv(path).columns
+    # With this schema enforced by name, Spark compares it with every file's header.
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    text = spark.read.options(**options, enforceSchema="false").schema(as_text).csv(path)
     names = [c.lstrip(BOM) for c in text.columns]
     text = text.toDF(*names)
     wanted = [f.name for f in schema.fields]

@@ -29,6 +29,16 @@ def check_keys(marts: dict[str, DataFrame]) -> dict[str, int]:
     return {name: mart_key_violations(df, name, MART_KEYS[name]).count() for name, df in marts.items()}
 
 
+def keeps_definition(spark: SparkSession, url: str) -> bool:
+    """Whether Spark can empty a table of this database without dropping it.
+
+    Spark truncates only where it knows that no other table is affected; for
+    other databases an overwrite would lose types, keys and grants.
+    """
+    cascades = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).isCascadingTruncateTable()
+    return cascades.isDefined() and not cascades.get()
+
+
 def publish_to_jdbc(
     marts: dict[str, DataFrame],
     url: str,
@@ -40,6 +50,8 @@ def publish_to_jdbc(
     """Replace the contents of each clean mart's table; skip the others."""
     if not url or user is None or password is None:
         raise ValueError("a JDBC URL and credentials are required")
+    if marts and not keeps_definition(next(iter(marts.values())).sparkSession, url):
+        raise ValueError(f"Spark would drop and recreate the tables behind {url.split(':')[1]} instead of truncating them")
     props = {"user": user, "password": password, "truncate": "true", "numPartitions": str(num_partitions)}
     if driver:
         props["driver"] = driver

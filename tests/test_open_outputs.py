@@ -3,6 +3,8 @@
 import json
 from decimal import Decimal as D
 
+import pytest
+
 from shoplens import queries
 from shoplens.operators import aggregates as agg
 from shoplens.operators.prepare import prepare_events
@@ -29,10 +31,11 @@ def test_json_writes_nulls(spark):
 
 def test_pivot_matches_long_form_counts(spark, sf_small):
     prepared = prepare_events(raw.load_events(spark, sf_small))
-    pivot = agg.event_type_pivot(prepared)
+    types = ["impression", "click", "add_cart", "purchase", "refund"]
+    pivot = agg.event_type_pivot(prepared, types)
     long = {(r[0], r[1]): r[2] for r in agg.event_type_counts(prepared).collect()}
-    types = pivot.columns[1:]
-    assert types == sorted({t for _, t in long})
+    with pytest.raises(ValueError, match="case"):
+        agg.event_type_pivot(prepared, ["click", "Click"])
     for r in pivot.collect():
         for i, t in enumerate(types, start=1):
             assert r[i] == long.get((r[0], t), 0)

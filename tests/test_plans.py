@@ -1,5 +1,7 @@
 """Physical plans: one scan, pushed-down filters, top-k, no Python in the hot path."""
 
+from pyspark.sql import functions as F
+
 from shoplens.operators.prepare import purchases
 from shoplens.plans import marts
 from shoplens.sources import raw
@@ -36,3 +38,33 @@ def test_no_python_udfs_in_marts(spark, sf_small):
 def test_retention_needs_no_join(spark, sf_small):
     text = plan(marts.retention(raw.load_events(spark, sf_small)))
     assert "Join" not in text
+
+
+def test_sales_marts_scan_the_log_once(spark, sf_small):
+    events, items = raw.load_events(spark, sf_small), raw.load_items(spark, sf_small)
+    for df in (marts.category_sales(events, items), marts.item_sales(events, items)):
+        assert plan(df).count("shop_events.parquet") == 1
+
+
+def test_a_busy_item_is_split_when_the_catalogue_is_not_broadcast(spark, tmp_path):
+    # Made-up log: one item has nine of ten events, dealt over several files.
+    from shoplens.operators.prepare import events_with_items
+    from shoplens.schemas import RAW_EVENTS, RAW_ITEMS
+
+    item = F.when(F.col("id") % 10 > 0, F.lit("busy")).otherwise(F.col("id").cast("string"))
+    columns = {"event_id": F.uuid(), "event_time": F.lit("2024-01-01 10:00:00"), "item_id": item, "event_type": F.lit("purchase"), "quantity": F.lit(1), "price": F.lit(1)}
+    rows = spark.range(200_000, numPartitions=16).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_EVENTS])
+    rows.write.parquet(f"{tmp_path}/events")
+    events = spark.read.parquet(f"{tmp_path}/events").repartition(16)
+    items = spark.createDataFrame([("busy", "name", "category", None)], RAW_ITEMS)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        for df in (marts.category_sales(events, items), events_with_items(events, items)):
+            df.collect()
+            assert "skew=true" in plan(df)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -179,3 +179,21 @@ def test_bom_file_is_replaced_on_rerun(spark, sf_small, scratch_dir):
     assert os.listdir(scratch_dir) == ["daily_overview.csv"]
     back = csv.load_mart_csv(spark, f"{scratch_dir}/daily_overview.csv", "daily_overview")
     assert back.count() == daily.count()
+
+
+def test_part_files_with_another_column_order_fail(spark, tmp_path):
+    # Made-up mart folder: the second part file has two columns swapped.
+    header = "cohort_date,days_after,retained_users,cohort_users,retention_rate"
+    (tmp_path / "part-0.csv").write_text(f"{header}\n2024-01-01,0,5,5,1.0000\n")
+    (tmp_path / "part-1.csv").write_text(f"{header.replace('retained_users,cohort_users', 'cohort_users,retained_users')}\n2024-01-02,1,7,3,0.4286\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv.load_mart_csv(spark, str(tmp_path), "retention").collect()
+
+
+def test_jdbc_targets_that_would_lose_their_definition_are_refused(spark):
+    from shoplens.sources import jdbc
+
+    assert jdbc.keeps_definition(spark, "jdbc:mysql://host/db")
+    marts = {"retention": spark.createDataFrame([], "cohort_date date")}
+    with pytest.raises(ValueError, match="recreate"):
+        jdbc.publish_to_jdbc(marts, "jdbc:sqlite:/x", "user", "secret")
