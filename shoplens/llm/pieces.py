@@ -125,7 +125,7 @@ class PieceEncoder:
         known = self._known
         new = list(set().union(*split).difference(known))
         added = {w: np.array(x, np.int32).tobytes() for w, x in zip(new, self._cut([_SPACE + w for w in new]))}
-        if len(known) + len(added) <= WORDS_REMEMBERED:
+        if len(known) + len(added) <= WORDS_REMEMBERED // 2:
             known.update(added)
             return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
         return [np.frombuffer(b"".join([added[w] if w in added else known[w] for w in words]), np.int32) for words in split]
