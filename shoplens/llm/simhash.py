@@ -136,6 +136,7 @@ def thresholds(costs: list[list[float]], distance: int) -> tuple[float, list[int
 
 def probe_plan(n: int, ones: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
     """Groups of bits with their thresholds: the plan with the fewest expected probes and candidates."""
+    n = max(n, 1)
     plans = []
     for m in range(1, distance + 2):
         groups = bit_groups(ones, m)
