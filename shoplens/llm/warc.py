@@ -161,7 +161,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A revisit has the digest and size of the full payload but no payload.
     """
     captures = spark.read.schema(CAPTURES).parquet(f"{folder.rstrip('/')}/captures")
+    # A task for each archive: the few short paths would otherwise end up in one.
     paths = captures.select("path").distinct()
+    paths = paths.repartition(max(1, paths.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
