@@ -14,7 +14,7 @@ from shoplens.operators import aggregates as agg
 from shoplens.operators import cohorts, quality
 from shoplens.operators.prepare import events_with_items as _events_with_items
 from shoplens.operators.prepare import prepare_events, purchases as _purchases
-from shoplens.plans import approx, behaviour, checks, jobs, marts, metrics, report, synth
+from shoplens.plans import approx, behaviour, checks, clean_log, customers, jobs, marts, metrics, recommend, report, synth
 from shoplens.schemas import MART_KEYS
 from shoplens.sources import catalog, csv, raw, storage
 from shoplens.streaming import marts as smarts
@@ -353,3 +353,31 @@ def buyer_frequency(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def price_response(spark: SparkSession, raw_dir: str) -> DataFrame:
     return behaviour.price_response(raw.load_events(spark, raw_dir), raw.load_items(spark, raw_dir))
+
+
+def clean_event_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return clean_log.publish_clean_log(spark, raw.load_full_log(spark, raw_dir), "shoplens_events", storage.run_folder(spark, "catalog"))
+
+
+def score_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.score_customers(raw.load_full_log(spark, raw_dir))
+
+
+def purchase_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.purchase_attribution(raw.load_full_log(spark, raw_dir))
+
+
+def sales_by_audience(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.sales_by_audience(raw.load_events(spark, raw_dir), raw.load_users(spark, raw_dir))
+
+
+def abandoned_carts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.abandoned_carts(raw.load_full_log(spark, raw_dir))
+
+
+def related_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return recommend.related_items(raw.load_events(spark, raw_dir))
+
+
+def recommend_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return recommend.recommend_items(raw.load_events(spark, raw_dir), raw.load_items(spark, raw_dir))
