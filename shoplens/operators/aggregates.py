@@ -97,13 +97,6 @@ def purchase_rows(purchases: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def combine_facts(facts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Merge partial purchase facts (e.g. of several micro-batches) per keys + user."""
-    return facts.groupBy(*keys, "user_id").agg(
-        F.sum("orders").alias("orders"), F.sum("units").alias("units"), F.sum("gmv").alias("gmv")
-    )
-
-
 def catalogue_groups(items: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Distinct catalogue rows over `keys` with their multiplicity `copies`.
 

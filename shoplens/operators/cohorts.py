@@ -49,22 +49,16 @@ def _check_offsets(offsets: Iterable[int]) -> list[int]:
     return out
 
 
-def days_with_first(events: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def days_with_first(events: DataFrame) -> DataFrame:
     """Each user's active days with the first of them, as `cohort_date`."""
-    days = _known_users(events).select(*keys, "user_id", "event_date").distinct()
-    return days.withColumn("cohort_date", F.min("event_date").over(Window.partitionBy("user_id")))
+    return user_active_days(events).withColumn("cohort_date", F.min("event_date").over(Window.partitionBy("user_id")))
 
 
-def user_offsets(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS,
-                 keys: tuple[str, ...] = ()) -> DataFrame:
-    """(user_id, cohort_date, days_after) for every listed offset a user reached.
-
-    `keys` are extra columns that are constant per user (such as a shard of
-    the user id) and are carried along.
-    """
+def user_offsets(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS) -> DataFrame:
+    """(user_id, cohort_date, days_after) for every listed offset a user reached."""
     wanted = _check_offsets(offsets)
-    days = days_with_first(events, keys).withColumn("days_after", days_after("event_date", "cohort_date"))
-    return days.where(F.col("days_after").isin(wanted)).select(*keys, "user_id", "cohort_date", "days_after")
+    days = days_with_first(events).withColumn("days_after", days_after("event_date", "cohort_date"))
+    return days.where(F.col("days_after").isin(wanted)).select("user_id", "cohort_date", "days_after")
 
 
 def retained_users(events: DataFrame, offsets: Iterable[int] = DEFAULT_OFFSETS) -> DataFrame:

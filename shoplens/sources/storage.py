@@ -38,13 +38,6 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isFile()]
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a Hadoop glob pattern (e.g. `root/key=*/batch_id=*`)."""
-    fs, p = _fs(spark, pattern)
-    found = fs.globStatus(p)
-    return [] if found is None else [s.getPath().toString() for s in found]
-
-
 def move_file(spark: SparkSession, src: str, dst: str) -> None:
     """Move one file into place, replacing a file already at `dst`.
 
@@ -75,29 +68,6 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
         fs.delete(p, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small metadata file from the driver, replacing it if present."""
-    fs, p = _fs(spark, path)
-    stream = fs.create(p, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small metadata file, or None when it doesn't exist."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def read_bytes(spark: SparkSession, path: str, n: int) -> bytes:
     """The first n bytes of a file."""
     fs, p = _fs(spark, path)

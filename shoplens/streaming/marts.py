@@ -1,291 +1,106 @@
 """Marts kept current as events arrive on a stream.
 
-Exact distinct counts and cohorts can't be kept by a streaming aggregation,
-so each mart is maintained with `foreachBatch` in idempotent steps:
-
-1. The micro-batch is reduced to a compact contribution (e.g. one row per
-   date, user and session) tagged with a shard - the event date, or a hash
-   bucket of the item or user.
-2. For every shard the batch touched, the shard's newest earlier state is
-   combined with the batch's rows and written as a new version of that
-   shard, under the batch's id. A shard's state is thus read from one
-   version only, whatever the number of batches before it; earlier
-   versions are never read again. A small manifest per batch records the
-   newest version of every shard, so no batch lists the version folders.
-   A replayed batch rebuilds its version from the same earlier versions
-   and manifest, so it writes the same rows.
-3. The shard's rows of the mart are recomputed from the new state and
-   replace the stored ones.
-4. The mart is read as the combination of its shards: for the daily,
-   category and item marts every mart row lives in exactly one shard; for
-   retention, shards are user buckets whose partial counts add up.
-
-Because steps 2 and 3 recompute from stored state instead of adding deltas, a batch
-replayed after a crash gives the same mart, late rows simply land in their
-own shard, and after every row is processed each mart equals its batch
-query over the whole log.
+Exact distinct users, buyers and cohorts need the keys seen so far. A streaming
+aggregation keeps running totals for each key (such as a date, user and
+session) in Spark's state store. After each micro-batch, the new totals of the
+keys it touched are written under the batch's id. Reading a mart takes the
+newest totals of every key and finishes them as the batch mart does.
+
+A batch that is replayed after a failure starts from the same state and
+replaces its own files. Late rows add to the totals of their own date. What a
+batch writes depends on the keys it touches, not on the batches before it.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import FUNNEL_TYPES, is_type, safe_rate
+from shoplens.functions.expressions import FUNNEL_TYPES
 from shoplens.operators import aggregates as agg
 from shoplens.operators import cohorts
 from shoplens.operators.prepare import filter_purchases, prepare_events
 from shoplens.plans import marts as M
-from shoplens.schemas import CATEGORY_SALES, MONEY, TOP_ITEMS, conform, conform_mart
-from shoplens.sources import storage
+from shoplens.schemas import CATEGORY_SALES, MONEY, RAW_EVENTS, TOP_ITEMS, conform, conform_mart
 from shoplens.streaming.source import write_batch_partition
 
-# Hash buckets of item or user ids; fixed for the life of a store.
-DEFAULT_BUCKETS = 64
-SHARD = "shard"
-
 
-@dataclass
+@dataclass(frozen=True)
 class StreamMart:
-    """A mart maintained from a sharded contribution store.
+    """A mart maintained from running totals.
 
-    contribute: prepared micro-batch -> contribution rows.
-    combine: contribution rows (of several versions) -> one row per key.
-    shard: the shard of a contribution row.
-    rebuild: the contributions of some shards -> their partial mart rows,
-        keeping the `shard` column.
-    finish: all partial rows -> the mart.
+    keys: what totals are kept for.
+    totals: prepared events -> one row per key.
+    finish: the totals of all keys -> the mart.
     """
 
-    name: str
-    contribute: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
-    shard: Callable[[], Column]
-    rebuild: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    totals: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
 
 
-def _paths(work_dir: str) -> tuple[str, str]:
-    root = work_dir.rstrip("/")
-    return f"{root}/contributions", f"{root}/partials"
-
-
-def _manifest_path(work_dir: str, batch_id: int) -> str:
-    return f"{work_dir.rstrip('/')}/manifest/{batch_id}.json"
-
-
-def _read_manifest(spark: SparkSession, work_dir: str, batch_id: int) -> dict[str, int] | None:
-    """Shard -> newest version after batch `batch_id`; None when not written."""
-    if batch_id < 0:
-        return None
-    text = storage.read_text(spark, _manifest_path(work_dir, batch_id))
-    return None if text is None else {k: int(v) for k, v in json.loads(text).items()}
-
-
-def _write_manifest(spark: SparkSession, work_dir: str, batch_id: int, versions: dict[str, int]) -> None:
-    # A small driver-side metadata file: one entry per shard, bounded by the
-    # days of the log or the bucket count.
-    storage.write_text(spark, _manifest_path(work_dir, batch_id), json.dumps(versions, sort_keys=True))
-
-
-def _bucket(column: str, buckets: int) -> Callable[[], Column]:
-    return lambda: F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
-
-
-# Daily overview: one row per date, user and session with additive counts.
-
-def daily_contribution(prepared: DataFrame) -> DataFrame:
+def daily_totals(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("event_date", "user_id", "session_id").agg(
-        F.count("event_id").alias("events"),
-        F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
-        *[F.count(F.when(is_type("event_type", t), F.col("event_id"))).alias(t) for t in FUNNEL_TYPES],
-    )
-
+        F.count("event_id").alias("events"), F.sum("gmv").alias("gmv"), *agg.funnel_measures())
 
-def daily_combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(SHARD, "event_date", "user_id", "session_id").agg(
-        F.sum("events").cast("bigint").alias("events"),
-        F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
-        *[F.sum(t).cast("bigint").alias(t) for t in FUNNEL_TYPES],
-    )
 
-
-def daily_from_contributions(store: DataFrame) -> DataFrame:
-    daily = store.groupBy(SHARD, "event_date").agg(
+def daily_from_totals(totals: DataFrame) -> DataFrame:
+    daily = totals.groupBy("event_date").agg(
         F.count_distinct("user_id").alias("dau"),
         F.count_distinct("session_id").alias("sessions"),
         F.sum("events").alias("events"),
         F.coalesce(F.sum("gmv"), F.lit(0)).cast(MONEY).alias("gmv"),
         *[F.sum(t).alias(t) for t in FUNNEL_TYPES],
     )
-    return M.daily_rates(daily)
-
-
-# Sales: purchase facts per (date or item, user), as in the batch marts.
-
-def date_facts_contribution(prepared: DataFrame) -> DataFrame:
-    return agg.purchase_facts(filter_purchases(prepared), ("event_date", "item_id"))
-
+    return conform_mart(M.daily_rates(daily), "daily_overview")
 
-def item_facts_contribution(prepared: DataFrame) -> DataFrame:
-    return agg.purchase_facts(filter_purchases(prepared), ("item_id",))
 
+def _sales(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda prepared: agg.purchase_facts(filter_purchases(prepared), keys)
 
-def _facts_combine(keys: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(SHARD, *keys, "user_id").agg(
-            F.sum("orders").cast("bigint").alias("orders"),
-            F.sum("units").cast("bigint").alias("units"),
-            F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
-        )
-    return combine
 
-
-def _active_days_combine(rows: DataFrame) -> DataFrame:
-    return rows.select(SHARD, "user_id", "event_date").distinct()
-
-
-def _category_rebuild(items: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    def rebuild(store: DataFrame) -> DataFrame:
-        facts = agg.combine_facts(store, (SHARD, "event_date", "item_id"))
-        return M.with_avg_order_value(
-            agg.category_sales_from_facts(facts, items).withColumn(SHARD, F.col("event_date"))
-        )
-    return rebuild
-
-
-def _item_rebuild(items: DataFrame, buckets: int) -> Callable[[DataFrame], DataFrame]:
-    def rebuild(store: DataFrame) -> DataFrame:
-        facts = agg.combine_facts(store, ("item_id",))
-        sales = M.with_avg_order_value(agg.item_sales_from_facts(facts, items))
-        return sales.withColumn(SHARD, _bucket("item_id", buckets)())
-    return rebuild
-
-
-# Retention: distinct (user, date) pairs, sharded by user bucket. A shard's
-# partial rows count its users per (cohort, offset); shards add up.
-
-def retention_finish(partials: DataFrame) -> DataFrame:
-    counts = partials.groupBy("cohort_date", "days_after").agg(F.sum("retained_users").alias("retained_users"))
-    by_cohort = Window.partitionBy("cohort_date")
-    out = counts.withColumn(
-        "cohort_users", F.max(F.when(F.col("days_after") == 0, F.col("retained_users"))).over(by_cohort)
-    ).withColumn("retention_rate", safe_rate("retained_users", "cohort_users"))
-    return conform_mart(out, "retention")
-
-
-def stream_marts(items: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> dict[str, StreamMart]:
+def stream_marts(items: DataFrame | None = None) -> dict[str, StreamMart]:
     """The stream-maintained marts; sales marts need the (static) catalogue."""
     out = {
-        "daily_overview": StreamMart(
-            "daily_overview", daily_contribution, daily_combine, lambda: F.col("event_date"),
-            daily_from_contributions, lambda p: conform_mart(p, "daily_overview"),
-        ),
-        "retention": StreamMart(
-            "retention", cohorts.user_active_days, _active_days_combine, _bucket("user_id", buckets),
-            _retention_rebuild, retention_finish,
-        ),
+        "daily_overview": StreamMart(("event_date", "user_id", "session_id"), daily_totals, daily_from_totals),
+        "retention": StreamMart(("user_id", "event_date"), cohorts.user_active_days, lambda days: conform_mart(cohorts.retention(days), "retention")),
     }
     if items is not None:
         out["category_sales"] = StreamMart(
-            "category_sales", date_facts_contribution, _facts_combine(("event_date", "item_id")),
-            lambda: F.col("event_date"),
-            _category_rebuild(items), lambda p: conform(p, CATEGORY_SALES),
-        )
+            ("event_date", "item_id", "user_id"), _sales("event_date", "item_id"),
+            lambda facts: conform(M.with_avg_order_value(agg.category_sales_from_facts(facts, items)), CATEGORY_SALES))
         out["item_sales"] = StreamMart(
-            "item_sales", item_facts_contribution, _facts_combine(("item_id",)), _bucket("item_id", buckets),
-            _item_rebuild(items, buckets), lambda p: conform(p, TOP_ITEMS),
-        )
+            ("item_id", "user_id"), _sales("item_id"),
+            lambda facts: conform(M.with_avg_order_value(agg.item_sales_from_facts(facts, items)), TOP_ITEMS))
     return out
 
 
-def _retention_rebuild(store: DataFrame) -> DataFrame:
-    # A user's rows all sit in one bucket, so each shard sees whole users.
-    return (
-        cohorts.user_offsets(store, keys=(SHARD,))
-        .groupBy(SHARD, "cohort_date", "days_after")
-        .agg(F.count(F.lit(1)).alias("retained_users"))
-    )
-
-
-def _listed_versions(spark: SparkSession, contributions: str, before: int) -> dict[str, int]:
-    """Newest version older than `before` of every shard, by listing folders.
-
-    Used only when the previous batch left no manifest (e.g. a store written
-    before manifests were kept).
-    """
-    newest: dict[str, int] = {}
-    for path in storage.glob_paths(spark, f"{contributions}/{SHARD}=*/batch_id=*"):
-        parts = path.rstrip("/").split("/")
-        shard = parts[-2].split("=", 1)[1]
-        version = int(parts[-1].split("=", 1)[1])
-        if version < before and version > newest.get(shard, -1):
-            newest[shard] = version
-    return newest
-
-
-def _read_versions(spark: SparkSession, contributions: str, paths: list[str], shard_type) -> DataFrame:
-    return (spark.read.option("basePath", contributions).parquet(*paths)
-            .drop("batch_id").withColumn(SHARD, F.col(SHARD).cast(shard_type)))
-
-
-def apply_batch(spark: SparkSession, mart: StreamMart, work_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Steps 1 to 3 for one micro-batch of raw events.
-
-    The newest version of every shard is kept in a small manifest per batch,
-    written last; the next batch reads only the previous manifest instead of
-    listing every version folder.
-    """
-    contributions, partials = _paths(work_dir)
-    versions = _read_manifest(spark, work_dir, batch_id - 1)
-    if versions is None:
-        versions = _listed_versions(spark, contributions, batch_id)
-    # A micro-batch is bounded by the trigger's file limit, so its
-    # contribution rows can be kept for the uses below.
-    rows = mart.contribute(prepare_events(batch)).withColumn(SHARD, mart.shard()).persist()
-    try:
-        # The shards this batch touched: at most the days of the log or the
-        # bucket count.
-        touched = [r[SHARD] for r in rows.select(SHARD).distinct().collect()]
-        if touched:
-            shard_type = rows.schema[SHARD].dataType
-            earlier = [f"{contributions}/{SHARD}={s}/batch_id={versions[str(s)]}"
-                       for s in touched if str(s) in versions]
-            state = rows
-            if earlier:
-                state = _read_versions(spark, contributions, earlier, shard_type).unionByName(rows)
-            write_batch_partition(mart.combine(state), contributions, batch_id, (SHARD,))
-    finally:
-        rows.unpersist()
-    if touched:
-        current = [f"{contributions}/{SHARD}={s}/batch_id={batch_id}" for s in touched]
-        store = _read_versions(spark, contributions, current, shard_type)
-        (mart.rebuild(store).hint("rebalance", SHARD)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SHARD).parquet(partials))
-    _write_manifest(spark, work_dir, batch_id, {**versions, **{str(s): batch_id for s in touched}})
+def _totals_path(work_dir: str) -> str:
+    return f"{work_dir.rstrip('/')}/totals"
 
 
 def start_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart, work_dir: str,
                       checkpoint: str, available_now: bool = True):
-    """Start maintaining `mart` from `stream`; progress is kept in `checkpoint`."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, mart, work_dir, batch, batch_id)
+    """Start maintaining `mart` from `stream`; progress and state are kept in `checkpoint`."""
+    def each(changed: DataFrame, batch_id: int) -> None:
+        write_batch_partition(changed, _totals_path(work_dir), batch_id)
 
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = mart.totals(prepare_events(stream)).writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_stream_mart(spark: SparkSession, mart: StreamMart, work_dir: str) -> DataFrame:
-    """The current state of a stream-maintained mart."""
-    _, partials = _paths(work_dir)
-    return mart.finish(spark.read.parquet(partials))
+    """The mart as of the last finished micro-batch."""
+    declared = mart.totals(prepare_events(spark.createDataFrame([], RAW_EVENTS))).schema
+    written = spark.read.schema(declared.add("batch_id", "long")).parquet(_totals_path(work_dir))
+    values = [c for c in written.columns if c not in (*mart.keys, "batch_id")]
+    newest = written.groupBy(*mart.keys).agg(F.max(F.struct("batch_id", *values)).alias("newest"))
+    return mart.finish(newest.select(*mart.keys, *[f"newest.{c}" for c in values]))
 
 
 def run_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart, work_dir: str) -> DataFrame:

@@ -17,43 +17,50 @@ def _stage(raw_dir: str, folder: str, table: str) -> None:
     shutil.copy(f"{raw_dir}/{table}.parquet", f"{folder}/{table}.parquet")
 
 
-@pytest.mark.parametrize("name", ["daily_overview", "category_sales", "item_sales", "retention"])
-def test_restart_resumes_and_matches_batch(spark, sf_small, scratch_dir, name):
-    incoming = f"{scratch_dir}/incoming"
-    work = f"{scratch_dir}/work"
+MARTS = ["daily_overview", "category_sales", "item_sales", "retention"]
+
+
+def _run(spark, incoming, mart, work, checkpoint):
+    query = smarts.start_stream_mart(spark, source.event_stream(spark, incoming), mart, work, checkpoint)
+    query.awaitTermination()
+    assert query.exception() is None
+
+
+@pytest.mark.parametrize("name", MARTS)
+def test_restart_late_rows_and_replay_match_batch(spark, sf_small, scratch_dir, name):
+    incoming, work, checkpoint = f"{scratch_dir}/incoming", f"{scratch_dir}/work", f"{scratch_dir}/checkpoint"
     items = raw.load_items(spark, sf_small)
     mart = smarts.stream_marts(items)[name]
-    checkpoint = f"{work}/checkpoint"
-
     _stage(sf_small, incoming, raw.EVENTS_TABLE)
-    q = smarts.start_stream_mart(spark, source.event_stream(spark, incoming), mart, work, checkpoint)
-    q.awaitTermination()
+    _run(spark, incoming, mart, work, checkpoint)
     # The late delivery arrives while the job is stopped; the restart resumes.
+    shutil.copytree(checkpoint, f"{scratch_dir}/checkpoint-before")
     _stage(sf_small, incoming, raw.LATE_EVENTS_TABLE)
-    q = smarts.start_stream_mart(spark, source.event_stream(spark, incoming), mart, work, checkpoint)
-    q.awaitTermination()
-    assert q.exception() is None
+    _run(spark, incoming, mart, work, checkpoint)
 
     full = raw.load_full_log(spark, sf_small)
-    expected = {
+    expected = sorted(rows({
         "daily_overview": lambda: marts.daily_overview(full),
         "category_sales": lambda: marts.category_sales(full, items),
         "item_sales": lambda: marts.item_sales(full, items),
         "retention": lambda: marts.retention(full),
-    }[name]()
-    got = smarts.read_stream_mart(spark, mart, work)
-    assert sorted(rows(got), key=repr) == sorted(rows(expected), key=repr)
-    assert all(p.startswith("shard=") for p in os.listdir(f"{work}/contributions") if not p.startswith(("_", ".")))
+    }[name]()), key=repr)
+    assert sorted(rows(smarts.read_stream_mart(spark, mart, work)), key=repr) == expected
+    # With the progress from before the late delivery, its batch runs again.
+    _run(spark, incoming, mart, work, f"{scratch_dir}/checkpoint-before")
+    assert sorted(rows(smarts.read_stream_mart(spark, mart, work)), key=repr) == expected
 
 
-def test_replayed_batch_changes_nothing(spark, sf_small, scratch_dir):
+def test_equal_batches_write_equally_many_rows(spark, sf_small, scratch_dir):
+    incoming, work = f"{scratch_dir}/incoming", f"{scratch_dir}/work"
     mart = smarts.stream_marts()["daily_overview"]
-    batch = raw.load_events(spark, sf_small)
-    smarts.apply_batch(spark, mart, scratch_dir, batch, 0)
-    first = sorted(rows(smarts.read_stream_mart(spark, mart, scratch_dir)), key=repr)
-    smarts.apply_batch(spark, mart, scratch_dir, batch, 0)
-    again = sorted(rows(smarts.read_stream_mart(spark, mart, scratch_dir)), key=repr)
-    assert first == again == sorted(rows(marts.daily_overview(batch)), key=repr)
+    for n in range(3):
+        _stage(sf_small, f"{scratch_dir}/one", raw.LATE_EVENTS_TABLE)
+        os.makedirs(incoming, exist_ok=True)
+        shutil.copy(f"{scratch_dir}/one/{raw.LATE_EVENTS_TABLE}.parquet", f"{incoming}/{n}.parquet")
+        _run(spark, incoming, mart, work, f"{scratch_dir}/checkpoint")
+    written = [n for _, n in rows(spark.read.parquet(f"{work}/totals").groupBy("batch_id").count())]
+    assert len(written) == 3 and len(set(written)) == 1
 
 
 def test_ingest_is_exactly_once_across_restarts(spark, sf_small, scratch_dir):
@@ -77,17 +84,3 @@ def test_null_event_time_stops_the_stream(spark, scratch_dir):
     query = source.ingest_events(source.event_stream(spark, f"{incoming}/part"), f"{scratch_dir}/t", f"{scratch_dir}/cp")
     with pytest.raises(Exception, match="event_time"):
         query.awaitTermination()
-
-
-@pytest.mark.parametrize("name", ["daily_overview", "retention"])
-def test_replayed_later_batch_reads_the_same_earlier_state(spark, sf_small, scratch_dir, name):
-    mart = smarts.stream_marts()[name]
-    first, late = raw.load_events(spark, sf_small), raw.load_late_events(spark, sf_small)
-    smarts.apply_batch(spark, mart, scratch_dir, first, 0)
-    smarts.apply_batch(spark, mart, scratch_dir, late, 1)
-    once = sorted(rows(smarts.read_stream_mart(spark, mart, scratch_dir)), key=repr)
-    smarts.apply_batch(spark, mart, scratch_dir, late, 1)
-    again = sorted(rows(smarts.read_stream_mart(spark, mart, scratch_dir)), key=repr)
-    full = raw.load_full_log(spark, sf_small)
-    expected = marts.daily_overview(full) if name == "daily_overview" else marts.retention(full)
-    assert once == again == sorted(rows(expected), key=repr)
