@@ -56,6 +56,29 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def with_repeats(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and their hashes, followed by those that come back, with hashes that count repeats."""
+    again = _repeats(keys)
+    back = again > 0
+    counted = keys[back] ^ (again[back] * np.uint64(0x94D049BB133111EB))
+    return np.concatenate([places, places[back]]).astype(np.int32), np.concatenate([keys, counted]).view(np.int64)
+
+
+def _short(hashed: np.ndarray) -> bytes:
+    """16 bits of each word's hash."""
+    return (hashed >> np.uint64(48)).astype("<u2").tobytes()
+
+
+def hashed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """For each document with an id: its words as 16-bit hashes. The table is written once, as several steps read it."""
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = [_short(_hashes.of(plain_words(text))) for text in batch.column(1).to_pylist()]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["doc_id", "words"])
+
+    return saved(map_rows(id_and_text(docs, id_col, text_col).where("doc_id IS NOT NULL"), step, "doc_id long, words binary"), "hashed-texts")
+
+
 def _anchored(texts: list[bytes | None], run: int, window: int, block: int) -> tuple[pa.Array, pa.Array, pa.Array]:
     words, places, keys = [], [], []
     for text in texts:
@@ -64,12 +87,10 @@ def _anchored(texts: list[bytes | None], run: int, window: int, block: int) -> t
         blocks = runs if block == run else rolling_hashes(hashed, block)
         at = anchor_places(runs, window)
         at = at[at < len(blocks)]
-        key = blocks[at]
-        again = _repeats(key)
-        back = again > 0
-        words.append((hashed >> np.uint64(48)).astype("<u2").tobytes())
-        places.append(np.concatenate([at, at[back]]).astype(np.int32))
-        keys.append(np.concatenate([key, key[back] ^ (again[back] * np.uint64(0x94D049BB133111EB))]).view(np.int64))
+        at, key = with_repeats(at, blocks[at])
+        words.append(_short(hashed))
+        places.append(at)
+        keys.append(key)
     offsets = pa.array(np.cumsum([0, *map(len, places)]).astype(np.int32))
     return (pa.array(words, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(places), pa.int32())),
             pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys), pa.int64())))
