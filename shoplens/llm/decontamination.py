@@ -145,18 +145,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str
     being named; items without words mark none. Repeated rows are all
     returned. More items than one automaton holds are read in turn.
     """
+    rows = _marked(id_and_text(docs, id_col, text_col), items, window, item_id_col, item_text_col)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return rows.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans", F.array_sort("items").alias("items"), "longest")
+
+
+def _marked(texts: DataFrame, items: DataFrame, window: int, item_id_col: str, item_text_col: str) -> DataFrame:
+    """`texts` (with the text as `body`) and what all automata together find in each."""
     empty = F.array()
-    rows = id_and_text(docs, id_col, text_col).select(
-        "doc_id", "body", F.lit(0).cast("long").alias("n_words"), empty.cast("array<struct<first:int,last:int>>").alias("spans"), empty.cast("array<string>").alias("items"), F.lit(0).alias("longest"))
+    rows = texts.select(
+        "*", F.lit(0).cast("long").alias("n_words"), empty.cast("array<struct<first:int,last:int>>").alias("spans"), empty.cast("array<string>").alias("items"), F.lit(0).alias("longest"))
     schema = rows.schema
-    context = docs.sparkSession.sparkContext
+    context = texts.sparkSession.sparkContext
     read_before = False
     for automaton in _automata(items, window, item_id_col, item_text_col):
         shared = context.broadcast(automaton)
         rows = (saved(rows, "benchmark-leaks") if read_before else rows).mapInArrow(_reader(shared), schema)
         read_before = True
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
-    return rows.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans", F.array_sort("items").alias("items"), "longest")
+    return rows
 
 
 def _reader(shared):
@@ -184,22 +190,20 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, most_cover
     """`docs` without the words that `find_leaks` marks.
 
     A document of which items cover more than the share `most_covered` goes
-    altogether. Other documents and columns stay as they are. With more items
-    than one automaton holds, the share counts for each automaton.
+    altogether. Other documents and columns stay as they are.
     """
-    for automaton in _automata(items, window, item_id_col, item_text_col):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        docs = edit_texts(docs, text_col, [], _cutter(shared, most_covered))
-    return docs
+    row = F.struct(F.lit(True).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col])
+    marked = _marked(docs.select(row.alias("row"), F.col(f"`{text_col}`").cast("binary").alias("body")), items, window, item_id_col, item_text_col)
+    own = [(F.col("body").cast("string") if c == text_col else F.col(f"row.c{i}")).alias(c) for i, c in enumerate(docs.columns)]
+    return edit_texts(marked.select(*own, F.col("spans").alias("_spans"), F.col("n_words").alias("_n_words")), text_col, ["_spans", "_n_words"], _cutter(most_covered))
 
 
-def _cutter(shared, most_covered: float):
-    def cut(text: bytes) -> bytes | None:
-        words = plain_words(text)
-        spans = shared.value.read(words)[0]
+def _cutter(most_covered: float):
+    def cut(text: bytes, marked: list[dict], n_words: int) -> bytes | None:
+        spans = [(s["first"], s["last"]) for s in marked]
         if not spans:
             return text
-        if sum(b - a + 1 for a, b in spans) > most_covered * len(words):
+        if sum(b - a + 1 for a, b in spans) > most_covered * n_words:
             return None
         return without_words(text, spans)
 

@@ -54,6 +54,16 @@ def test_benchmark_passages_are_found_and_removed(spark, odd_documents):
     assert decontamination.find_leaks(odd_documents, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_many_items_are_removed_as_few_are(spark, odd_documents, monkeypatch):
+    words, own = sentence(50, 60).split(), sentence(51, 80)
+    items = spark.createDataFrame([("a", " ".join(words[:20])), ("b", " ".join(words[12:27])), ("c", " ".join(words[27:42])), ("d", sentence(52, 30)), ("e", sentence(53, 30))], "item_id string, text string")
+    docs = spark.createDataFrame([document(1, f"{own} {' '.join(words[:27])} end"), document(2, f"{sentence(52, 30)} {sentence(54, 40)} {sentence(53, 30)}")], odd_documents.schema)
+    for at_once in (decontamination.WORDS_AT_ONCE, 8):
+        monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", at_once)
+        # Items cover 60 of the second document's 100 words.
+        assert [(r.doc_id, r.text.split()) for r in decontamination.remove_leaks(docs, items).collect()] == [(1, [*own.split(), "end"])]
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     # Made-up pages, three of them with the same content.
     rows = [(1, "http://www.a.example/x?q=1#top", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "https://a.example/x?q=1", "<p>same</p>"), (4, "http://b.example", None), (None, "http://[bad", "<p>é</p>")]
