@@ -10,8 +10,9 @@ covers whole texts of any length in Spark tasks.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -27,6 +28,11 @@ SAMPLE_ROWS = 3_000
 #: Longer texts are scored like all others but not learned from, so that the sample fits the driver.
 SAMPLE_TEXT_BYTES = 30_000
 
+#: Longer words, such as whole lines of text without spaces, are not remembered.
+LONG_WORD_BYTES = 256
+#: Characters of a word whose runs are hashed together.
+PIECE = 1 << 14
+
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -34,6 +40,18 @@ def has_letter(text: bytes | None) -> bool:
     return bool(text) and _LETTER.search(text.decode("utf-8", "replace")) is not None
 
 
+def _run_hashes(word: bytes) -> Iterator[np.ndarray]:
+    """Hashes of all character runs of a word, a piece of it at a time."""
+    framed = f"<{word.decode('utf-8', 'replace')}>"
+    for at in range(0, len(framed), PIECE):
+        parts = [framed[i : i + n] for n in (3, 4, 5) for i in range(at, min(at + PIECE, len(framed) - n + 1))]
+        yield np.fromiter(map(xxhash.xxh32_intdigest, parts), np.uint64, len(parts))
+
+
+def _word_hash(word: bytes) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(word, 1)], np.uint64)
+
+
 class Features:
     """Hashed features of words, remembered by word."""
 
@@ -44,10 +62,8 @@ class Features:
         """Its own bucket, then those of its character runs."""
         found = self._known.get(word)
         if found is None:
-            framed = f"<{word.decode('utf-8', 'replace')}>"[:64]
-            parts = [framed[i : i + n] for n in (3, 4, 5) for i in range(len(framed) - n + 1)]
-            found = np.array([xxhash.xxh64_intdigest(word, 1), *map(xxhash.xxh32_intdigest, parts)], np.uint64)
-            if len(self._known) < WORDS_REMEMBERED // 10:
+            found = np.concatenate([_word_hash(word), *_run_hashes(word)])
+            if len(word) <= LONG_WORD_BYTES and len(self._known) < WORDS_REMEMBERED // 10:
                 self._known[word] = found
         return found
 
@@ -85,15 +101,20 @@ class Scorer:
         self._sums, self._hashes = np.zeros((1 << 12, width + 1)), np.zeros(1 << 12, np.uint64)
 
     def _learn(self, word: bytes) -> int:
+        long = len(word) > LONG_WORD_BYTES
+        # Of a long word only a digest stays.
+        name = xxhash.xxh3_128_digest(word) if long else word
+        if long and name in self._place:
+            return self._place[name]
         at = len(self._place)
         if at == len(self._hashes):
             self._sums = np.concatenate([self._sums, np.zeros_like(self._sums)])
             self._hashes = np.concatenate([self._hashes, np.zeros_like(self._hashes)])
-        found = self._features.of_word(word)
-        self._sums[at, :-1] = self.model.scores[found % np.uint64(BUCKETS)].sum(0)
-        self._sums[at, -1] = len(found)
-        self._hashes[at] = found[0]
-        self._place[word] = at
+        self._sums[at], self._hashes[at] = 0, _word_hash(word)[0]
+        for found in chain([_word_hash(word)], _run_hashes(word)) if long else [self._features.of_word(word)]:
+            self._sums[at, :-1] += self.model.scores[found % np.uint64(BUCKETS)].sum(0)
+            self._sums[at, -1] += len(found)
+        self._place[name] = at
         return at
 
     def of(self, text: bytes | None) -> np.ndarray:

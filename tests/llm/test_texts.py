@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+import numpy as np
+
 from shoplens.llm import decontamination, language_id, quality_model, quality_rules, subwords, warc
+from shoplens.llm.texts import space_words
 from tests.llm.conftest import document, sentence
 
 
@@ -41,6 +44,15 @@ def test_models_tell_made_up_classes_apart(spark, odd_documents, no_documents):
     assert subwords.has_letter("é".encode()) and not subwords.has_letter(b"12 _!")
 
 
+def test_text_without_spaces_counts_as_a_whole():
+    # Made-up lines that start alike; what tells them apart comes after the first hundred characters.
+    random, letters = np.random.default_rng(3), ("天地玄黃宇宙洪荒", "あいうえおかきく")
+    texts = [("同" * 100 + "".join(random.choice(list(letters[i % 2]), 300))).encode() for i in range(650)]
+    scorer = subwords.Scorer(subwords.train(texts[:600], [i % 2 for i in range(600)], space_words), space_words)
+    assert all((scorer.of(t)[1] > 0.5) == i % 2 for i, t in enumerate(texts[600:]))
+    assert max(map(len, scorer._place)) <= subwords.LONG_WORD_BYTES
+
+
 def test_benchmark_passages_are_found_and_removed(spark, odd_documents):
     item, short = sentence(1, 25), "two spaces"
     items = spark.createDataFrame([("a", item), ("b", short), ("c", None), (None, "a row without")], "item_id string, text string")
