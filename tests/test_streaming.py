@@ -14,7 +14,7 @@ from tests.fixtures import rows
 
 def _stage(raw_dir: str, folder: str, table: str) -> None:
     os.makedirs(folder, exist_ok=True)
-    shutil.copy(f"{raw_dir}/{table}.parquet", f"{folder}/{table}.parquet")
+    shutil.copyfile(f"{raw_dir}/{table}.parquet", f"{folder}/{table}.parquet")
 
 
 MARTS = ["daily_overview", "category_sales", "item_sales", "retention"]
@@ -57,7 +57,7 @@ def test_equal_batches_write_equally_many_rows(spark, sf_small, scratch_dir):
     for n in range(3):
         _stage(sf_small, f"{scratch_dir}/one", raw.LATE_EVENTS_TABLE)
         os.makedirs(incoming, exist_ok=True)
-        shutil.copy(f"{scratch_dir}/one/{raw.LATE_EVENTS_TABLE}.parquet", f"{incoming}/{n}.parquet")
+        shutil.copyfile(f"{scratch_dir}/one/{raw.LATE_EVENTS_TABLE}.parquet", f"{incoming}/{n}.parquet")
         _run(spark, incoming, mart, work, f"{scratch_dir}/checkpoint")
     written = [n for _, n in rows(spark.read.parquet(f"{work}/totals").groupBy("batch_id").count())]
     assert len(written) == 3 and len(set(written)) == 1
