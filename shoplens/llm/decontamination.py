@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.stores import saved
-from shoplens.llm.texts import ROWS_PER_STEP, edit_texts, id_and_text, merged, plain_words, without_words
+from shoplens.llm.texts import ROWS_PER_STEP, edit_texts, id_and_text, merged, packed_texts, plain_words, without_words
 
 #: Words of benchmark items that one automaton holds, some 150 MB in each Python worker.
 WORDS_AT_ONCE = 200_000
@@ -192,10 +192,8 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, most_cover
     A document of which items cover more than the share `most_covered` goes
     altogether. Other documents and columns stay as they are.
     """
-    row = F.struct(F.lit(True).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col])
-    marked = _marked(docs.select(row.alias("row"), F.col(f"`{text_col}`").cast("binary").alias("body")), items, window, item_id_col, item_text_col)
-    own = [(F.col("body").cast("string") if c == text_col else F.col(f"row.c{i}")).alias(c) for i, c in enumerate(docs.columns)]
-    return edit_texts(marked.select(*own, F.col("spans").alias("_spans"), F.col("n_words").alias("_n_words")), text_col, ["_spans", "_n_words"], _cutter(most_covered))
+    marked = _marked(packed_texts(docs, text_col), items, window, item_id_col, item_text_col)
+    return edit_texts(marked, docs.columns, text_col, ["spans", "n_words"], _cutter(most_covered))
 
 
 def _cutter(most_covered: float):

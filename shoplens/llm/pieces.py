@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from shoplens.llm.texts import ROWS_PER_STEP, WORDS_REMEMBERED, id_and_text
+from shoplens.llm.texts import LONG_WORD_BYTES, ROWS_PER_STEP, WORDS_REMEMBERED, id_and_text
 
 SPACE = "▁"
 _SPACE = SPACE.encode()
@@ -126,8 +126,11 @@ class PieceEncoder:
         new = list(set().union(*split).difference(known))
         added = {w: np.array(x, np.int32).tobytes() for w, x in zip(new, self._cut([_SPACE + w for w in new]))}
         if len(known) + len(added) <= WORDS_REMEMBERED // 2:
+            long = {w: added.pop(w) for w in [w for w in added if len(w) > LONG_WORD_BYTES]}
             known.update(added)
-            return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+            if not long:
+                return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+            added = long
         return [np.frombuffer(b"".join([added[w] if w in added else known[w] for w in words]), np.int32) for words in split]
 
     def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.stores import saved
-from shoplens.llm.texts import id_and_text, map_rows, space_words
+from shoplens.llm.texts import id_and_text, map_rows, packed_row, space_words, unpacked
 
 BITS = 64
+#: Fingerprints that a larger share of all rows has than one in so many are given to all tasks.
+COMMON = 1000
 
 
 def fingerprint(text: bytes | None, width: int) -> int:
@@ -186,13 +188,18 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, id_col:
     component without naming it; a component of such rows only has a null id.
     """
     rows = saved(fingerprints(docs, width, id_col, text_col), "fingerprints")
-    prints = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "distinct-fingerprints")
-    roots = connected_components(close_pairs(prints, distance))
+    prints = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("n")), "distinct-fingerprints")
+    roots = connected_components(close_pairs(prints.select("fingerprint"), distance))
     linked = prints.join(roots, prints["fingerprint"] == roots["node"])
     lowest = linked.groupBy("root").agg(F.min("lowest").alias("component_id"))
     named = roots.join(lowest, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    groups = prints.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "lowest").alias("component_id"))
-    return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = saved(prints.join(named, "fingerprint", "left").select("fingerprint", "n", F.coalesce("component_id", "lowest").alias("component_id")), "fingerprint-groups")
+    # A fingerprint that one row in COMMON or more has would crowd a task; there are COMMON of them at most.
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(groups.where(F.col("n") * COMMON >= total).drop("n"))
+    rest = groups.where(F.col("n") * COMMON < total).drop("n")
+    found = rows.join(common, "fingerprint").unionByName(rows.join(common, "fingerprint", "left_anti").join(rest, "fingerprint"))
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -202,7 +209,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 3, distance: int = 3, id_col:
     apart by it and stay.
     """
     found = near_duplicates(docs, width, distance, id_col, text_col)
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    key = F.col(f"`{id_col}`")
-    kept = docs.join(dropped, key.cast("long") == F.col("_dropped"), "left_anti")
-    return kept.where(key.isNull()).unionAll(kept.where(key.isNotNull()).dropDuplicates([id_col]))
+    dropped = found.where("doc_id != component_id").select("doc_id").distinct()
+    rows = docs.select(packed_row(docs), F.col(f"`{id_col}`").cast("long").alias("doc_id"))
+    kept = rows.join(dropped, "doc_id", "left_anti")
+    return unpacked(kept.where("doc_id IS NULL").unionByName(kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])), docs.columns)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.texts import WORDS_REMEMBERED
+from shoplens.llm.texts import LONG_WORD_BYTES, WORDS_REMEMBERED
 
 BUCKETS = 1 << 18
 DIMENSIONS = 8
@@ -28,8 +28,6 @@ SAMPLE_ROWS = 3_000
 #: Longer texts are scored like all others but not learned from, so that the sample fits the driver.
 SAMPLE_TEXT_BYTES = 30_000
 
-#: Longer words, such as whole lines of text without spaces, are not remembered.
-LONG_WORD_BYTES = 256
 #: Characters of a word whose runs are hashed together.
 PIECE = 1 << 14
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 ROWS_PER_STEP = 256
 #: Distinct words that one Python worker remembers at most.
 WORDS_REMEMBERED = 1_500_000
+#: Longer words, such as whole lines of text without spaces, are not remembered.
+LONG_WORD_BYTES = 256
 
 
 def load_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -65,7 +67,7 @@ class WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh64_intdigest(word)
-        if len(self) < WORDS_REMEMBERED:
+        if len(self) < WORDS_REMEMBERED and len(word) <= LONG_WORD_BYTES:
             self[word] = value
         return value
 
@@ -113,16 +115,31 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
-def edit_texts(docs: DataFrame, text_col: str, other: list[str], step: Callable[..., bytes | None]) -> DataFrame:
-    """`docs` with each text replaced by `step(text, *others)`; rows for which that is None go.
+def unpacked(rows: DataFrame, columns: list[str], **replaced: Column) -> DataFrame:
+    """Columns that were put into `row` under neutral names, and others given anew."""
+    return rows.select(*[replaced.get(c, F.col(f"row.c{i}")).alias(c) for i, c in enumerate(columns)])
 
-    `other` names columns that `step` needs; they are left out of the result.
-    All other columns keep their names, order and values.
+
+def packed_row(docs: DataFrame, *left_out: str) -> Column:
+    """Columns of `docs` as one column `row`; others can then be added under any name."""
+    return F.struct(F.lit(True).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in left_out]).alias("row")
+
+
+def packed_texts(docs: DataFrame, text_col: str, id_col: str | None = None) -> DataFrame:
+    """`row` (all columns but the text), `body` (UTF-8 bytes) and, with an id column, `doc_id`."""
+    ids = [F.col(f"`{id_col}`").cast("long").alias("doc_id")] if id_col else []
+    return docs.select(packed_row(docs, text_col), F.col(f"`{text_col}`").cast("binary").alias("body"), *ids)
+
+
+def edit_texts(rows: DataFrame, columns: list[str], text_col: str, other: list[str], step: Callable[..., bytes | None]) -> DataFrame:
+    """Documents with each text replaced by `step(text, *others)`; rows for which that is None go.
+
+    `rows` comes from `packed_texts` and may have gained the columns `other`,
+    which `step` needs; `columns` are those of the documents. All columns but
+    the text keep their names, order and values.
     """
-    rest = [c for c in docs.columns if c not in other and c != text_col]
-    row = F.struct(F.lit(True).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest)])
-    given = docs.select(row.alias("row"), F.col(f"`{text_col}`").cast("binary").alias("text"), *[F.col(f"`{c}`").alias(f"o{i}") for i, c in enumerate(other)])
-    schema = T.StructType([given.schema["row"], T.StructField("text", T.BinaryType())])
+    given = rows.select("row", "body", *other)
+    schema = T.StructType(given.schema.fields[:2])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +148,6 @@ def edit_texts(docs: DataFrame, text_col: str, other: list[str], step: Callable[
                 texts = part.column(1).to_pylist()
                 new = [None if t is None else step(t, *o) for t, *o in zip(texts, *[c.to_pylist() for c in part.columns[2:]])]
                 stay = pa.array([t is None or n is not None for t, n in zip(texts, new)], pa.bool_())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(new, pa.binary())], names=["row", "text"]).filter(stay)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(new, pa.binary())], names=["row", "body"]).filter(stay)
 
-    places = {c: F.col(f"row.c{i}") for i, c in enumerate(rest)} | {text_col: F.col("text").cast("string")}
-    return given.mapInArrow(run, schema).select(*[places[c].alias(c) for c in docs.columns if c in places])
+    return unpacked(given.mapInArrow(run, schema), columns, **{text_col: F.col("body").cast("string")})

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm.stores import AttemptFile, opened, saved
-from shoplens.llm.texts import ROWS_PER_STEP, WORDS_REMEMBERED, id_and_text
+from shoplens.llm.texts import LONG_WORD_BYTES, ROWS_PER_STEP, WORDS_REMEMBERED, id_and_text
 
 HEAD = "<qB"
 HEAD_SIZE = struct.calcsize(HEAD)
@@ -151,8 +151,11 @@ class TokenIds:
         known = self._known
         new = self._encode(list(set().union(*split).difference(known)))
         if len(known) + len(new) <= WORDS_REMEMBERED:
+            long = {w: new.pop(w) for w in [w for w in new if len(w) > LONG_WORD_BYTES]}
             known.update(new)
-            return [b"".join(map(known.__getitem__, words)) for words in split]
+            if not long:
+                return [b"".join(map(known.__getitem__, words)) for words in split]
+            new = long
         return [b"".join([new[w] if w in new else known[w] for w in words]) for words in split]
 
 
