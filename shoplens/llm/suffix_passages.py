@@ -12,134 +12,109 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.anchors import anchored_texts, single_anchors, with_words
+from shoplens.llm.sorted_links import linked
 from shoplens.llm.stores import saved
+from shoplens.llm.texts import wide_hashes
 
 #: Words whose hash decides whether a place is an anchor, and how many such runs compete.
 RUN = 5
 WINDOW = 14
 
 PASSAGE = "doc_id long, first int, last int, other_id long, other_first int, other_last int"
-_LINK = "doc_id long, place int, other_id long, other_place int, part int, edge string, key long"
 
 
-def _columns(schema: str, rows: list[tuple]) -> pa.RecordBatch:
-    types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    fields = [c.split() for c in schema.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], types[t]) for i, (_, t) in enumerate(fields)], names=[n for n, _ in fields])
+def matches(words: np.ndarray, other: np.ndarray, places: list[int], others: list[int], block: int) -> list[tuple[int, int, int, int]]:
+    """For each two places, in order: how far the texts match around them, as first and last word in both.
 
-
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each suffix to the last one before it that starts alike in another document.
-
-    The suffixes that may have theirs in the partition before come out marked
-    `open`; the partition's last suffix comes out marked `last`, with its own link.
-    """
-    part = TaskContext.get().partitionId()
-    last = link = None  # key, document and place; document and place
-    opening = True
-    for batch in batches:
-        rows = []
-        for key, doc, place in zip(*(c.to_pylist() for c in batch.columns)):
-            if last is None or last[0] != key:
-                opening, link = last is None, None
-            elif last[1] != doc:
-                opening, link = False, last[1:]
-            if opening:
-                rows.append((doc, place, None, None, part, "open", key))
-            elif link:
-                rows.append((doc, place, *link, part, None, key))
-            last = key, doc, place
-        yield _columns(_LINK, rows)
-    if last:
-        yield _columns(_LINK, [(*last[1:], *(link or (None, None)), part, "last", last[0])])
-
-
-def _across_partitions(edges: list) -> list[tuple]:
-    """Links of the open suffixes to the partition before theirs."""
-    found, before = [], None  # key, document, place and link of the last suffix so far
-    for part in sorted({e.part for e in edges}):
-        own = [e for e in edges if e.part == part]
-        last = next(e for e in own if e.edge == "last")
-        link = (last.other_id, last.other_place)
-        for e in (e for e in own if e.edge == "open"):
-            if before and before[0] == e.key:
-                to = before[1:3] if before[1] != e.doc_id else before[3]
-                if to[0] is not None:
-                    found.append((e.doc_id, e.place, *to))
-                if last.key == e.key and last.doc_id == e.doc_id:
-                    link = to
-        before = (last.key, last.doc_id, last.place, link)
-    return found
-
-
-def neighbours(suffixes: DataFrame) -> DataFrame:
-    """Suffixes (`key`, `doc_id`, `place`) that start alike, each with one from the document before it.
-
-    Sorting also by document and place spreads a very common start over many
-    partitions. What lies on their edges, a few rows for each, is linked by
-    the driver.
-    """
-    ordered = suffixes.select("key", "doc_id", "place").repartitionByRange("key", "doc_id", "place").sortWithinPartitions("key", "doc_id", "place")
-    found = saved(ordered.mapInArrow(_compare_neighbours, _LINK), "suffix-neighbours")
-    edges = found.where("edge IS NOT NULL").collect()
-    across = suffixes.sparkSession.createDataFrame(_across_partitions(edges), "doc_id long, place int, other_id long, other_place int")
-    return found.where("edge IS NULL").select("doc_id", "place", "other_id", "other_place").unionAll(across)
-
-
-def extended(words: np.ndarray, other: np.ndarray, places: np.ndarray, others: np.ndarray, block: int) -> list[tuple[int, int, int, int]]:
-    """First and last word in both texts of the longest matches around the given places.
-
-    Matches that lie within another one of the first text are left out.
+    `block` is how many words are known to match from each place on.
     """
     out: list[tuple[int, int, int, int]] = []
-    reached: dict[int, int] = {}
-    for x, y in sorted(zip(places.tolist(), others.tolist())):
-        if x + block - 1 <= reached.get(x - y, -1):
-            continue
-        n = min(x, y)
-        differ = np.flatnonzero(words[x - n : x][::-1] != other[y - n : y][::-1])
-        left = int(differ[0]) if len(differ) else n
-        n = min(len(words) - x, len(other) - y)
-        differ = np.flatnonzero(words[x : x + n] != other[y : y + n])
-        length = int(differ[0]) if len(differ) else n
-        reached[x - y] = x + length - 1
-        out.append((x - left, x + length - 1, y - left, y + length - 1))
+    latest: dict[int, tuple[int, int, int, int]] = {}
+    for x, y in zip(places, others):
+        match = latest.get(x - y)
+        if not match or x + block - 1 > match[1]:
+            n = min(x, y)
+            differ = np.flatnonzero(words[x - n : x][::-1] != other[y - n : y][::-1])
+            left = int(differ[0]) if len(differ) else n
+            n = min(len(words) - x, len(other) - y)
+            differ = np.flatnonzero(words[x : x + n] != other[y : y + n])
+            right = int(differ[0]) if len(differ) else n
+            match = latest[x - y] = (x - left, x + right - 1, y - left, y + right - 1)
+        out.append(match)
+    return out
+
+
+def longest(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Matches that don't lie within another one of the first text."""
     kept: list[tuple[int, int, int, int]] = []
-    for match in sorted(out, key=lambda m: (m[0], -m[1], m[2])):
+    for match in sorted(set(found), key=lambda m: (m[0], -m[1], m[2])):
         if not kept or match[1] > kept[-1][1]:
             kept.append(match)
     return kept
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Passages of `least_words` words or more that stand in another document too: the columns of PASSAGE.
+def _beyond(words: np.ndarray, anchors: list[tuple[int, int, int]], width: int) -> np.ndarray:
+    """Starts of runs of `width` words around anchors that go beyond the match of each.
 
-    Positions count words (runs of ASCII letters, digits and non-ASCII
-    characters, in any case). `other_id` is the next smaller document that
-    has the passage, so a passage in n documents gives n - 1 rows that link
-    them all. Null and empty texts, rows with a null id and passages within
-    one document give no rows; repeated rows count as one document.
+    Anchors come with the first and last word of their match.
     """
-    # Any passage has an anchor early enough for the rest of it to hold a block.
-    block = least_words - WINDOW + 1
-    texts = anchored_texts(docs, RUN, WINDOW, block, id_col, text_col)
-    links = neighbours(single_anchors(texts))
-    pairs = links.groupBy("doc_id", "other_id").agg(F.collect_list("place").alias("places"), F.collect_list("other_place").alias("others"))
+    starts = np.array(anchors, np.int64).reshape(-1, 3)
+    at = starts[:, :1] - np.arange(WINDOW)
+    fine = (at >= 0) & (at + width <= len(words)) & ((at < starts[:, 1:2]) | (at + width - 1 > starts[:, 2:3]))
+    return np.unique(at[fine])
+
+
+def _passages(links: DataFrame, texts: DataFrame, least_words: int, block: int) -> DataFrame:
+    """Passages around linked places, and the runs of words that a link may hide, with their hash as `key`."""
+    pairs = links.groupBy("doc_id", "other_id").agg(F.sort_array(F.collect_list(F.struct("place", "other_place"))).alias("places"))
+    pairs = pairs.select("doc_id", "other_id", F.col("places.place").alias("places"), F.col("places.other_place").alias("others"))
     found = with_words(pairs, texts).select("doc_id", "other_id", "places", "others", "words", "other_words")
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+    names = [*(c.split()[0] for c in PASSAGE.split(", ")), "key"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for at in range(batch.num_rows):
-                doc, other, places, others, words, other_words = (c[at].as_py() for c in batch.columns)
-                for a, b, c, d in extended(np.frombuffer(words, "<u2"), np.frombuffer(other_words, "<u2"), np.array(places), np.array(others), block):
-                    if b - a + 1 >= least_words:
-                        rows.append((doc, a, b, other, c, d))
-            yield _columns(PASSAGE, rows)
-
-    return found.mapInArrow(run, PASSAGE).distinct()
+            for doc, other_doc, places, others, words, other in zip(*(c.to_pylist() for c in batch.columns)):
+                words, other = np.frombuffer(words, "<u2"), np.frombuffer(other, "<u2")
+                found = matches(words, other, places, others, block)
+                rows += [(doc, a, b, other_doc, c, d, None) for a, b, c, d in longest(found) if b - a + 1 >= least_words]
+                if block == least_words:
+                    continue
+                short = [(x, y, m) for x, y, m in zip(places, others, found) if x - m[0] < WINDOW - 1 or m[1] - x < least_words - 1]
+                for whose, text, anchors in ((doc, words, [(x, m[0], m[1]) for x, _, m in short]), (other_doc, other, [(y, m[2], m[3]) for _, y, m in short])):
+                    if len(starts := _beyond(text, anchors, least_words)):
+                        keys = wide_hashes(text, least_words)[starts].view(np.int64)
+                        rows += [(whose, start, None, None, None, None, key) for start, key in zip(starts.tolist(), keys.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
+
+    return found.mapInArrow(run, f"{PASSAGE}, key long")
+
+
+def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Passages of `least_words` words or more that stand in an earlier document too: the columns of PASSAGE.
+
+    Positions count words (runs of ASCII letters, digits and non-ASCII
+    characters, in any case). A line of text without spaces counts as one
+    word, so in Chinese, Japanese or Thai passages are found by whole lines.
+    `other_id` is the next smaller document that has the passage or, where
+    several passages overlap, a part of it of `least_words` words or more. A
+    passage in n documents thus gives a row or a few for all but the first.
+    Null and empty texts, rows with a null id and passages within one document
+    give no rows; repeated rows count as one document.
+
+    A suffix is compared with its neighbour only, which may lack the words
+    before or after. Runs of `least_words` words that go beyond such a match
+    are sorted once more by all their words, so that nothing hides them.
+    """
+    # Any passage has an anchor early enough for the rest of it to hold a block.
+    block = least_words - WINDOW + 1
+    texts = anchored_texts(docs, RUN, WINDOW, block, id_col, text_col)
+    first = saved(_passages(linked(single_anchors(texts), False, "suffix-neighbours"), texts, least_words, block), "suffix-passages")
+    hidden = first.where("key IS NOT NULL").select("key", "doc_id", F.col("first").alias("place")).distinct()
+    second = _passages(linked(hidden, False, "hidden-runs"), texts, least_words, least_words)
+    return first.where("key IS NULL").drop("key").unionAll(second.drop("key")).distinct()

@@ -88,6 +88,20 @@ def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return value ^ (value >> np.uint64(32))
 
 
+def wide_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """As `rolling_hashes`, in a time that doesn't depend on the width, and weaker: callers compare the words too."""
+    if len(words) < width:
+        return np.zeros(0, np.uint64)
+    step = np.uint64(0x9E3779B97F4A7C15)
+    back = np.uint64(pow(int(step), -1, 1 << 64))
+    powers = np.cumprod(np.full(len(words), step))
+    mixed = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(31)
+    sums = np.append(np.uint64(0), np.cumsum(mixed * powers))
+    value = (sums[width:] - sums[:-width]) * np.cumprod(np.full(len(words), back))[: len(words) - width + 1]
+    return value ^ (value >> np.uint64(32))
+
+
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
