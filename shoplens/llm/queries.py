@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, fuzzy_passages, language_id, pieces, quality_model, quality_rules, simhash, suffix_passages, token_records, warc
+from shoplens.llm import decontamination, fuzzy_passages, language_id, pieces, quality_model, quality_rules, ranked_search, secrets, simhash, suffix_passages, token_records, warc, whitening
 from shoplens.llm.texts import load_table
 from shoplens.sources.storage import run_folder
 
@@ -96,3 +96,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that stand word for word in several documents."""
     return suffix_passages.repeated_passages(load_table(spark, folder, "documents"), least_words=50)
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    found = secrets.find_secrets(load_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(secrets.as_text("known"), 256).alias("base_sha256"), secrets.as_text("spans").alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.best_documents(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"), most=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of each embedding, a row for each component."""
+    return whitening.whitened(load_table(spark, folder, "embeddings"), components=8)
