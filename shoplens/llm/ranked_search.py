@@ -24,12 +24,14 @@ from shoplens.llm.stores import saved
 from shoplens.llm.texts import WordHashes, id_and_text, plain_words
 
 #: A word has an entry for each of these that its number of occurrences reaches.
-LEVELS = (1, 2, 4, 8)
+LEVELS = (1, 2, 3, 4, 6, 8, 16, 32, 64)
 #: Bits that an entry sets, and how many bits a signature has for each entry of its block's largest document.
 PROBES, BITS_PER_ENTRY = 3, 12
 MOST_BITS = 1 << 25
 #: Documents read together, and those of similar size that share a block.
 READ, BLOCK = 1024, 128
+#: How many likely documents are read for each that is asked for, to learn what scores are needed.
+FIRST_READ = 5
 #: Text of the items that are searched for at once.
 ITEM_BYTES = 1 << 20
 
@@ -68,9 +70,10 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
 
     def entries(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        distinct, counts = np.unique(_hashes.of(words), return_counts=True)
-        reached = [np.flatnonzero(counts >= n) for n in LEVELS]
-        return distinct[np.concatenate(reached)], np.repeat(np.arange(len(LEVELS)), [len(r) for r in reached])
+        counts = Counter(words)
+        reached = np.searchsorted(LEVELS, np.fromiter(counts.values(), np.int64, len(counts)), "right")
+        level = np.arange(reached.sum()) - np.repeat(np.cumsum(reached) - reached, reached)
+        return np.repeat(_hashes.of(list(counts)), reached), level
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,9 +123,11 @@ class Query:
         """For each used item and each document of a block, a score that the document doesn't exceed."""
         bitmaps = np.frombuffer(slices, np.uint8).reshape(size, -1)
         total = np.zeros((len(self.used), len(n_words)), np.int64)
-        before = np.zeros(len(n_words), np.int64)
+        before, has = np.zeros(len(n_words), np.int64), np.full((len(self.words), bitmaps.shape[1]), 255, np.uint8)
         for level in range(len(LEVELS)):
-            has = np.bitwise_and.reduce(bitmaps[_bits(self.hashes, level, size)], axis=0)
+            # Only documents that reach a level can reach the next.
+            left = np.flatnonzero(has.any(1))
+            has[left] &= np.bitwise_and.reduce(bitmaps[_bits(self.hashes[left], level, size)], axis=0)
             most = np.minimum(n_words, LEVELS[level + 1] - 1) if level + 1 < len(LEVELS) else n_words
             now = worth(np.maximum(most, 1), n_words, self.n_docs, self.n_all)
             found = np.flatnonzero(has.any(1)[self.places])
@@ -225,9 +230,9 @@ def best_documents(docs: DataFrame, items: DataFrame, most: int = 10, id_col: st
     but aren't listed. Repeated rows of an item count once, and different
     texts of one item are searched for one by one.
 
-    First the documents with the highest possible scores are read. The lowest
-    true score that an item's best `most` of them have is its floor: whatever
-    can't reach it is left out for certain, and all others are read.
+    First some documents with the highest possible scores are read. The lowest
+    score among an item's best `most` of them is its floor: whatever can't
+    reach it is left out for certain, and all others are read.
     """
     texts, blocks = id_and_text(docs, id_col, text_col), signatures(docs, id_col, text_col)
     n_docs, n_all = blocks.select(F.explode("n_words").alias("n")).agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -242,7 +247,7 @@ def best_documents(docs: DataFrame, items: DataFrame, most: int = 10, id_col: st
         known = _document_counts(texts, words)
         weights = {w: floor(1000 * log((2 * n_docs + 2) / (2 * known[w] + 1))) for w in words if w in known}
         query = context.broadcast(Query([{w: n for w, n in c.items() if w in weights} for c in counts], weights, n_docs, n_all))
-        first = saved(_best(_likely(blocks, query, most, None), most, "bound").select("item", "doc_id"), "likely-documents")
+        first = saved(_best(_likely(blocks, query, FIRST_READ * most, None), FIRST_READ * most, "bound").select("item", "doc_id"), "likely-documents")
         floors = {r.item: r.score for r in _best(_scored(texts, first, query), most, "score").where(F.col("rank") == most).select("item", "score").collect()}
         likely = saved(_likely(blocks, query, most, {i: max(s, 1) for i, s in floors.items()}).select("item", "doc_id"), "likely-documents")
         best = saved(_best(_scored(texts, likely, query).where("score > 0"), most, "score"), "best-documents")
