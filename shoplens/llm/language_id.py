@@ -13,15 +13,12 @@ UNKNOWN = "und"
 
 
 def learn_languages(docs: DataFrame, rows: int = subwords.SAMPLE_ROWS) -> subwords.Model:
-    """A model of `lang` from about `rows` of the documents that have one.
+    """A model of `lang` from `rows` of the documents that have one.
 
     `docs` has `doc_id`, `text` and `lang`; texts without a letter teach nothing.
     """
-    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    picked = subwords.sample(known, rows, "doc_id", "text").where(F.octet_length("text") <= subwords.SAMPLE_TEXT_BYTES)
-    found = sorted((r.text.encode("utf-8", "replace"), r.lang) for r in picked.select("text", "lang").collect())
-    found = [r for r in found if subwords.has_letter(r[0])]
-    return subwords.train([t for t, _ in found], [lang for _, lang in found], plain_words)
+    known = docs.where("lang IS NOT NULL").where(F.col("text").rlike("\\p{L}")).select("doc_id", F.col("text").cast("binary").alias("body"), F.col("lang").alias("label"))
+    return subwords.learn(subwords.sample(known, rows, "doc_id", "body"), plain_words)
 
 
 def identify_languages(docs: DataFrame, model: subwords.Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

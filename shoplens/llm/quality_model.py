@@ -16,18 +16,15 @@ def cased_words(text: bytes | None) -> list[bytes]:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = subwords.SAMPLE_ROWS) -> subwords.Model:
-    """A model of `labels.quality` (0 or 1) from about `rows` of the labelled documents.
+    """A model of `labels.quality` (0 or 1) from `rows` labelled documents.
 
     `docs` has `doc_id` and `text`, `labels` has `doc_id` and `quality`. Null
     labels are ignored; of several labels for one document the lowest counts.
     """
-    known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    # The sample has a bounded number of rows of two numbers.
+    known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    # The sample has a bounded number of rows of three numbers.
     picked = F.broadcast(subwords.sample(known, rows, "doc_id"))
-    texts = id_and_text(docs).where(F.coalesce(F.length("body"), F.lit(0)) <= subwords.SAMPLE_TEXT_BYTES)
-    found = texts.join(picked, "doc_id").limit(2 * rows).select("doc_id", "quality", "body").collect()
-    found.sort(key=lambda r: (r.doc_id, bytes(r.body or b"")))
-    return subwords.train([bytes(r.body or b"") for r in found], [int(r.quality) for r in found], cased_words)
+    return subwords.learn(id_and_text(docs).join(picked, "doc_id"), cased_words)
 
 
 def score_quality(docs: DataFrame, model: subwords.Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -9,33 +9,33 @@ covers whole texts of any length in Spark tasks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.texts import LONG_WORD_BYTES, WORDS_REMEMBERED
 
 BUCKETS = 1 << 18
 DIMENSIONS = 8
-#: Labelled texts that a model learns from, about.
+#: Labelled texts that a model learns from.
 SAMPLE_ROWS = 3_000
-#: Longer texts are scored like all others but not learned from, so that the sample fits the driver.
-SAMPLE_TEXT_BYTES = 30_000
+#: Features of one text that a model learns from: of very long texts, those that come up most. This bounds what the driver holds.
+SAMPLE_FEATURES = 1 << 14
 
 #: Characters of a word whose runs are hashed together.
 PIECE = 1 << 14
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def has_letter(text: bytes | None) -> bool:
-    return bool(text) and _LETTER.search(text.decode("utf-8", "replace")) is not None
+    """Whether any character is a letter; numerals such as ½ or Ⅷ are none."""
+    return bool(text) and any(map(str.isalpha, text.decode("utf-8", "ignore")))
 
 
 def _run_hashes(word: bytes) -> Iterator[np.ndarray]:
@@ -135,21 +135,53 @@ class Scorer:
         return chances / chances.sum()
 
 
-def _vectors(texts: list[bytes], words: Callable[[bytes | None], list[bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Buckets of each text with their shares, as training wants them."""
-    features, out = Features(), []
-    for text in texts:
-        found = [features.of_word(w) for w in words(text)]
-        if not found:
-            out.append((np.zeros(0, np.int64), np.zeros(0, np.float32)))
-            continue
-        buckets = np.concatenate([np.concatenate(found) % np.uint64(BUCKETS), pair_buckets(np.array([f[0] for f in found], np.uint64))])
-        ids, counts = np.unique(buckets.astype(np.int64), return_counts=True)
-        out.append((ids, (counts / len(buckets)).astype(np.float32)))
-    return out
+Vector = tuple[np.ndarray, np.ndarray]
+
+
+def _vector(features: Features, found: list[np.ndarray]) -> Vector:
+    """Buckets of a text with their shares, from the features of its words."""
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.float32)
+    buckets = np.concatenate([np.concatenate(found) % np.uint64(BUCKETS), pair_buckets(np.array([f[0] for f in found], np.uint64))])
+    counts = np.bincount(buckets.astype(np.int64), minlength=1)
+    ids = np.flatnonzero(counts)
+    if len(ids) > SAMPLE_FEATURES:
+        ids = np.sort(ids[np.argsort(-counts[ids], kind="stable")[:SAMPLE_FEATURES]])
+    return ids, (counts[ids] / counts[ids].sum()).astype(np.float32)
+
 
+def _vectors(texts: list[bytes], words: Callable[[bytes | None], list[bytes]]) -> list[Vector]:
+    features = Features()
+    return [_vector(features, [features.of_word(w) for w in words(text)]) for text in texts]
+
+
+def learn(rows: DataFrame, words: Callable[[bytes | None], list[bytes]]) -> Model:
+    """Learn the `label` of texts (`body`) that `sample` picked.
+
+    Tasks turn texts into vectors, so the driver never holds a text.
+    """
+    fields = rows.select("pick", "label").schema.fields
 
-def train(texts: list[bytes], labels: list, words: Callable[[bytes | None], list[bytes]], passes: int = 5, rate: float = 20.0, seed: int = 1) -> Model:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1)
+                (ids, shares), = _vectors(row.column(2).to_pylist(), words)
+                yield pa.RecordBatch.from_arrays([*row.columns[:2], pa.array([ids], pa.list_(pa.int32())), pa.array([shares], pa.list_(pa.float32()))], names=["pick", "label", "ids", "shares"])
+
+    schema = T.StructType([*fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("shares", T.ArrayType(T.FloatType()))])
+    # Repeated rows have one hash.
+    found = rows.dropDuplicates(["pick"]).select("pick", "label", "body").mapInArrow(run, schema).toArrow().sort_by("pick")
+    vectors = [(i.values.to_numpy().astype(np.int64), s.values.to_numpy()) for i, s in zip(found["ids"], found["shares"])]
+    return fit(vectors, found["label"].to_pylist())
+
+
+def train(texts: list[bytes], labels: list, words: Callable[[bytes | None], list[bytes]]) -> Model:
+    """As `fit`, from the texts themselves."""
+    return fit(_vectors(texts, words), labels)
+
+
+def fit(vectors: list[Vector], labels: list, passes: int = 5, rate: float = 20.0, seed: int = 1) -> Model:
     """Learn to tell labels apart; a fifth of the texts sets the temperature.
 
     Without texts the model has no classes. `accept_from` of the model is the
@@ -161,8 +193,7 @@ def train(texts: list[bytes], labels: list, words: Callable[[bytes | None], list
         return Model([])
     random = np.random.default_rng(seed)
     wanted = np.array([classes.index(x) for x in labels])
-    vectors = _vectors(texts, words)
-    order = random.permutation(len(texts))
+    order = random.permutation(len(vectors))
     held, learned = order[: len(order) // 5], order[len(order) // 5 :]
     inputs = random.uniform(-0.1, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     outputs, bias = np.zeros((DIMENSIONS, len(classes)), np.float32), np.zeros(len(classes))
@@ -200,6 +231,10 @@ def _calibrate(model: Model, logits: np.ndarray, wanted: np.ndarray) -> None:
 
 
 def sample(rows: DataFrame, most: int, *key: str) -> DataFrame:
-    """About `most` rows, the same ones each time: those with the lowest hashes of `key`."""
-    share = most / max(rows.count(), 1)
-    return rows.where(F.pmod(F.xxhash64(*key), F.lit(1_000_000)) < int(min(share, 1.0) * 1_000_000)).limit(2 * most)
+    """The `most` rows with the lowest hashes of `key`, which `pick` holds; all rows where there are fewer.
+
+    Repeated rows have the same hash, so there may be more of the last one.
+    """
+    hashed = rows.withColumn("pick", F.xxhash64(*key))
+    last = hashed.select("pick").orderBy("pick").limit(most).agg(F.max("pick")).first()[0]
+    return hashed.where(F.col("pick") <= F.lit(last))

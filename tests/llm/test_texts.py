@@ -89,3 +89,18 @@ def test_archives_give_back_every_page(spark, scratch_dir):
     assert {index.read(c)[6] for c in captures} == {None, b"<p>same</p>"}
     warc.write_archives(pages.limit(0), scratch_dir + "/none", "2024-01-01T00:00:00Z")
     assert warc.read_archives(spark, scratch_dir + "/none").count() == 0
+
+
+def test_samples_have_their_size_in_any_table(spark):
+    rows = spark.range(5_000_000)
+    assert subwords.sample(rows, 4, "id").count() == 4
+    assert subwords.sample(rows.limit(3), 4, "id").count() == 3 and subwords.sample(rows.limit(0), 4, "id").count() == 0
+
+
+def test_long_texts_teach_too(spark, odd_documents):
+    # Made-up texts of 100,000 words or more each; only they are labelled.
+    texts = {i: " ".join([("alpha beta", "gamma delta")[i % 2]] * 50_000 + [sentence(60 + i, 3000)]) for i in range(12)}
+    docs = spark.createDataFrame([document(i, t, "ab"[i % 2]) for i, t in texts.items()], odd_documents.schema)
+    model = language_id.learn_languages(docs)
+    short = spark.createDataFrame([document(1, "beta alpha beta"), document(2, "delta gamma"), document(3, "½ ² Ⅷ ①")], odd_documents.schema)
+    assert {r.doc_id: r.lang for r in language_id.identify_languages(short, model).collect()} == {1: "a", 2: "b", 3: "und"}
