@@ -71,3 +71,10 @@ def safe_rate(num: Column | str, den: Column | str, dtype: T.DecimalType = T.Dec
 def days_after(date: Column | str, cohort: Column | str) -> Column:
     """Whole days from `cohort` to `date`, as an integer."""
     return F.datediff(_col(date), _col(cohort)).cast("int")
+
+
+def epoch_micros(time: Column | str) -> Column:
+    """Microseconds from the start of 1970 to a time without zone, by calendar: no clock change affects it."""
+    t = _col(time)
+    seconds = F.datediff(t, F.lit("1970-01-01")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.prepare import prepare_events
+from shoplens.operators.prepare import filter_purchases, prepare_events
 from shoplens.plans import marts as M
 from shoplens.plans import report
 from shoplens.schemas import MARTS, RAW_EVENTS, conform, conform_mart
@@ -70,7 +70,9 @@ def load_raw_layer(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> t
 def build_stored_marts(events: DataFrame, items: DataFrame, parsed_from_text: bool = False) -> dict[str, DataFrame]:
     """The four marts as stored: top items keeps the 100 best groups."""
     require_event_times(events, parsed_from_text)
-    return M.build_marts(prepare_events(events), items, M.STORED_TOP_N)
+    prepared = prepare_events(events)
+    # Both sales marts read the purchases, a small part of the log, from one stored copy.
+    return M.build_marts(prepared, items, M.STORED_TOP_N, bought=materialize(filter_purchases(prepared)))
 
 
 def run_concurrently(work: Callable[[str, DataFrame], int], frames: dict[str, DataFrame]) -> dict[str, int]:
@@ -144,10 +146,10 @@ def publish_marts_catalog(spark: SparkSession, raw_dir: str, database: str,
 
 def publish_marts_jdbc(spark: SparkSession, raw_dir: str, url: str, user: str, password: str,
                        driver: str | None = None) -> DataFrame:
-    """Check keys, then replace each clean mart's rows in the database."""
-    items, events = raw.load_items(spark, raw_dir), raw.load_events(spark, raw_dir)
-    built = {n: materialize(conform_mart(df, n)) for n, df in build_stored_marts(events, items).items()}
-    return jdbc.results_frame(spark, jdbc.publish_to_jdbc(built, url, user, password, driver))
+    """Replace each mart's rows in the database; rows that break its key are held back and counted."""
+    built = build_stored_marts(raw.load_events(spark, raw_dir), raw.load_items(spark, raw_dir))
+    orders = {name: M.mart_order(name) for name in built}
+    return jdbc.results_frame(spark, jdbc.publish_to_jdbc(built, orders, url, user, password, driver))
 
 
 def export_raw_csv(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:

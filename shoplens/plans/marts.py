@@ -115,12 +115,13 @@ def mart_order(name: str) -> list:
     }[name]
 
 
-def build_marts(events: DataFrame, items: DataFrame, top_n: int = STORED_TOP_N) -> dict[str, DataFrame]:
-    """The four stored marts by name, over one set of prepared events."""
+def build_marts(events: DataFrame, items: DataFrame, top_n: int = STORED_TOP_N, bought: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four stored marts by name, over one set of prepared events; `bought` may hold their purchases."""
     prepared = ensure_prepared(events)
+    bought = prepared if bought is None else bought
     return {
         "daily_overview": daily_overview(prepared),
-        "category_sales": category_sales(prepared, items),
-        "top_items": top_items(prepared, items, top_n),
+        "category_sales": category_sales(bought, items),
+        "top_items": top_items(bought, items, top_n),
         "retention": retention(prepared),
     }

@@ -14,11 +14,11 @@ from shoplens.operators import aggregates as agg
 from shoplens.operators import cohorts, quality
 from shoplens.operators.prepare import events_with_items as _events_with_items
 from shoplens.operators.prepare import prepare_events, purchases as _purchases
-from shoplens.plans import approx, behaviour, checks, clean_log, customers, jobs, marts, metrics, recommend, report, synth
+from shoplens.plans import approx, behaviour, checks, clean_log, customers, jobs, marts, metrics, outlook, reach, recommend, report, synth, visits
 from shoplens.schemas import MART_KEYS
 from shoplens.sources import catalog, csv, raw, storage
 from shoplens.streaming import marts as smarts
-from shoplens.streaming import source
+from shoplens.streaming import reminders, source
 
 
 def _events(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -381,3 +381,39 @@ def related_items(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def recommend_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     return recommend.recommend_items(raw.load_events(spark, raw_dir), raw.load_items(spark, raw_dir))
+
+
+def rebuild_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return visits.rebuild_sessions(raw.load_full_log(spark, raw_dir))
+
+
+def ordered_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return visits.ordered_funnel(raw.load_full_log(spark, raw_dir))
+
+
+def shared_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return visits.shared_accounts(raw.load_full_log(spark, raw_dir))
+
+
+def unusual_sales_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return outlook.unusual_sales_days(raw.load_full_log(spark, raw_dir), raw.load_items(spark, raw_dir))
+
+
+def forecast_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return outlook.forecast_sales(raw.load_events(spark, raw_dir), raw.load_items(spark, raw_dir))
+
+
+def predict_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return outlook.predict_buyers(raw.load_events(spark, raw_dir))
+
+
+def reach_by_date_range(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Summaries of the first load, then of the late delivery, and all spans from both."""
+    folder = storage.run_folder(spark, "daily-reach")
+    reach.add_daily_summaries(raw.load_events(spark, raw_dir), folder, "first")
+    reach.add_daily_summaries(raw.load_late_events(spark, raw_dir), folder, "late")
+    return reach.reach_by_date_range(spark, folder)
+
+
+def stream_cart_reminders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return smarts.run_stream_mart(spark, _event_stream(spark, raw_dir), reminders.CART_REMINDERS, storage.run_folder(spark, "stream_cart_reminders"))

@@ -108,6 +108,9 @@ MART_KEYS: dict[str, tuple[str, ...]] = {
     "retention": ("cohort_date", "days_after"),
 }
 
+# Characters that a database column holds at most, where names may be longer.
+MART_TEXT_LIMITS: dict[str, dict[str, int]] = {"top_items": {"item_name": 128}}
+
 RAW_TABLES: dict[str, T.StructType] = {
     "users": RAW_USERS,
     "items": RAW_ITEMS,

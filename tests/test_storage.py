@@ -78,14 +78,19 @@ def test_catalog_tables_replace_and_match(spark, sf_small):
         assert sorted(rows(table), key=repr) == sorted(rows(df), key=repr)
 
 
-def test_jdbc_publication_skips_marts_with_key_violations(spark, sf_small):
+def test_jdbc_publication_holds_back_rows_that_break_a_key(spark):
+    from decimal import Decimal as D
+
+    from shoplens.schemas import TOP_ITEMS
     from shoplens.sources import jdbc
-    events, items = raw.load_events(spark, sf_small), raw.load_items(spark, sf_small)
-    built = marts.build_marts(events, items)
-    violations = jdbc.check_keys(built)
-    assert violations["daily_overview"] == 0 and violations["retention"] == 0
+    long = "n" * 200
+    made = [("b", "B", "y", 1, 1, 1, D("5.00"), D("5.00")), ("a", long, "x", 1, 1, 1, D("7.00"), D("7.00")), ("a", "A2", "x", 2, 1, 1, D("7.00"), D("7.00")),
+            ("a", "A3", None, 1, 1, 1, D("9.00"), D("9.00")), (None, "N", "x", 1, 1, 1, D("1.00"), D("1.00")), (None, "N", "x", 1, 1, 1, D("1.00"), D("1.00")), ("c", long, "z", 1, 1, 1, D("1.00"), D("1.00"))]
+    checked = jdbc.keep_keys(spark.createDataFrame(made, TOP_ITEMS), "top_items", marts.mart_order("top_items"))
+    assert sorted(rows(checked.where("NOT held_back").select("item_id", "item_name"))) == [("a", "A3"), ("b", "B"), ("c", "n" * 128)]
+    assert jdbc.count_rows(checked, "top_items") == jdbc.PublishResult("top_items", 3, 4)
     with pytest.raises(ValueError):
-        jdbc.publish_to_jdbc(built, "", "user", "secret")
+        jdbc.publish_to_jdbc({"top_items": checked}, {}, "", "user", "made-up password")
 
 
 def test_merge_touches_only_moved_dates(spark, sf_small, scratch_dir):
@@ -196,4 +201,4 @@ def test_jdbc_targets_that_would_lose_their_definition_are_refused(spark):
     assert jdbc.keeps_definition(spark, "jdbc:mysql://host/db")
     marts = {"retention": spark.createDataFrame([], "cohort_date date")}
     with pytest.raises(ValueError, match="recreate"):
-        jdbc.publish_to_jdbc(marts, "jdbc:sqlite:/x", "user", "secret")
+        jdbc.publish_to_jdbc(marts, {}, "jdbc:sqlite:/x", "user", "secret")
