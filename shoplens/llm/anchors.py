@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.stores import saved
-from shoplens.llm.texts import WordHashes, id_and_text, map_rows, plain_words, rolling_hashes
+from shoplens.llm.texts import LONG_WORD_BYTES, WORDS_REMEMBERED, WordHashes, id_and_text, map_rows, plain_words, rolling_hashes
 
 
 def anchor_places(runs: np.ndarray, window: int) -> np.ndarray:
@@ -24,7 +25,17 @@ def anchor_places(runs: np.ndarray, window: int) -> np.ndarray:
     return np.unique(lowest + np.arange(len(lowest)))
 
 
-_hashes = WordHashes()
+class _ShortHashes(dict):
+    """The upper 16 bits of each word's hash, as bytes."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        value = (xxhash.xxh64_intdigest(word) >> 48).to_bytes(2, "little")
+        if len(self) < WORDS_REMEMBERED and len(word) <= LONG_WORD_BYTES:
+            self[word] = value
+        return value
+
+
+_hashes, _short_hashes = WordHashes(), _ShortHashes()
 
 
 def anchored_texts(docs: DataFrame, run: int, window: int, block: int, id_col: str, text_col: str) -> DataFrame:
@@ -73,7 +84,7 @@ def hashed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """For each document with an id: its words as 16-bit hashes. The table is written once, as several steps read it."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = [_short(_hashes.of(plain_words(text))) for text in batch.column(1).to_pylist()]
+        words = [b"".join(map(_short_hashes.__getitem__, plain_words(text))) for text in batch.column(1).to_pylist()]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["doc_id", "words"])
 
     return saved(map_rows(id_and_text(docs, id_col, text_col).where("doc_id IS NOT NULL"), step, "doc_id long, words binary"), "hashed-texts")

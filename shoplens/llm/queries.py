@@ -83,9 +83,9 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What the WARC archives hold of each page: payload size and digest, and which page it repeats."""
-    out = run_folder(spark, "archives")
-    warc.write_archives(load_table(spark, folder, "pages"), out, captured_at="2024-01-01T00:00:00Z")
-    return warc.read_archives(spark, out).select("page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), "refers_to")
+    out, pages = run_folder(spark, "archives"), load_table(spark, folder, "pages")
+    warc.write_archives(pages, out, captured_at="2024-01-01T00:00:00Z")
+    return warc.read_pages(pages, out).select("page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), "refers_to")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

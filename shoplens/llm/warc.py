@@ -15,11 +15,12 @@ import io
 import json
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow import dataset
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,6 +196,86 @@ def _members(path: str) -> Iterator[bytes]:
             yield out.getvalue()
 
 
+def _blocks_of(folder: str):
+    """For sorted address keys: the index blocks that may hold each, by binary search in the part of the directory that they span."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, inside = opened(f"{folder}/directory")
+        directory = dataset.dataset(inside, schema=_arrow(DIRECTORY), filesystem=system, format="parquet")
+        for batch in batches:
+            keys = batch.column(0).to_pylist()
+            if not keys:
+                continue
+            part = directory.to_table(filter=(dataset.field("last") >= keys[0]) & (dataset.field("first") <= keys[-1]))
+            blocks = part.sort_by([("first", "ascending"), ("last", "ascending")]).to_pylist()
+            firsts, lasts = [b["first"] for b in blocks], [b["last"] for b in blocks]
+            # Blocks are cut from one sorted list, so their last keys rise too.
+            found = [(b["path"], b["at"], b["size"], key) for key in keys for b in blocks[bisect_left(lasts, key) : bisect_right(firsts, key)]]
+            yield _batch(found, _arrow("path string, at long, size long, key string"))
+
+    return run
+
+
+def _captures_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of index blocks with one of the wanted keys."""
+    for batch in batches:
+        for path, at, size, keys in zip(*(c.to_pylist() for c in batch.columns)):
+            wanted, lines = set(keys), map(json.loads, read_range(path, at, size).decode().split("\n"))
+            yield _batch([(line["path"], line["at"], line["size"]) for line in lines if line["key"] in wanted], _arrow("path string, at long, size long"))
+
+
+def _records_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records by their byte ranges, in the order of the archives."""
+    path = source = None
+    for batch in batches:
+        rows, size = [], 0
+        for new, at, length in zip(*(c.to_pylist() for c in batch.columns)):
+            if new != path:
+                if source:
+                    source.close()
+                system, inside = opened(new)
+                path, source = new, system.open_input_file(inside)
+            source.seek(at)
+            data = gzip.decompress(source.read(length))
+            rows.append(parse_record(data))
+            size += len(data)
+            if size > 8 * CHUNK:
+                yield _batch(rows, _arrow(RECORDS))
+                rows, size = [], 0
+        yield _batch(rows, _arrow(RECORDS))
+    if source:
+        source.close()
+
+
+def read_pages(addresses: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
+    """All captures of the given addresses, through the index: the columns of RECORDS.
+
+    Addresses are sorted as the index is, so each task needs one part of its
+    directory. A block is read once for all addresses in it, and records are
+    fetched by their byte ranges. An address with very many captures has many
+    blocks, which different tasks read. Repeated addresses count once; a null
+    one stands for pages without an address, and unknown ones give no rows.
+    """
+    folder = folder.rstrip("/")
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch([(address_key(url),) for url in batch.column(0).to_pylist()], _arrow("key string"))
+
+    wanted = addresses.select(F.col(f"`{url_col}`").cast("string")).distinct().mapInArrow(keys, "key string").distinct()
+    blocks = wanted.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(_blocks_of(folder), "path string, at long, size long, key string")
+    captures = blocks.groupBy("path", "at", "size").agg(F.collect_set("key").alias("keys")).mapInArrow(_captures_in, "path string, at long, size long")
+    return saved(captures, "found-captures").repartitionByRange("path", "at").sortWithinPartitions("path", "at").mapInArrow(_records_at, RECORDS)
+
+
+def read_range(path: str, at: int, size: int) -> bytes:
+    """One gzip member of a file."""
+    system, inside = opened(path)
+    with system.open_input_file(inside) as f:
+        f.seek(at)
+        return gzip.decompress(f.read(size))
+
+
 class CaptureIndex:
     """Looks up single pages by address, from any process that reaches the folder.
 
@@ -206,23 +287,16 @@ class CaptureIndex:
         self._blocks = sorted(rows, key=lambda b: (b.first, b.last, b.path, b.at))
         self._firsts = [b.first for b in self._blocks]
 
-    @staticmethod
-    def _range(path: str, at: int, size: int) -> bytes:
-        system, inside = opened(path)
-        with system.open_input_file(inside) as f:
-            f.seek(at)
-            return gzip.decompress(f.read(size))
-
     def captures(self, url: str) -> list[dict]:
         """Index lines of an address; captures of one address may span several blocks."""
         key, found = address_key(url), []
         for block in reversed(self._blocks[: bisect_right(self._firsts, key)]):
             if block.last < key:
                 break
-            lines = map(json.loads, self._range(block.path, block.at, block.size).decode().split("\n"))
+            lines = map(json.loads, read_range(block.path, block.at, block.size).decode().split("\n"))
             found += [line for line in lines if line["key"] == key]
         return found
 
     def read(self, capture: dict) -> tuple:
         """One record by its byte range: the columns of RECORDS."""
-        return parse_record(self._range(capture["path"], capture["at"], capture["size"]))
+        return parse_record(read_range(capture["path"], capture["at"], capture["size"]))

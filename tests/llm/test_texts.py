@@ -104,3 +104,18 @@ def test_long_texts_teach_too(spark, odd_documents):
     model = language_id.learn_languages(docs)
     short = spark.createDataFrame([document(1, "beta alpha beta"), document(2, "delta gamma"), document(3, "½ ² Ⅷ ①")], odd_documents.schema)
     assert {r.doc_id: r.lang for r in language_id.identify_languages(short, model).collect()} == {1: "a", 2: "b", 3: "und"}
+
+
+def test_pages_are_found_through_the_index(spark, scratch_dir, monkeypatch):
+    # Made-up pages; one address has half of them, so its lines fill many blocks.
+    monkeypatch.setattr(warc, "LINES_PER_BLOCK", 7)
+    rows = [(i, "http://a.example/hot" if i % 2 else f"http://{'bcd'[i % 3]}.example/{i}", f"<p>{i % 50}</p>" * (i % 9)) for i in range(300)] + [(300, None, "x"), (None, "http://[bad", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages.repartition(4), scratch_dir + "/w", "2024-01-01T00:00:00Z")
+    assert spark.read.parquet(scratch_dir + "/w/directory").count() > 30
+    plain = {tuple(r) for r in warc.read_archives(spark, scratch_dir + "/w").collect()}
+    assert len(plain) == 302 and {tuple(r) for r in warc.read_pages(pages, scratch_dir + "/w").collect()} == plain
+    asked = spark.createDataFrame([("http://a.example/hot", 1), ("http://b.example/0", 1), ("http://z.example/", 1)] * 2, "address string, page_id int")
+    assert sorted(r.page_id for r in warc.read_pages(asked, scratch_dir + "/w", "address").collect()) == [0, *range(1, 300, 2)]
+    warc.write_archives(pages.limit(0), scratch_dir + "/none", "2024-01-01T00:00:00Z")
+    assert warc.read_pages(pages.limit(0), scratch_dir + "/none").count() == 0
