@@ -134,6 +134,33 @@ def test_users_get_new_items_of_the_catalogue(spark):
         ("u0", 1, "c"), ("u0", 2, "d"), ("u1", 1, "d"), ("u2", 1, "b"), ("u2", 2, "c"), ("u3", 1, "a"), ("u3", 2, "c")]
 
 
+def test_sessions_paired_in_blocks_give_the_same_pairs(spark):
+    seen = _visits(spark, "abcdefghij", "abz", "cdz", "b").select("session_id", "item_id").distinct()
+    whole = sorted(rows(recommend.shared_sessions(seen)))
+    assert len(whole) == 49 and ("a", "b", 2) in whole
+    assert sorted(rows(recommend.shared_sessions(seen, block_items=3))) == whole
+
+
+def test_users_get_items_of_their_taste_before_bestsellers(spark):
+    # Made-up log: 1,200 users of four tastes with 12 items each, which half of their users click on.
+    # A quarter of all users click on each of 12 bestsellers, which are twice as popular.
+    clicks = spark.range(1200 * 60).selectExpr("id div 60 AS u", "id % 60 AS i", "pmod(xxhash64(id), 4) AS draw").where(
+        "(i div 12 = 4 AND draw = 0) OR (i div 12 = u % 4 AND draw < 2)")
+    events = clicks.selectExpr("string(u) AS user_id", "string(u) AS session_id", "string(i) AS item_id", "'click' AS event_type")
+    found = recommend.recommend_items(events, events.select("item_id"), most=3)
+    shares = found.selectExpr("avg(int(int(item_id) div 12 = int(user_id) % 4)) AS own", "count(*) AS n").first()
+    assert shares.n == 3600 and shares.own > 0.9
+
+
+def test_items_past_the_most_popular_are_found_by_a_join(spark):
+    baskets = ["abcdef", "abcde", "abcd", "abc", "ab", "a", "g", "hi"]
+    events = _visits(spark, *baskets)
+    items = events.select("item_id")
+    assert sorted(rows(recommend.recommend_items(events, items, 3, head_items=2))) == sorted(rows(recommend.recommend_items(events, items, 3)))
+    places = {item: place for item, _, place in rows(recommend.by_popularity(events.select("user_id", "item_id")))}
+    assert [places[i] for i in "abcde"] == [1, 2, 3, 4, 5] and sorted(places.values()) == list(range(1, 10))
+
+
 def test_an_empty_log_gives_no_rows(spark):
     events, users, items = spark.createDataFrame([], RAW_EVENTS), spark.createDataFrame([], RAW_USERS), spark.createDataFrame([], RAW_ITEMS)
     for found in (customers.score_customers(events), customers.purchase_attribution(events), customers.sales_by_audience(events, users),
