@@ -33,6 +33,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isFile()]

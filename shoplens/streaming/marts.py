@@ -9,6 +9,10 @@ newest totals of every key and finishes them as the batch mart does.
 A batch that is replayed after a failure starts from the same state and
 replaces its own files. Late rows add to the totals of their own date. What a
 batch writes depends on the keys it touches, not on the batches before it.
+
+In some marts each row depends on the totals of one date. `settle_stream_mart`
+stores the finished rows of such a mart, so that later reads only go through the
+totals of dates that have changed since.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from shoplens.operators import cohorts
 from shoplens.operators.prepare import filter_purchases, prepare_events
 from shoplens.plans import marts as M
 from shoplens.schemas import CATEGORY_SALES, MONEY, RAW_EVENTS, TOP_ITEMS, conform, conform_mart
+from shoplens.sources.storage import exists
 from shoplens.streaming.source import write_batch_partition
 
 
@@ -35,11 +40,13 @@ class StreamMart:
     keys: what totals are kept for.
     totals: prepared events -> one row per key.
     finish: the totals of all keys -> the mart.
+    by_date: whether the mart has an `event_date` and its rows need only that date's totals.
     """
 
     keys: tuple[str, ...]
     totals: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
+    by_date: bool = False
 
 
 def daily_totals(prepared: DataFrame) -> DataFrame:
@@ -65,13 +72,13 @@ def _sales(*keys: str) -> Callable[[DataFrame], DataFrame]:
 def stream_marts(items: DataFrame | None = None) -> dict[str, StreamMart]:
     """The stream-maintained marts; sales marts need the (static) catalogue."""
     out = {
-        "daily_overview": StreamMart(("event_date", "user_id", "session_id"), daily_totals, daily_from_totals),
+        "daily_overview": StreamMart(("event_date", "user_id", "session_id"), daily_totals, daily_from_totals, by_date=True),
         "retention": StreamMart(("user_id", "event_date"), cohorts.user_active_days, lambda days: conform_mart(cohorts.retention(days), "retention")),
     }
     if items is not None:
         out["category_sales"] = StreamMart(
             ("event_date", "item_id", "user_id"), _sales("event_date", "item_id"),
-            lambda facts: conform(M.with_avg_order_value(agg.category_sales_from_facts(facts, items)), CATEGORY_SALES))
+            lambda facts: conform(M.with_avg_order_value(agg.category_sales_from_facts(facts, items)), CATEGORY_SALES), by_date=True)
         out["item_sales"] = StreamMart(
             ("item_id", "user_id"), _sales("item_id"),
             lambda facts: conform(M.with_avg_order_value(agg.item_sales_from_facts(facts, items)), TOP_ITEMS))
@@ -82,11 +89,15 @@ def _totals_path(work_dir: str) -> str:
     return f"{work_dir.rstrip('/')}/totals"
 
 
+def _settled_path(work_dir: str) -> str:
+    return f"{work_dir.rstrip('/')}/settled"
+
+
 def start_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart, work_dir: str,
                       checkpoint: str, available_now: bool = True):
     """Start maintaining `mart` from `stream`; progress and state are kept in `checkpoint`."""
     def each(changed: DataFrame, batch_id: int) -> None:
-        write_batch_partition(changed, _totals_path(work_dir), batch_id)
+        write_batch_partition(changed, _totals_path(work_dir), batch_id, ("event_date",) if mart.by_date else ())
 
     writer = mart.totals(prepare_events(stream)).writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
@@ -94,15 +105,66 @@ def start_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart,
     return writer.start()
 
 
-def read_stream_mart(spark: SparkSession, mart: StreamMart, work_dir: str) -> DataFrame:
-    """The mart as of the last finished micro-batch."""
+def _written_totals(spark: SparkSession, mart: StreamMart, work_dir: str) -> DataFrame:
     declared = mart.totals(prepare_events(spark.createDataFrame([], RAW_EVENTS))).schema
-    written = spark.read.schema(declared.add("batch_id", "long")).parquet(_totals_path(work_dir))
+    return spark.read.schema(declared.add("batch_id", "long")).parquet(_totals_path(work_dir))
+
+
+def _finished(mart: StreamMart, written: DataFrame) -> DataFrame:
+    """The mart from the newest totals of every key."""
     values = [c for c in written.columns if c not in (*mart.keys, "batch_id")]
     newest = written.groupBy(*mart.keys).agg(F.max(F.struct("batch_id", *values)).alias("newest"))
     return mart.finish(newest.select(*mart.keys, *[f"newest.{c}" for c in values]))
 
 
+def _last_batches(table: DataFrame) -> dict:
+    """The last batch of each date; a row for each day of the log, from folder names alone."""
+    return dict(table.groupBy("event_date").agg(F.max("batch_id")).collect())
+
+
+def _settled_and_open(spark: SparkSession, mart: StreamMart, work_dir: str) -> tuple[DataFrame | None, DataFrame, dict]:
+    """Finished rows that still hold, the totals of all other dates, and those dates with their last batch."""
+    written = _written_totals(spark, mart, work_dir)
+    last = _last_batches(written)
+    if not exists(spark, _settled_path(work_dir)):
+        return None, written, last
+    finished = mart.finish(written.drop("batch_id"))
+    settled = spark.read.schema(finished.withColumn("batch_id", F.lit(0).cast("long")).schema).parquet(_settled_path(work_dir))
+    held = {date: batch for date, batch in _last_batches(settled).items() if last.get(date) == batch}
+    changed = {date: batch for date, batch in last.items() if date not in held}
+    still = F.struct("event_date", "batch_id").isin([F.struct(F.lit(d), F.lit(b).cast("long")) for d, b in held.items()])
+    return settled.where(still).select(*finished.columns), written.where(F.col("event_date").isin(list(changed))), changed
+
+
+def settle_stream_mart(spark: SparkSession, mart: StreamMart, work_dir: str) -> int:
+    """Store the finished rows of all dates that changed since the last call; returns how many dates.
+
+    Run it now and then beside the stream, such as once a day. A date that a
+    later batch touches is finished from its totals again. Settled sales keep the
+    catalogue's categories of that time.
+    """
+    if not mart.by_date:
+        raise ValueError("rows of this mart depend on more than one date")
+    _, totals, changed = _settled_and_open(spark, mart, work_dir)
+    if changed:
+        # Rows are stored under the last batch that they include. Batches written meanwhile are left out.
+        last = spark.createDataFrame(list(changed.items()), "event_date date, last long")
+        known = totals.join(F.broadcast(last), "event_date").where(F.col("batch_id") <= F.col("last")).drop("last")
+        finished = _finished(mart, known).join(F.broadcast(last.withColumnRenamed("last", "batch_id")), "event_date")
+        (finished.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date", "batch_id").parquet(_settled_path(work_dir)))
+    return len(changed)
+
+
+def read_stream_mart(spark: SparkSession, mart: StreamMart, work_dir: str) -> DataFrame:
+    """The mart as of the last finished micro-batch."""
+    if not mart.by_date:
+        return _finished(mart, _written_totals(spark, mart, work_dir))
+    settled, totals, _ = _settled_and_open(spark, mart, work_dir)
+    current = _finished(mart, totals)
+    return current if settled is None else settled.unionByName(current)
+
+
 def run_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart, work_dir: str) -> DataFrame:
     """Process everything available now, then return the mart."""
     query = start_stream_mart(spark, stream, mart, work_dir, f"{work_dir.rstrip('/')}/checkpoint")

@@ -9,7 +9,7 @@ from shoplens.plans import marts
 from shoplens.sources import raw
 from shoplens.streaming import marts as smarts
 from shoplens.streaming import source
-from tests.fixtures import rows
+from tests.fixtures import EVENTS, ev, frames, rows
 
 
 def _stage(raw_dir: str, folder: str, table: str) -> None:
@@ -51,6 +51,36 @@ def test_restart_late_rows_and_replay_match_batch(spark, sf_small, scratch_dir,
     assert sorted(rows(smarts.read_stream_mart(spark, mart, work)), key=repr) == expected
 
 
+@pytest.mark.parametrize("name", ["daily_overview", "category_sales"])
+def test_settled_dates_are_read_without_their_totals(spark, scratch_dir, name):
+    _, items, _ = frames(spark)
+    mart = smarts.stream_marts(items)[name]
+    incoming, work, checkpoint = f"{scratch_dir}/incoming", f"{scratch_dir}/work", f"{scratch_dir}/checkpoint"
+
+    def arrive(events):
+        frames(spark, events=events)[0].coalesce(1).write.mode("append").parquet(incoming)
+        _run(spark, incoming, mart, work, checkpoint)
+
+    def expected(events):
+        log = frames(spark, events=events)[0]
+        return sorted(rows(marts.daily_overview(log) if name == "daily_overview" else marts.category_sales(log, items)), key=repr)
+
+    def totals_read():
+        return smarts._settled_and_open(spark, mart, work)[1].select("event_date").distinct().count()
+
+    arrive(EVENTS)
+    dates = totals_read()
+    assert smarts.settle_stream_mart(spark, mart, work) == dates and totals_read() == 0
+    assert sorted(rows(smarts.read_stream_mart(spark, mart, work)), key=repr) == expected(EVENTS)
+    # A late purchase opens its date again, and only that one.
+    late = ev(20, "2024-01-02 09:00:00", "s00000009", "u000004", "sku00001", "purchase", 1, "90.00")
+    arrive([late])
+    assert totals_read() == 1
+    assert sorted(rows(smarts.read_stream_mart(spark, mart, work)), key=repr) == expected([*EVENTS, late])
+    assert smarts.settle_stream_mart(spark, mart, work) == 1 and smarts.settle_stream_mart(spark, mart, work) == 0
+    assert sorted(rows(smarts.read_stream_mart(spark, mart, work)), key=repr) == expected([*EVENTS, late])
+
+
 def test_equal_batches_write_equally_many_rows(spark, sf_small, scratch_dir):
     incoming, work = f"{scratch_dir}/incoming", f"{scratch_dir}/work"
     mart = smarts.stream_marts()["daily_overview"]
