@@ -14,7 +14,7 @@ from shoplens.operators import aggregates as agg
 from shoplens.operators import cohorts, quality
 from shoplens.operators.prepare import events_with_items as _events_with_items
 from shoplens.operators.prepare import prepare_events, purchases as _purchases
-from shoplens.plans import approx, behaviour, checks, clean_log, customers, jobs, marts, metrics, outlook, reach, recommend, report, synth, visits
+from shoplens.plans import approx, behaviour, checks, clean_log, customers, jobs, marts, metrics, outlook, reach, recommend, report, synth, user_days, visits
 from shoplens.schemas import MART_KEYS
 from shoplens.sources import catalog, csv, raw, storage
 from shoplens.streaming import marts as smarts
@@ -417,3 +417,19 @@ def reach_by_date_range(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def stream_cart_reminders(spark: SparkSession, raw_dir: str) -> DataFrame:
     return smarts.run_stream_mart(spark, _event_stream(spark, raw_dir), reminders.CART_REMINDERS, storage.run_folder(spark, "stream_cart_reminders"))
+
+
+def _stored_user_days(spark: SparkSession, raw_dir: str) -> str:
+    """A folder with the users of each day, of the first load and then of the late delivery."""
+    folder = storage.run_folder(spark, "user-days")
+    user_days.add_delivery(raw.load_events(spark, raw_dir), folder, "first")
+    user_days.add_delivery(raw.load_late_events(spark, raw_dir), folder, "late")
+    return folder
+
+
+def retention_from_stored_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return user_days.retention(spark, _stored_user_days(spark, raw_dir))
+
+
+def rolling_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return user_days.rolling_active_users(spark, _stored_user_days(spark, raw_dir))
