@@ -124,8 +124,10 @@ def recommend_items(events: DataFrame, items: DataFrame, most: int = 10, head_it
     attracted = attracted_items(_interest(listed, "session_id"), 2 * most).join(
         popular.select(F.col("item_id").alias("related_item_id"), "fans"), "related_item_id")
     near = own.join(attracted, "item_id").select("user_id", F.col("related_item_id").alias("item_id"), "fans", "lift")
-    candidates = offered.unionByName(near).groupBy("user_id", "item_id").agg(F.max(F.col("fans") * F.col("lift")).alias("interest"))
+    # A few users make many candidates, nearly all different: combining them before the shuffle would only fill memory.
+    candidates = offered.unionByName(near).unionByName(own.withColumn("own", F.lit(True)), allowMissingColumns=True).repartition("user_id", "item_id")
+    rated = candidates.groupBy("user_id", "item_id").agg(F.max(F.col("fans") * F.col("lift")).alias("interest"), F.count("own").alias("own"))
     n = users.agg(F.count(F.lit(1))).scalar()
-    scored = candidates.join(own, ["user_id", "item_id"], "left_anti").withColumn("score", F.col("interest") / n)
+    scored = rated.where("own = 0").withColumn("score", F.col("interest") / n)
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("user_id", "rank", "item_id", "score")

@@ -1,9 +1,11 @@
 """Physical plans: one scan, pushed-down filters, top-k, no Python in the hot path."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from shoplens.operators.prepare import purchases
-from shoplens.plans import marts
+from shoplens.plans import marts, recommend
 from shoplens.sources import raw
 
 
@@ -68,3 +70,13 @@ def test_a_busy_item_is_split_when_the_catalogue_is_not_broadcast(spark, tmp_pat
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def combined_before_shuffle(df, pattern: str) -> bool:
+    """Whether a shuffle's rows are combined first by an aggregate that matches, which then holds a whole file's rows in memory."""
+    return bool(re.search(r"Exchange hashpartitioning.*\n[^\n]*HashAggregate\(" + pattern, plan(df)))
+
+
+def test_candidates_to_recommend_are_combined_after_the_shuffle(spark, sf_small):
+    found = recommend.recommend_items(raw.load_events(spark, sf_small), raw.load_items(spark, sf_small))
+    assert not combined_before_shuffle(found, r"keys=\[user_id#\d+, item_id#\d+\], functions=\[partial_max")
