@@ -26,22 +26,30 @@ def rebuild_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataF
     Identical rows count once, and rows without a user are left out. Events in
     one slot of `gap_minutes` always belong together, so only slots are sorted
     by user: at most one row for each half hour of the log.
+
+    Whole events are shuffled once, by user and slot. Most visits lie within one
+    slot and are summed up where its events are; only longer ones are brought
+    together from several.
     """
     gap = gap_minutes * 60_000_000
-    rows = events.where("user_id IS NOT NULL").distinct().withColumn("micros", epoch_micros("event_time"))
-    rows = rows.withColumn("slot", F.floor(F.col("micros") / gap))
+    known = events.where("user_id IS NOT NULL").withColumn("slot", F.floor(epoch_micros("event_time") / gap))
+    rows = known.where("slot IS NOT NULL").repartition("user_id", "slot").distinct().withColumn("micros", epoch_micros("event_time"))
     slots = rows.groupBy("user_id", "slot").agg(F.min("micros").alias("first"), F.max("micros").alias("last"), F.min("event_time").alias("start"))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
-    visits = slots.withColumn("start", F.when(starts, F.col("start")))
-    visits = visits.select("user_id", "slot", F.last("start", ignorenulls=True).over(in_order).alias("visit_start"))
-    return rows.join(visits, ["user_id", "slot"]).groupBy("user_id", "visit_start").agg(
+    ends = F.coalesce(F.lead("first").over(in_order) - F.col("last") > gap, F.lit(True))
+    visits = slots.withColumns({"start": F.when(starts, F.col("start")), "within_slot": starts & ends})
+    visits = visits.select("user_id", "slot", "within_slot", F.last("start", ignorenulls=True).over(in_order).alias("visit_start"))
+    seen = rows.join(visits, ["user_id", "slot"])
+    measures = (
         F.max("event_time").alias("visit_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("item_id").alias("items"),
         F.count_distinct("session_id").alias("logged_sessions"),
         F.count_if(is_type("event_type", PURCHASE)).alias("purchases"),
         F.sum(purchase_value()).cast(MONEY).alias("gmv"))
+    short = seen.where("within_slot").groupBy("user_id", "slot", "visit_start").agg(*measures).drop("slot")
+    return short.unionByName(seen.where("NOT within_slot").groupBy("user_id", "visit_start").agg(*measures))
 
 
 def ordered_funnel(events: DataFrame, within_hours: int = FUNNEL_HOURS) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from shoplens.operators.prepare import purchases
-from shoplens.plans import marts, recommend
+from shoplens.plans import marts, recommend, visits
 from shoplens.sources import raw
 
 
@@ -77,6 +77,10 @@ def combined_before_shuffle(df, pattern: str) -> bool:
     return bool(re.search(r"Exchange hashpartitioning.*\n[^\n]*HashAggregate\(" + pattern, plan(df)))
 
 
+def test_visits_shuffle_whole_events_before_they_are_compared(spark, sf_small):
+    assert not combined_before_shuffle(visits.rebuild_sessions(raw.load_full_log(spark, sf_small)), r"keys=\[[^\]]*price#")
+
+
 def test_candidates_to_recommend_are_combined_after_the_shuffle(spark, sf_small):
     found = recommend.recommend_items(raw.load_events(spark, sf_small), raw.load_items(spark, sf_small))
     assert not combined_before_shuffle(found, r"keys=\[user_id#\d+, item_id#\d+\], functions=\[partial_max")
