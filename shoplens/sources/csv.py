@@ -18,6 +18,8 @@ from shoplens.sources import storage
 
 BOM = "\ufeff"  # byte-order mark U+FEFF
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Rows of a part file at most, since one task reads each file as a whole.
+ROWS_PER_FILE = 500_000
 
 # Spark's writer trims leading and trailing spaces by default; values such
 # as ' impression' or 'Web ' must survive the round trip unchanged.
@@ -58,6 +60,7 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False, order: list
               header_prefix: str = "") -> None:
     """Replace `folder` with the rows of df as CSV with a header.
 
+    A task starts a new part file after every ROWS_PER_FILE rows.
     single_file=True writes one part file: a `repartition(1)` adds a shuffle
     boundary, so only the (small) final rows meet in one task while the
     plan above keeps its full parallelism. `order` sorts the rows of that
@@ -68,7 +71,8 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False, order: list
         out = out.sortWithinPartitions(*order)
     if header_prefix:
         out = out.withColumnRenamed(df.columns[0], header_prefix + df.columns[0])
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
+    rows_per_file = 0 if single_file else ROWS_PER_FILE
+    out.write.mode("overwrite").options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from shoplens.plans import jobs, marts
 from shoplens.schemas import RAW_ITEMS
-from shoplens.sources import catalog, csv, raw
+from shoplens.sources import catalog, csv, raw, storage
 from tests.fixtures import frames, rows
 
 
@@ -202,3 +202,12 @@ def test_jdbc_targets_that_would_lose_their_definition_are_refused(spark):
     marts = {"retention": spark.createDataFrame([], "cohort_date date")}
     with pytest.raises(ValueError, match="recreate"):
         jdbc.publish_to_jdbc(marts, {}, "jdbc:sqlite:/x", "user", "secret")
+
+
+def test_one_task_writes_files_of_bounded_size(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 4)
+    rows = spark.range(10).coalesce(1)
+    csv.write_csv(rows, f"{scratch_dir}/parts")
+    csv.write_csv(rows, f"{scratch_dir}/single", single_file=True)
+    assert [len([f for f in storage.list_files(spark, f"{scratch_dir}/{name}") if f.endswith(".csv")]) for name in ("parts", "single")] == [3, 1]
+    assert sorted(r.id for r in csv.read_csv(spark, f"{scratch_dir}/parts", rows.schema).collect()) == list(range(10))
