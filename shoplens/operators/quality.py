@@ -66,12 +66,13 @@ def raw_event_profile(events: DataFrame, items: DataFrame, users: DataFrame) ->
     dates disagreeing with the time, and repeated rows (rows beyond the first
     of each group of identical rows, NULLs equal).
 
-    Identical rows are counted first (combined map-side) and the NULL, type,
-    date and repeat checks are sums over those groups: one full read of the
-    log. The orphan checks each read one id column.
+    Identical rows are counted first and the NULL, type, date and repeat checks
+    are sums over those groups: one full read of the log. Most rows differ, so
+    they are shuffled before they are counted, and no task holds all rows of a
+    large file in memory. The orphan checks each read one id column.
     """
     null_cols = ["event_id", "user_id", "session_id", "item_id", "quantity", "price", "event_date"]
-    grouped = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
+    grouped = events.repartition(*events.columns).groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
     known_type = F.col("event_type").isin(list(FUNNEL_TYPES))
 
     def rows_where(cond):

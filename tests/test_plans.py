@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from shoplens.operators import quality
 from shoplens.operators.prepare import purchases
 from shoplens.plans import marts, recommend, visits
 from shoplens.sources import raw
@@ -77,6 +78,11 @@ def combined_before_shuffle(df, pattern: str) -> bool:
     return bool(re.search(r"Exchange hashpartitioning.*\n[^\n]*HashAggregate\(" + pattern, plan(df)))
 
 
+def test_the_profile_holds_no_whole_file_in_memory(spark, sf_small):
+    profile = quality.raw_event_profile(raw.load_events(spark, sf_small), raw.load_items(spark, sf_small), raw.load_users(spark, sf_small))
+    assert not combined_before_shuffle(profile, r"keys=\[[^\]]*price#")
+
+
 def test_visits_shuffle_whole_events_before_they_are_compared(spark, sf_small):
     assert not combined_before_shuffle(visits.rebuild_sessions(raw.load_full_log(spark, sf_small)), r"keys=\[[^\]]*price#")
 
