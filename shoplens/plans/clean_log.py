@@ -33,10 +33,12 @@ def clean_events(events: DataFrame) -> DataFrame:
     (a purchase without quantity or price) and conflicting_id (different
     events under one id).
     """
-    distinct = unify_spellings(events).distinct()
+    unified = unify_spellings(events)
     # Events without an id never conflict; the hash spreads them over all tasks.
-    spread = F.when(F.col("event_id").isNull(), F.xxhash64(*distinct.columns))
-    same_id = F.count(F.lit(1)).over(Window.partitionBy("event_id", spread))
+    spread = F.when(F.col("event_id").isNull(), F.xxhash64(*unified.columns))
+    # One shuffle by id serves both steps, and no task holds all rows of a large file in memory.
+    distinct = unified.withColumn("spread", spread).repartition("event_id", "spread").distinct()
+    same_id = F.count(F.lit(1)).over(Window.partitionBy("event_id", "spread"))
     missing_id = F.col("event_id").isNull() | F.col("user_id").isNull() | F.col("item_id").isNull()
     reason = (
         F.when(missing_id, "missing_id")
@@ -44,7 +46,7 @@ def clean_events(events: DataFrame) -> DataFrame:
         .when(is_type("event_type", PURCHASE) & (F.col("quantity").isNull() | F.col("price").isNull()), "missing_value")
         .when(same_id > 1, "conflicting_id")
     )
-    return distinct.select(*distinct.columns, purchase_value().alias("gmv"), reason.alias("reason"))
+    return distinct.select(*unified.columns, purchase_value().alias("gmv"), reason.alias("reason"))
 
 
 def publish_clean_log(spark: SparkSession, events: DataFrame, database: str, location: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import quality
 from shoplens.operators.prepare import purchases
-from shoplens.plans import marts, recommend, visits
+from shoplens.plans import clean_log, marts, recommend, visits
 from shoplens.sources import raw
 
 
@@ -83,6 +83,12 @@ def test_the_profile_holds_no_whole_file_in_memory(spark, sf_small):
     assert not combined_before_shuffle(profile, r"keys=\[[^\]]*price#")
 
 
+def test_the_clean_log_shuffles_events_once_and_holds_no_whole_file_in_memory(spark, sf_small):
+    clean = clean_log.clean_events(raw.load_full_log(spark, sf_small))
+    assert not combined_before_shuffle(clean, r"keys=\[[^\]]*price#")
+    assert plan(clean).count("Exchange hashpartitioning") == 1
+
+
 def test_visits_shuffle_whole_events_before_they_are_compared(spark, sf_small):
     assert not combined_before_shuffle(visits.rebuild_sessions(raw.load_full_log(spark, sf_small)), r"keys=\[[^\]]*price#")
 
