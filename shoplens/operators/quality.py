@@ -2,9 +2,9 @@
 
 Spark doesn't enforce primary keys, and the raw deliveries carry repeats,
 NULLs, orphans and unknown types. These operators report such rows; none of
-them changes or removes data. Each check is an aggregation that combines
-map-side before it shuffles, so its cost grows with the data, not with the
-size of the largest group.
+them changes or removes data. Each check is an aggregation. All but the profile's
+count of identical rows combine map-side before they shuffle, so their cost
+grows with the data, not with the size of the largest group.
 """
 
 from __future__ import annotations
