@@ -1,14 +1,13 @@
 """Marts kept current as events arrive on a stream.
 
-Exact distinct users, buyers and cohorts need the keys seen so far. A streaming
-aggregation keeps running totals for each key (such as a date, user and
-session) in Spark's state store. After each micro-batch, the new totals of the
-keys it touched are written under the batch's id. Reading a mart takes the
-newest totals of every key and finishes them as the batch mart does.
+Each micro-batch is combined into totals for each key (such as a date, user and
+session), which are written under the batch's id. Exact distinct users, buyers
+and cohorts follow from the keys. Reading a mart adds up the totals of all
+batches and finishes them as the batch mart does, so a batch needs nothing of
+those before it, and no state grows with the stream.
 
-A batch that is replayed after a failure starts from the same state and
-replaces its own files. Late rows add to the totals of their own date. What a
-batch writes depends on the keys it touches, not on the batches before it.
+A batch that is replayed after a failure has the same rows and replaces its own
+files. Late rows add to the totals of their own date.
 
 In some marts each row depends on the totals of one date. `settle_stream_mart`
 stores the finished rows of such a mart, so that later reads only go through the
@@ -37,13 +36,11 @@ from shoplens.streaming.source import write_batch_partition
 class StreamMart:
     """A mart maintained from running totals.
 
-    keys: what totals are kept for.
-    totals: prepared events -> one row per key.
-    finish: the totals of all keys -> the mart.
+    totals: the prepared events of a batch -> one row per key.
+    finish: the totals of all batches -> the mart. A key has a row for each batch with events of it.
     by_date: whether the mart has an `event_date` and its rows need only that date's totals.
     """
 
-    keys: tuple[str, ...]
     totals: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
     by_date: bool = False
@@ -69,19 +66,24 @@ def _sales(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda prepared: agg.purchase_facts(filter_purchases(prepared), keys)
 
 
+def _sales_per_item_and_user(facts: DataFrame) -> DataFrame:
+    """One row for each item and user from the facts of all batches."""
+    return facts.groupBy("item_id", "user_id").agg(*[F.sum(c).alias(c) for c in ("orders", "units", "gmv")])
+
+
 def stream_marts(items: DataFrame | None = None) -> dict[str, StreamMart]:
     """The stream-maintained marts; sales marts need the (static) catalogue."""
     out = {
-        "daily_overview": StreamMart(("event_date", "user_id", "session_id"), daily_totals, daily_from_totals, by_date=True),
-        "retention": StreamMart(("user_id", "event_date"), cohorts.user_active_days, lambda days: conform_mart(cohorts.retention(days), "retention")),
+        "daily_overview": StreamMart(daily_totals, daily_from_totals, by_date=True),
+        "retention": StreamMart(cohorts.user_active_days, lambda days: conform_mart(cohorts.retention(days), "retention")),
     }
     if items is not None:
         out["category_sales"] = StreamMart(
-            ("event_date", "item_id", "user_id"), _sales("event_date", "item_id"),
+            _sales("event_date", "item_id"),
             lambda facts: conform(M.with_avg_order_value(agg.category_sales_from_facts(facts, items)), CATEGORY_SALES), by_date=True)
         out["item_sales"] = StreamMart(
-            ("item_id", "user_id"), _sales("item_id"),
-            lambda facts: conform(M.with_avg_order_value(agg.item_sales_from_facts(facts, items)), TOP_ITEMS))
+            _sales("item_id"),
+            lambda facts: conform(M.with_avg_order_value(agg.item_sales_from_facts(_sales_per_item_and_user(facts), items)), TOP_ITEMS))
     return out
 
 
@@ -95,11 +97,11 @@ def _settled_path(work_dir: str) -> str:
 
 def start_stream_mart(spark: SparkSession, stream: DataFrame, mart: StreamMart, work_dir: str,
                       checkpoint: str, available_now: bool = True):
-    """Start maintaining `mart` from `stream`; progress and state are kept in `checkpoint`."""
-    def each(changed: DataFrame, batch_id: int) -> None:
-        write_batch_partition(changed, _totals_path(work_dir), batch_id, ("event_date",) if mart.by_date else ())
+    """Start maintaining `mart` from `stream`; progress is kept in `checkpoint`."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(mart.totals(prepare_events(batch)), _totals_path(work_dir), batch_id, ("event_date",) if mart.by_date else ())
 
-    writer = mart.totals(prepare_events(stream)).writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -110,13 +112,6 @@ def _written_totals(spark: SparkSession, mart: StreamMart, work_dir: str) -> Dat
     return spark.read.schema(declared.add("batch_id", "long")).parquet(_totals_path(work_dir))
 
 
-def _finished(mart: StreamMart, written: DataFrame) -> DataFrame:
-    """The mart from the newest totals of every key."""
-    values = [c for c in written.columns if c not in (*mart.keys, "batch_id")]
-    newest = written.groupBy(*mart.keys).agg(F.max(F.struct("batch_id", *values)).alias("newest"))
-    return mart.finish(newest.select(*mart.keys, *[f"newest.{c}" for c in values]))
-
-
 def _last_batches(table: DataFrame) -> dict:
     """The last batch of each date; a row for each day of the log, from folder names alone."""
     return dict(table.groupBy("event_date").agg(F.max("batch_id")).collect())
@@ -128,7 +123,7 @@ def _settled_and_open(spark: SparkSession, mart: StreamMart, work_dir: str) -> t
     last = _last_batches(written)
     if not exists(spark, _settled_path(work_dir)):
         return None, written, last
-    finished = mart.finish(written.drop("batch_id"))
+    finished = mart.finish(written)
     settled = spark.read.schema(finished.withColumn("batch_id", F.lit(0).cast("long")).schema).parquet(_settled_path(work_dir))
     held = {date: batch for date, batch in _last_batches(settled).items() if last.get(date) == batch}
     changed = {date: batch for date, batch in last.items() if date not in held}
@@ -150,7 +145,7 @@ def settle_stream_mart(spark: SparkSession, mart: StreamMart, work_dir: str) ->
         # Rows are stored under the last batch that they include. Batches written meanwhile are left out.
         last = spark.createDataFrame(list(changed.items()), "event_date date, last long")
         known = totals.join(F.broadcast(last), "event_date").where(F.col("batch_id") <= F.col("last")).drop("last")
-        finished = _finished(mart, known).join(F.broadcast(last.withColumnRenamed("last", "batch_id")), "event_date")
+        finished = mart.finish(known).join(F.broadcast(last.withColumnRenamed("last", "batch_id")), "event_date")
         (finished.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(_settled_path(work_dir)))
     return len(changed)
@@ -159,9 +154,9 @@ def settle_stream_mart(spark: SparkSession, mart: StreamMart, work_dir: str) ->
 def read_stream_mart(spark: SparkSession, mart: StreamMart, work_dir: str) -> DataFrame:
     """The mart as of the last finished micro-batch."""
     if not mart.by_date:
-        return _finished(mart, _written_totals(spark, mart, work_dir))
+        return mart.finish(_written_totals(spark, mart, work_dir))
     settled, totals, _ = _settled_and_open(spark, mart, work_dir)
-    current = _finished(mart, totals)
+    current = mart.finish(totals)
     return current if settled is None else settled.unionByName(current)
 
 

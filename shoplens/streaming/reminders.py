@@ -1,9 +1,8 @@
 """Cart reminders, kept current as events arrive on a stream.
 
 What counts are the distinct times at which a user added or bought an item.
-The state store knows which of them have been seen, and each micro-batch writes
-the new ones. Which reminders are due follows from all times written so far, so
-a purchase that is delivered late withdraws its reminder.
+Each micro-batch writes those that it has. Which reminders are due follows from
+all times written so far, so a purchase that is delivered late withdraws its reminder.
 """
 
 from __future__ import annotations
@@ -42,4 +41,9 @@ def due_reminders(steps: DataFrame, wait_hours: int = WAIT_HOURS) -> DataFrame:
     return due.where((F.col("next").isNull() | (F.col("next") > F.col("due"))) & (F.col("due") <= now)).drop("next")
 
 
-CART_REMINDERS = StreamMart(("user_id", "item_id", "step", "at"), cart_steps, due_reminders)
+def _merged(steps: DataFrame) -> DataFrame:
+    """Steps that several batches have, once."""
+    return steps.groupBy("user_id", "item_id", "step", "at").agg(F.max("latest").alias("latest"))
+
+
+CART_REMINDERS = StreamMart(cart_steps, lambda steps: due_reminders(_merged(steps)))

@@ -8,7 +8,7 @@ import pytest
 from shoplens.plans import marts
 from shoplens.sources import raw
 from shoplens.streaming import marts as smarts
-from shoplens.streaming import source
+from shoplens.streaming import reminders, source
 from tests.fixtures import EVENTS, ev, frames, rows
 
 
@@ -93,6 +93,23 @@ def test_equal_batches_write_equally_many_rows(spark, sf_small, scratch_dir):
     assert len(written) == 3 and len(set(written)) == 1
 
 
+def test_keys_of_several_batches_count_once_and_no_state_is_kept(spark, scratch_dir):
+    _, items, _ = frames(spark)
+    carted = [ev(30, "2024-01-01 09:00:00", "s00000030", "u000004", "sku00001", "add_cart", 1, "90.00"), ev(31, "2024-01-09 09:00:00", "s00000031", "u000004", "sku00001", "click", 1, "90.00")]
+    log = frames(spark, events=[*EVENTS, *carted] * 2)[0]
+    expected = {
+        "daily_overview": marts.daily_overview(log), "category_sales": marts.category_sales(log, items), "item_sales": marts.item_sales(log, items),
+        "retention": marts.retention(log), "reminders": reminders.due_reminders(reminders.cart_steps(log))}
+    # The same events are delivered twice, in two batches.
+    for _ in range(2):
+        frames(spark, events=[*EVENTS, *carted])[0].coalesce(1).write.mode("append").parquet(f"{scratch_dir}/incoming")
+    for name, mart in (smarts.stream_marts(items) | {"reminders": reminders.CART_REMINDERS}).items():
+        work = f"{scratch_dir}/{name}"
+        got = smarts.run_stream_mart(spark, source.event_stream(spark, f"{scratch_dir}/incoming", files_per_batch=1), mart, work)
+        assert rows(expected[name]) and sorted(rows(got), key=repr) == sorted(rows(expected[name]), key=repr)
+        assert len(os.listdir(f"{work}/checkpoint/commits")) >= 2 and not os.path.exists(f"{work}/checkpoint/state")
+
+
 def test_ingest_is_exactly_once_across_restarts(spark, sf_small, scratch_dir):
     incoming, table, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/events", f"{scratch_dir}/cp"
     _stage(sf_small, incoming, raw.EVENTS_TABLE)
