@@ -28,6 +28,15 @@ def test_eigenvectors_of_close_values_keep_all_digits():
     assert whitening.eigenvectors(np.zeros((3, 3)))[0].tolist() == [0, 0, 0]
 
 
+def test_vectors_of_close_values_are_orthogonal():
+    basis = np.linalg.qr(np.random.default_rng(2).normal(size=(40, 40)))[0].astype(np.longdouble)
+    for _ in range(3):
+        basis = basis @ (1.5 * np.eye(40) - 0.5 * basis.T @ basis)
+    values = np.r_[[1 + i * 1e-9 for i in range(10)], np.arange(2, 32)].astype(np.longdouble)
+    vectors = whitening.eigenvectors((basis * values) @ basis.T)[1]
+    assert np.abs(vectors.T @ vectors - np.eye(40)).max() < 1e-14
+
+
 def test_components_equal_a_plain_computation(spark):
     random = np.random.default_rng(7)
     vectors = (random.normal(size=(700, 12)) @ random.normal(size=(12, 12)) * 0.1).astype(np.float32)
