@@ -41,6 +41,28 @@ def test_records_hold_the_tokenizers_ids_in_order(spark, odd_documents, scratch_
         start += len(ids)
 
 
+def test_marks_after_a_word_do_not_make_it_a_new_one():
+    encoded = []
+
+    class Watched(token_records.TokenIds):
+        def _one_by_one(self, tokenizer, words):
+            encoded.extend(words)
+            return super()._one_by_one(tokenizer, words)
+
+        def _together(self, tokenizer, words):
+            encoded.extend(words)
+            return super()._together(tokenizer, words)
+
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder, library = Watched(f.read()), Tokenizer.from_file(TOKENIZER)
+    # Made-up words; the last ones end in letters that the tokenizer takes apart, so their marks can't be cut off.
+    texts = ["Straße straße, straße. STRAßE!", "house, (house) House; it's, 2024, ...", "T̈ H̱, É É. 漢字, <|endoftext|>, a<|endoftext|>.", "İ, İ क़, क़ ½, Ⅷ. \xa0, a\x00,"]
+    for text in texts:
+        ids, = encoder.of([text.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert [encoded.count(w.encode()) for w in ("straße", "straße,", "house", "house,", "house;", ",")] == [1, 0, 1, 0, 0, 1]
+
+
 def test_no_documents_give_no_records(spark, no_documents, scratch_dir):
     token_records.write_records(no_documents, TOKENIZER, scratch_dir + "/out", end_id=2)
     assert token_records.read_records(spark, scratch_dir + "/out").count() == 0
