@@ -1,11 +1,14 @@
 """Quality rules, learned models, benchmark passages and archives."""
 
+import gc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from shoplens.llm import decontamination, language_id, quality_model, quality_rules, subwords, warc
-from shoplens.llm.texts import space_words
+from shoplens.llm import anchors, decontamination, language_id, pieces, quality_model, quality_rules, subwords, warc
+from shoplens.llm.queries import tokenizer_file
+from shoplens.llm.texts import id_and_text, space_words
 from tests.llm.conftest import document, sentence
 
 
@@ -106,6 +109,24 @@ def test_long_texts_teach_too(spark, odd_documents):
     assert {r.doc_id: r.lang for r in language_id.identify_languages(short, model).collect()} == {1: "a", 2: "b", 3: "und"}
 
 
+def test_workers_forget_the_words_of_earlier_steps(spark, odd_documents):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+
+    def held(batches):
+        """How many tables of remembered words a worker has after two steps."""
+        for batch in batches:
+            anchors.short_hashes()[b"word"]
+            encoder = pieces.loaded(model)
+            encoder.encode([b"some words"])
+            assert pieces.loaded(model) is encoder
+            gc.collect()
+            n = sum(isinstance(o, (anchors.ShortHashes, pieces.PieceEncoder)) for o in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([n])], names=["n"])
+
+    assert {r.n for r in id_and_text(odd_documents).mapInArrow(held, "n long").collect()} == {1}
+
+
 def test_pages_are_found_through_the_index(spark, scratch_dir, monkeypatch):
     # Made-up pages; one address has half of them, so its lines fill many blocks.
     monkeypatch.setattr(warc, "LINES_PER_BLOCK", 7)
