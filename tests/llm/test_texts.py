@@ -1,5 +1,6 @@
 """Quality rules, learned models, benchmark passages and archives."""
 
+import cProfile
 import gc
 from collections import Counter
 
@@ -56,6 +57,20 @@ def test_text_without_spaces_counts_as_a_whole():
     assert max(map(len, scorer._place)) <= subwords.LONG_WORD_BYTES
 
 
+def test_new_words_are_worked_out_together():
+    random = np.random.default_rng(4)
+    model = subwords.Model([0, 1], random.normal(size=(subwords.BUCKETS, 2)).astype(np.float32), np.zeros(2))
+    words = [f"{'né'[i % 2]}{i}x{i * i}".encode() for i in range(2_000)] + [b"a", b"\xff\xfe", b"y" * 300, b"a"]
+    scorer, calls = subwords.Scorer(model, space_words), cProfile.Profile()
+    found = calls.runcall(scorer.of, b" ".join(words))
+    # Several calls for each of a word's features would make scoring take many times as long.
+    assert sum(entry.callcount for entry in calls.getstats()) < 12 * len(words)
+    features = subwords.Features()
+    every = np.concatenate([*(features.of_word(w) for w in words), subwords.pair_buckets(np.array([features.of_word(w)[0] for w in words]))])
+    logits = model.scores[every % np.uint64(subwords.BUCKETS)].astype(float).mean(0)
+    np.testing.assert_allclose(np.log(found[1] / found[0]), logits[1] - logits[0], rtol=1e-4)
+
+
 def test_benchmark_passages_are_found_and_removed(spark, odd_documents):
     item, short = sentence(1, 25), "two spaces"
     items = spark.createDataFrame([("a", item), ("b", short), ("c", None), (None, "a row without")], "item_id string, text string")
