rebuild_sessions: sum up visits where their events are, in spans of six hours

Symptom: Rebuilding visits wrote and read far more shuffle data than the event log holds.
Evidence: Over 5.6 million events it wrote 938 MB and read 1,229 MB. Two distinct counts in one aggregation shuffled every event twice more, although the events of most visits were together already, and half-hour slots split many visits.
Fix: Events are shuffled once, by user and span of six hours. Visits within a span are counted in place by marking the first event of each item and session; only visits that cross into another span are shuffled again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1646 -> 1318 s, shuffle 10.60 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.96 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 948 -> 907 MB; at 6 GB of input CPU 9071 -> 6390 s, shuffle 65.70 -> 16.18 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 5.76 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1426 -> 1175 MB; with hot keys, at 1 GB of input CPU 1715 -> 1278 s, shuffle 10.85 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.95 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 1049 -> 907 MB.

@@ -7,6 +7,8 @@ whole job, so events are first summed up by short spans of time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from shoplens.functions.expressions import FUNNEL_TYPES, PURCHASE, epoch_micros,
 from shoplens.schemas import MONEY
 
 GAP_MINUTES = 30
+#: Length of a span, in pauses that end a visit: long enough that few visits cross an edge, short enough to split up a user who never pauses.
+SPAN_GAPS = 12
 FUNNEL_HOURS = 168
 #: Measures of an item's funnel, in the order of FUNNEL_TYPES.
 REACHED = ("seen", "clicked", "added", "bought")
@@ -23,33 +27,67 @@ _EARLIER = (Window.unboundedPreceding, -1)
 def rebuild_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Visits of each user, whatever the logged sessions: a new one starts after more than `gap_minutes` without an event.
 
-    Identical rows count once, and rows without a user are left out. Events in
-    one slot of `gap_minutes` always belong together, so only slots are sorted
-    by user: at most one row for each half hour of the log.
+    Identical rows count once, and rows without a user are left out.
 
-    Whole events are shuffled once, by user and slot. Most visits lie within one
-    slot and are summed up where its events are; only longer ones are brought
-    together from several.
+    Whole events are shuffled once, by user and span of the log. Most visits lie
+    within one span and are summed up where its events are. Only those that go
+    on into another span are brought together from several, so even a user who
+    never pauses is spread over as many groups as the log has spans.
     """
-    gap = gap_minutes * 60_000_000
-    known = events.where("user_id IS NOT NULL").withColumn("slot", F.floor(epoch_micros("event_time") / gap))
-    rows = known.where("slot IS NOT NULL").repartition("user_id", "slot").distinct().withColumn("micros", epoch_micros("event_time"))
-    slots = rows.groupBy("user_id", "slot").agg(F.min("micros").alias("first"), F.max("micros").alias("last"), F.min("event_time").alias("start"))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
-    ends = F.coalesce(F.lead("first").over(in_order) - F.col("last") > gap, F.lit(True))
-    visits = slots.withColumns({"start": F.when(starts, F.col("start")), "within_slot": starts & ends})
-    visits = visits.select("user_id", "slot", "within_slot", F.last("start", ignorenulls=True).over(in_order).alias("visit_start"))
-    seen = rows.join(visits, ["user_id", "slot"])
-    measures = (
+    length = SPAN_GAPS * gap_minutes * 60_000_000
+    known = events.where("user_id IS NOT NULL AND event_time IS NOT NULL").withColumn("span", F.floor(epoch_micros("event_time") / length))
+    # Identical rows become neighbours in the order of time that visits need anyway.
+    columns = ["user_id", "span", "event_time", *[c for c in events.columns if c not in ("user_id", "event_time")]]
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy("event_time"))
+    rows = known.repartition("user_id", "span").withColumn("copy", copy).where("copy = 1")
+    in_span = Window.partitionBy("user_id", "span").orderBy("event_time")
+    starts = F.coalesce(_paused(F.lag("event_time").over(in_span), F.col("event_time"), gap_minutes), F.lit(True))
+    rows = rows.withColumn("start", F.when(starts, F.col("event_time"))).withColumn("start", F.max("start").over(in_span))
+
+    seen = rows.join(_shared_spans(rows, gap_minutes, length), ["user_id", "span"], "left")
+    comes = F.col("came_from").isNotNull() & (F.col("start") == F.col("first_start"))
+    goes = F.col("goes_on") & (F.col("start") == F.col("last_start"))
+    # Only what the measures need is sorted again below.
+    seen = seen.select(
+        "user_id", "span", "event_time", "item_id", "session_id",
+        F.when(comes, F.col("came_from")).otherwise(F.col("start")).alias("visit_start"),
+        (~F.coalesce(comes | goes, F.lit(False))).alias("within_span"),
+        is_type("event_type", PURCHASE).alias("purchase"),
+        purchase_value().alias("value"))
+    measures = lambda items, sessions: (
         F.max("event_time").alias("visit_end"),
         F.count(F.lit(1)).alias("events"),
-        F.count_distinct("item_id").alias("items"),
-        F.count_distinct("session_id").alias("logged_sessions"),
-        F.count_if(is_type("event_type", PURCHASE)).alias("purchases"),
-        F.sum(purchase_value()).cast(MONEY).alias("gmv"))
-    short = seen.where("within_slot").groupBy("user_id", "slot", "visit_start").agg(*measures).drop("slot")
-    return short.unionByName(seen.where("NOT within_slot").groupBy("user_id", "visit_start").agg(*measures))
+        items.alias("items"),
+        sessions.alias("logged_sessions"),
+        F.count_if("purchase").alias("purchases"),
+        F.sum("value").cast(MONEY).alias("gmv"))
+    # Two distinct counts in one aggregation always shuffle. Where a visit's events are together, the first event of each id is marked and counted instead.
+    first = lambda name: F.col(name).isNotNull() & (F.row_number().over(Window.partitionBy("user_id", "span", "visit_start", name).orderBy("event_time")) == 1)
+    within = seen.where("within_span").withColumn("new_item", first("item_id")).withColumn("new_session", first("session_id"))
+    within = within.groupBy("user_id", "span", "visit_start").agg(*measures(F.count_if("new_item"), F.count_if("new_session"))).drop("span")
+    longer = seen.where("NOT within_span").groupBy("user_id", "visit_start").agg(*measures(F.count_distinct("item_id"), F.count_distinct("session_id")))
+    return within.unionByName(longer)
+
+
+def _paused(before: Column, after: Column, gap_minutes: int) -> Column:
+    """Whether more than `gap_minutes` lie between two event times."""
+    return after - before > F.lit(dt.timedelta(minutes=gap_minutes))
+
+
+def _shared_spans(rows: DataFrame, gap_minutes: int, length: int) -> DataFrame:
+    """The spans of each user that share a visit with another: when the visit that comes from before began, and whether the last one goes on."""
+    spans = rows.groupBy("user_id", "span").agg(F.min("start").alias("first_start"), F.max("start").alias("last_start"), F.max("event_time").alias("end"))
+    # Only events this close to a span's edge can belong with those of another span.
+    near = gap_minutes * 60_000_000
+    spans = spans.where((epoch_micros("first_start") - F.col("span") * length < near) | ((F.col("span") + 1) * length - epoch_micros("end") <= near))
+    by_span = Window.partitionBy("user_id").orderBy("span")
+    comes = F.coalesce(~_paused(F.lag("end").over(by_span), F.col("first_start"), gap_minutes), F.lit(False))
+    goes = F.coalesce(~_paused(F.col("end"), F.lead("first_start").over(by_span), gap_minutes), F.lit(False))
+    spans = spans.withColumns({"comes": comes, "goes_on": goes}).where("comes OR goes_on")
+    # A span without a pause hands on the visit that it got.
+    began = F.when(~F.col("comes") | (F.col("last_start") > F.col("first_start")), F.col("last_start"))
+    came_from = F.when(F.col("comes"), F.last(began, ignorenulls=True).over(by_span.rowsBetween(*_EARLIER)))
+    return spans.select("user_id", "span", "first_start", "last_start", "goes_on", came_from.alias("came_from"))
 
 
 def ordered_funnel(events: DataFrame, within_hours: int = FUNNEL_HOURS) -> DataFrame:

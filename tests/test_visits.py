@@ -1,6 +1,7 @@
 """Visits, ordered funnels, shared accounts, unusual days and reminders on small made-up logs, with the expected rows written out."""
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 from shoplens.plans import outlook, visits
@@ -29,6 +30,32 @@ def test_visits_end_after_more_than_half_an_hour(spark):
     ]
 
 
+def test_visits_over_any_length_of_time_are_whole(spark):
+    # Made-up log: one user comes and goes, one pauses seldom, one never does; some events come twice or lack an item, a session, a user or a time.
+    draw, start, made = random.Random(7), dt.datetime(2024, 3, 9), []
+    for user, longest in (("u1", 90), ("u2", 32), ("u3", 30), (None, 30)):
+        time = start
+        while time < start + dt.timedelta(days=2):
+            made.append(("e", time, None, draw.choice(["s1", "s2", None]), user, draw.choice(["a", "b", "c", None]), draw.choice(["click", "purchase"]), draw.choice([1, None]), D("2.50")))
+            time += dt.timedelta(minutes=draw.randint(0, longest))
+    expected = []
+    for user in ("u1", "u2", "u3"):
+        own = sorted({e for e in made if e[4] == user}, key=lambda e: e[1])
+        edges = [0, *[i for i in range(1, len(own)) if own[i][1] - own[i - 1][1] > dt.timedelta(minutes=30)], len(own)]
+        for visit in (own[i:j] for i, j in zip(edges, edges[1:])):
+            bought = [e for e in visit if e[6] == "purchase"]
+            expected.append((user, visit[0][1], visit[-1][1], len(visit), len({e[5] for e in visit} - {None}), len({e[3] for e in visit} - {None}), len(bought), sum((D("2.50") for e in bought if e[7]), D("0.00"))))
+    assert expected[-1][3] > 150
+    events = spark.createDataFrame([*made, *made[::3], ("e", None, None, "s1", "u1", "a", "click", 1, None)], RAW_EVENTS)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # Clocks change there on the second day, which event times know nothing of.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert sorted(rows(visits.rebuild_sessions(events))) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_steps_count_in_order_and_within_a_week(spark):
     step = lambda user, *steps: [event(time, user, item, kind) for time, item, kind in steps]
     events = log(
