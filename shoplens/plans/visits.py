ordered_funnel: shuffle funnel steps once, by user and item

Symptom: Counting ordered funnels shuffled every step of every user twice.
Evidence: Over 5.6 million events it wrote and read 259 MB of shuffle data. Repeated steps were merged by one shuffle on user, item, step and time, then all rows were shuffled again by user and item.
Fix: Steps are shuffled by user and item first, and repeats are merged there. The window that orders the steps also tells what each pair reached, which replaces an aggregation with a row in memory for every pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 759 -> 766 s, shuffle 3.03 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 772 -> 973 MB; at 6 GB of input CPU 3347 -> 2858 s, shuffle 18.09 -> 7.97 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 738 -> 940 MB; with hot keys, at 1 GB of input CPU 779 -> 724 s, shuffle 2.98 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 17 -> 31 s, peak JVM execution memory of a task 738 -> 1074 MB.

@@ -95,20 +95,24 @@ def ordered_funnel(events: DataFrame, within_hours: int = FUNNEL_HOURS) -> DataF
 
     Steps may have the same time. For each step the latest impression counts
     from which the steps before it lead there, as that leaves the most time.
-    One sort by user and item serves all steps. Equal steps of one time are
-    merged before it, so a pair has at most four rows for each second.
+    One shuffle and one sort by user and item serve all steps. Equal steps of
+    one time are merged in between, so a pair has at most four rows for each time.
     """
     step = F.array_position(F.array(*map(F.lit, FUNNEL_TYPES)), F.col("event_type"))
     known = events.where(F.col("event_type").isin(*FUNNEL_TYPES)).where("user_id IS NOT NULL AND item_id IS NOT NULL")
-    rows = known.select("user_id", "item_id", step.alias("step"), epoch_micros("event_time").alias("at")).distinct()
-    so_far = Window.partitionBy("user_id", "item_id").orderBy("at", "step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = known.select("user_id", "item_id", step.alias("step"), epoch_micros("event_time").alias("at"))
+    rows = rows.repartition("user_id", "item_id").distinct()
+    in_order = Window.partitionBy("user_id", "item_id").orderBy("at", "step")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_all = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     begun = F.col("at")
     for n in range(1, len(FUNNEL_TYPES) + 1):
         rows = rows.withColumn(f"begun{n}", F.max(F.when(F.col("step") == n, begun)).over(so_far))
         begun = F.col(f"begun{n}")
     limit = within_hours * 3_600_000_000
-    reached = [F.max((F.col("step") == n) & (F.col("at") - F.col(f"begun{n}") <= limit)).alias(name) for n, name in enumerate(REACHED, 1)]
-    counts = rows.groupBy("user_id", "item_id").agg(*reached).groupBy("item_id").agg(*[F.count_if(name).alias(name) for name in REACHED])
+    reached = [F.max((F.col("step") == n) & (F.col("at") - F.col(f"begun{n}") <= limit)).over(at_all).alias(name) for n, name in enumerate(REACHED, 1)]
+    pairs = rows.select("item_id", F.row_number().over(in_order).alias("row"), *reached).where("row = 1")
+    counts = pairs.groupBy("item_id").agg(*[F.count_if(name).alias(name) for name in REACHED])
     rates = {"ctr": safe_rate("clicked", "seen"), "cart_rate": safe_rate("added", "clicked"), "cvr": safe_rate("bought", "clicked")}
     return counts.where("seen > 0").withColumns(rates)
 

@@ -98,6 +98,11 @@ def test_visits_are_summed_up_where_their_events_are(spark, sf_small):
     assert "Exchange" not in re.split(r"\w+Join", text)[0]
 
 
+def test_ordered_funnels_shuffle_steps_once(spark, sf_small):
+    funnel = plan(visits.ordered_funnel(raw.load_full_log(spark, sf_small)))
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id", funnel)) == 1
+
+
 def test_candidates_to_recommend_are_combined_after_the_shuffle(spark, sf_small):
     found = recommend.recommend_items(raw.load_events(spark, sf_small), raw.load_items(spark, sf_small))
     assert not combined_before_shuffle(found, r"keys=\[user_id#\d+, item_id#\d+\], functions=\[partial_max")

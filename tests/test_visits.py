@@ -70,6 +70,14 @@ def test_steps_count_in_order_and_within_a_week(spark):
     assert rows(visits.ordered_funnel(events.unionAll(events))) == [("a", 5, 4, 3, 2, D("0.8000"), D("0.7500"), D("0.5000"))]
 
 
+def test_funnels_leave_out_events_without_an_item_a_time_or_a_known_type(spark):
+    made = [event("01 10:00:00", item="a", kind="impression"), event("01 11:00:00", item=None, kind="impression"), event("01 11:00:00", item="a", kind=None), event("01 11:00:00", item="a", kind="Click")]
+    untimed = [("e", None, None, "s1", user, item, kind, 1, None) for user, item, kind in (("u1", "a", "click"), ("u2", "a", "impression"), ("u2", "b", "impression"))]
+    events = log(spark, *made).unionByName(spark.createDataFrame(untimed, RAW_EVENTS))
+    assert rows(visits.ordered_funnel(events)) == [("a", 1, 0, 0, 0, D("0.0000"), D("0.0000"), D("0.0000"))]
+    assert rows(visits.ordered_funnel(events.where("event_id IS NULL"))) == []
+
+
 def test_sessions_at_one_moment(spark):
     span = lambda user, session, start, end: [event(start, user, session=session), event(end, user, session=session)]
     events = log(
