@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.expressions import PURCHASE, is_type
 from shoplens.operators.prepare import filter_purchases, prepare_events
 from shoplens.plans import marts as M
 from shoplens.plans import report
@@ -31,9 +32,8 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], key: str = "mart")
 def require_event_times(events: DataFrame, parsed_from_text: bool = False) -> None:
     """Fail before anything is written when an event time is missing or malformed.
 
-    On typed (parquet) input only NULLs are possible; the NULL test is
-    pushed into the scan, where file statistics let most row groups be
-    skipped. On text input every time must also parse, so the check reads
+    On typed (parquet) input only NULLs are possible, so events that may lack
+    a time are enough. On text input every time must also parse, so the check reads
     the column through an aggregate that converts each value: a malformed
     time raises here, before any mart is written.
     """
@@ -69,10 +69,14 @@ def load_raw_layer(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> t
 
 def build_stored_marts(events: DataFrame, items: DataFrame, parsed_from_text: bool = False) -> dict[str, DataFrame]:
     """The four marts as stored: top items keeps the 100 best groups."""
-    require_event_times(events, parsed_from_text)
-    prepared = prepare_events(events)
+    if parsed_from_text:
+        require_event_times(events, parsed_from_text)
     # Both sales marts read the purchases, a small part of the log, from one stored copy.
-    return M.build_marts(prepared, items, M.STORED_TOP_N, bought=materialize(filter_purchases(prepared)))
+    # It also takes in events without a time, so that nobody has to read the whole log to find them.
+    kept = materialize(events.where(is_type("event_type", PURCHASE) | F.col("event_time").isNull()))
+    if not parsed_from_text:
+        require_event_times(kept)
+    return M.build_marts(prepare_events(events), items, M.STORED_TOP_N, bought=filter_purchases(prepare_events(kept)))
 
 
 def run_concurrently(work: Callable[[str, DataFrame], int], frames: dict[str, DataFrame]) -> dict[str, int]:

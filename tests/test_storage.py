@@ -5,6 +5,7 @@ import os
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import jobs, marts
 from shoplens.schemas import RAW_ITEMS
@@ -169,6 +170,20 @@ def test_refresh_appends_once_and_rebuilds_over_the_full_log(spark, sf_small, sc
     assert sorted(rows(jobs.read_stored_mart(spark, out, "retention")), key=repr) == expected
 
 
+def test_stored_marts_look_for_missing_times_without_reading_the_log_again(spark, sf_small, monkeypatch):
+    tested, require = [], jobs.require_event_times
+    monkeypatch.setattr(jobs, "require_event_times", lambda events, *text: tested.append(events) or require(events, *text))
+    events, items = raw.load_events(spark, sf_small), raw.load_items(spark, sf_small)
+    built = jobs.build_stored_marts(events, items)
+    assert [df._jdf.queryExecution().executedPlan().toString().count("FileScan") for df in tested] == [0]
+    assert sorted(rows(built["category_sales"]), key=repr) == sorted(rows(marts.category_sales(events, items)), key=repr)
+    # An event of any type or none stops the job if it lacks a time.
+    for kind in ("purchase", "click", None):
+        untimed = events.limit(1).withColumns({"event_time": F.lit(None).cast("timestamp_ntz"), "event_type": F.lit(kind).cast("string")})
+        with pytest.raises(ValueError, match="without event_time"):
+            jobs.build_stored_marts(events.unionByName(untimed), items)
+
+
 def test_inferred_csv_scan_gives_declared_types(spark, sf_small, scratch_dir):
     jobs.export_raw_csv(spark, sf_small, scratch_dir)
     typed = csv.scan_raw_csv(spark, scratch_dir, "events")
